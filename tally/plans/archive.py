@@ -212,3 +212,86 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
                  .agg(F.count_if(F.col("la") == F.col("lb")).alias("same"))
                  .where(F.col("same") == F.col("n")))
     return confirmed.select("log_file", F.col("other").alias("duplicate_of"))
+
+
+def write_labelled_text(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Write user totals as ``user: NAME, total_score: N`` lines and return
+    the lines as read back from the files."""
+    from tally.session import job_dir
+    path = output or job_dir(spark, "labelled_text")
+    write_text(render_user_score(ev.sum_per_key(_events(spark, base_dir), "user_name")), path)
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
+def load_score_archive(spark: SparkSession, base_dir: str, table: str | None = None,
+                       batches: list[list[str]] | None = None) -> DataFrame:
+    """Load log files into a typed event table partitioned by ``event_date``,
+    once per file name, with rejected lines in a quarantine table.
+
+    ``batches`` lists the file names offered in each load (default: every
+    file, offered once per date folder); a file already committed is
+    skipped.  Returns the committed table.
+    """
+    from tally.session import job_dir
+    from tally.sinks import tables as tb
+    from tally.functions.time import utc_date
+    path = table or job_dir(spark, "score_archive")
+    raw = read_table(spark, base_dir, TABLE)
+    if batches is None:
+        batches = _date_batches(raw)
+    for files in batches:
+        offered = spark.createDataFrame([(f,) for f in files], "source string")
+        fresh = tb.new_sources(spark, path, offered)
+        lines = raw.join(F.broadcast(fresh.withColumnRenamed("source", "log_file")), "log_file",
+                         "left_semi")
+        parsed = ev.parse_events(lines, "line")
+        valid = (parsed.where(F.col("reject_reason").isNull())
+                 .select("log_file", "line_no", "user_name", "team", "score", "ts")
+                 .withColumn("event_date", utc_date(F.col("ts"))))
+        rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
+            "log_file", "line_no", "line", F.col("reject_reason").alias("reason"))
+        tb.append_once(spark, path, valid, fresh, ["event_date"], {"quarantine": rejects})
+    return tb.read_committed(spark, path).select(
+        "log_file", "line_no", "user_name", "team", "score", "ts", "event_date")
+
+
+def _date_batches(raw: DataFrame) -> list[list[str]]:
+    # File names only (one per file), grouped by their date folder.
+    names = [r[0] for r in raw.select("log_file").distinct().collect()]
+    by_dir: dict[str, list[str]] = {}
+    for n in sorted(names):
+        by_dir.setdefault(n.rsplit("/", 1)[0], []).append(n)
+    return list(by_dir.values())
+
+
+def user_totals_incremental(spark: SparkSession, base_dir: str, table: str | None = None,
+                            batches: list[list[str]] | None = None) -> DataFrame:
+    """Keep per-user totals up to date as batches of log files arrive.
+
+    Each batch's per-user partial totals are appended once per file name
+    (committed like ``load_score_archive``); the table is the merge of the
+    committed partials by user: summed totals and counts, latest event time.
+    """
+    from tally.session import job_dir
+    from tally.sinks import tables as tb
+    path = table or job_dir(spark, "user_totals")
+    raw = read_table(spark, base_dir, TABLE)
+    if batches is None:
+        batches = _date_batches(raw)
+    for files in batches:
+        offered = spark.createDataFrame([(f,) for f in files], "source string")
+        fresh = tb.new_sources(spark, path, offered)
+        lines = raw.join(F.broadcast(fresh.withColumnRenamed("source", "log_file")), "log_file",
+                         "left_semi")
+        partial = ev.score_log_events(lines).groupBy("user_name").agg(
+            F.sum(F.col("score").cast("long")).alias("total_score"),
+            F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts"))
+        tb.append_once(spark, path, partial, fresh)
+    return merged_user_totals(spark, path)
+
+
+def merged_user_totals(spark: SparkSession, path: str) -> DataFrame:
+    from tally.sinks import tables as tb
+    return tb.read_committed(spark, path).groupBy("user_name").agg(
+        F.sum("total_score").alias("total_score"), F.sum("events").alias("events"),
+        F.max("last_ts").alias("last_ts"))

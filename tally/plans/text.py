@@ -14,6 +14,7 @@ from tally.operators.quality import expect_rows
 from tally.operators.ranking import top_k, top_k_per_group
 from tally.sinks.text import (WINDOW_DIR_FORMAT, read_windowed_text, write_text,
                               write_windowed_text)
+from tally.session import job_dir
 from tally.sources.tables import read_table
 
 LINES = "corpus_lines"
@@ -160,10 +161,12 @@ def top_words_per_window(spark: SparkSession, base_dir: str, k: int = 10,
         "window_start", F.col("rank").cast("int"), "word", "count")
 
 
-def windowed_text_files(spark: SparkSession, base_dir: str, output: str,
+def windowed_text_files(spark: SparkSession, base_dir: str, output: str | None = None,
                         num_shards: int = 1, window: str = "5 minutes") -> DataFrame:
     """Write the topic's per-window counts as ``word: count`` files, one file
-    set of ``num_shards`` files per window, and read the lines back."""
+    set of ``num_shards`` files per window, and read the lines back.  Without
+    ``output`` the files go to a fresh job folder below the checkpoint root."""
+    output = output or job_dir(spark, "windowed_text_files")
     counts = text_window_counts(_distinct_text_messages(spark, base_dir), window)
     lines = counts.withColumn("value", F.concat_ws(": ", "word", F.col("count").cast("string")))
     write_windowed_text(lines, output, num_shards)

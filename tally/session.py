@@ -42,10 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs keep streaming checkpoints, job tables and lineage cuts below it, so
-    it must be on storage every executor can reach.
+    on a cluster it must be on storage every executor can reach; a local
+    session without one gets a folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session may keep its checkpoints on local disk.
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tally-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -95,3 +101,27 @@ def is_local_fs(path: str) -> bool:
 def makedirs(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the ``tally`` package importable in Python workers.
+
+    Jobs that run Python inside tasks (external programs, custom streaming
+    state) call this once per application: the package is zipped on the
+    driver and distributed with ``addPyFile``.
+    """
+    import shutil
+    import tempfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    scratch = tempfile.mkdtemp(prefix="tally-lib-")
+    archive = shutil.make_archive(os.path.join(scratch, "tally"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tally")
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
