@@ -13,14 +13,14 @@ WORD_PATTERN = r"\p{L}+"
 # where contractions should stay whole.
 ASCII_WORD_PATTERN = r"[A-Za-z']+"
 
-# Characters U+0000 to U+0020 at either end, the set Java's String.trim()
-# removes.  Spark's own trim() only removes spaces.
-_C0_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000 to U+0020, the set Java's String.trim() removes from both
+# ends.  Spark's trim() without a character set only removes spaces.
+C0_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 
 def trim_c0(col: Column) -> Column:
-    """Remove characters U+0000 to U+0020 from both ends."""
-    return F.regexp_replace(col, _C0_EDGES, "")
+    """Remove characters U+0000 to U+0020 from both ends (no regex)."""
+    return F.trim(col, F.lit(C0_AND_SPACE))
 
 
 def is_blank(col: Column) -> Column:

@@ -17,10 +17,31 @@ def timestamp_from_millis(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
 
 
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1000, "second": 1_000_000,
+                "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def duration_micros(duration: str) -> int:
+    """Microseconds in a fixed duration such as ``"1 hour"`` or
+    ``"30 minutes"``."""
+    amount, unit = duration.split()
+    unit = unit.lower().rstrip("s")
+    return int(float(amount) * _UNIT_MICROS[unit])
+
+
 def window_start(ts: Column, duration: str) -> Column:
     """Start of the tumbling window ``[start, start + duration)`` holding ts,
-    aligned to the Unix epoch."""
-    return F.window(ts, duration).start
+    aligned to the Unix epoch.  Plain arithmetic on the microsecond value, so
+    it fuses into the surrounding generated code."""
+    size = duration_micros(duration)
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(size)))
+
+
+def window_end(ts: Column, duration: str) -> Column:
+    """End (exclusive) of the tumbling window holding ts."""
+    size = duration_micros(duration)
+    return F.timestamp_micros(F.unix_micros(window_start(ts, duration)) + F.lit(size))
 
 
 def local_minute_millis(value: str, zone: str) -> int:

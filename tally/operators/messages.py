@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.functions.parsing import decimal_int
-from tally.functions.time import millis_between, timestamp_from_millis, window_start
+from tally.functions.time import millis_between, timestamp_from_millis, window_end, window_start
 from tally.operators.events import HOUR, parse_events
 
 MESSAGE_COLUMNS = ["msg_id", "publish_time", "ts_attr", "payload"]
@@ -72,13 +72,12 @@ def with_lateness_bound(events: DataFrame, duration: str = HOUR,
                         lateness: str = DEFAULT_ALLOWED_LATENESS) -> DataFrame:
     """Add ``window_start`` and ``counted``: whether the message arrived
     before its window's end plus the allowed lateness."""
-    w = F.window("ts", duration)
-    deadline = w.end + F.expr(f"INTERVAL {lateness}")
-    return (events.withColumn("_w", w)
-            .withColumn("window_start", F.col("_w.start"))
-            .withColumn("window_end", F.col("_w.end"))
-            .withColumn("counted", F.col("publish_time") < deadline)
-            .drop("_w"))
+    start = window_start(F.col("ts"), duration)
+    end = window_end(F.col("ts"), duration)
+    deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness}")
+    return (events.withColumn("window_start", start)
+            .withColumn("window_end", end)
+            .withColumn("counted", F.col("publish_time") < deadline))
 
 
 def team_window_totals(events: DataFrame, duration: str = HOUR,
@@ -104,9 +103,9 @@ def closed_window_events(events: DataFrame, duration: str = HOUR,
                          disorder: str = "0 minutes") -> DataFrame:
     """Messages counted by a window that is decided once, when it closes:
     those that arrived before window end plus ``disorder``."""
-    w = F.window("ts", duration)
-    return (events.withColumn("window_start", w.start)
-            .where(F.col("publish_time") < w.end + F.expr(f"INTERVAL {disorder}")))
+    return (events.withColumn("window_start", window_start(F.col("ts"), duration))
+            .where(F.col("publish_time")
+                   < window_end(F.col("ts"), duration) + F.expr(f"INTERVAL {disorder}")))
 
 
 def session_counted_events(events: DataFrame, gap_minutes: float = 5,
@@ -115,7 +114,7 @@ def session_counted_events(events: DataFrame, gap_minutes: float = 5,
     those that arrived before the end of the fixed window holding
     ``ts + gap - 1 ms`` (the earliest window their session can end in)."""
     reach = F.col("ts") + F.expr(f"INTERVAL {int(gap_minutes * 60000) - 1} MILLISECONDS")
-    return events.where(F.col("publish_time") < F.window(reach, duration).end)
+    return events.where(F.col("publish_time") < window_end(reach, duration))
 
 
 def hourly_window(events: DataFrame, duration: str = HOUR) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions.time import window_start
+
 DEFAULT_GAP_MINUTES = 5
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -59,7 +61,7 @@ def session_summary(sess: DataFrame, key: str = "user_name") -> DataFrame:
 def sessions_by_end_window(sess: DataFrame, duration: str = "30 minutes") -> DataFrame:
     """Put each session in the fixed window holding ``session_end - 1 ms``."""
     last = F.col("session_end") - F.expr("INTERVAL 1 MILLISECOND")
-    return sess.withColumn("window_start", F.window(last, duration).start)
+    return sess.withColumn("window_start", window_start(last, duration))
 
 
 def mean_session_minutes(sess: DataFrame, duration: str = "30 minutes") -> DataFrame:

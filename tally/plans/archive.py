@@ -13,13 +13,13 @@ from tally.operators import events as ev
 from tally.operators.outliers import iterative_outliers
 from tally.operators.sessions import DEFAULT_GAP_MINUTES, session_summary, sessions
 from tally.sinks.text import labelled_line, write_text
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, spread
 
 TABLE = "score_log"
 
 
 def _events(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
-    return ev.score_log_events(read_table(spark, base_dir, TABLE), observation)
+    return ev.score_log_events(spread(read_table(spark, base_dir, TABLE)), observation)
 
 
 def parse_score_lines(spark: SparkSession, base_dir: str,
@@ -39,7 +39,7 @@ def write_rejects(spark: SparkSession, base_dir: str, path: str) -> None:
 
 def parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected log lines with the first reason each fails."""
-    return ev.score_log_rejects(read_table(spark, base_dir, TABLE))
+    return ev.score_log_rejects(spread(read_table(spark, base_dir, TABLE)))
 
 
 def user_score(spark: SparkSession, base_dir: str, output: str | None = None,
@@ -170,7 +170,7 @@ def log_quality_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     file's lines are ever gathered in one place.  Fingerprint matches are
     then confirmed line by line with a join on (fingerprint, line_no).
     """
-    raw = read_table(spark, base_dir, TABLE)
+    raw = spread(read_table(spark, base_dir, TABLE))
     parsed = ev.parse_events(raw, "line")
     per_file = parsed.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -236,7 +236,7 @@ def load_score_archive(spark: SparkSession, base_dir: str, table: str | None = N
     from tally.sinks import tables as tb
     from tally.functions.time import utc_date
     path = table or job_dir(spark, "score_archive")
-    raw = read_table(spark, base_dir, TABLE)
+    raw = spread(read_table(spark, base_dir, TABLE))
     if batches is None:
         batches = _date_batches(raw)
     for files in batches:
@@ -275,7 +275,7 @@ def user_totals_incremental(spark: SparkSession, base_dir: str, table: str | Non
     from tally.session import job_dir
     from tally.sinks import tables as tb
     path = table or job_dir(spark, "user_totals")
-    raw = read_table(spark, base_dir, TABLE)
+    raw = spread(read_table(spark, base_dir, TABLE))
     if batches is None:
         batches = _date_batches(raw)
     for files in batches:

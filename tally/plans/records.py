@@ -13,7 +13,7 @@ from tally.functions.time import millis_between, timestamp_from_millis
 from tally.operators import events as ev
 from tally.operators.ordered import next_in_order
 from tally.sources import kafka as kf
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, spread
 
 TABLE = "kafka_records"
 SCORE_TOPIC = "score-events"
@@ -21,7 +21,7 @@ STATUS_TOPIC = "player-status"
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TABLE)
+    return spread(read_table(spark, base_dir, TABLE))
 
 
 def kafka_passthrough(spark: SparkSession, base_dir: str,

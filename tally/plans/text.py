@@ -15,7 +15,7 @@ from tally.operators.ranking import top_k, top_k_per_group
 from tally.sinks.text import (WINDOW_DIR_FORMAT, read_windowed_text, write_text,
                               write_windowed_text)
 from tally.session import job_dir
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, spread
 
 LINES = "corpus_lines"
 MESSAGES = "text_messages"
@@ -23,7 +23,7 @@ HOUR_MS = 3_600_000
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, LINES)
+    return spread(read_table(spark, base_dir, LINES))
 
 
 def word_count(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ def windowed_word_count(spark: SparkSession, base_dir: str, min_time: datetime |
 
 
 def _distinct_text_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, MESSAGES).dropDuplicates(["msg_id"])
+    return spread(read_table(spark, base_dir, MESSAGES)).dropDuplicates(["msg_id"])
 
 
 def text_window_counts(messages: DataFrame, window: str = "5 minutes") -> DataFrame:

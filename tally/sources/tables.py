@@ -69,6 +69,21 @@ def with_arrival_position(df: DataFrame, name: str = "pos") -> DataFrame:
     return df.withColumn(name, arrival_position())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before heavy per-row work.
+
+    A table held in a few large row groups scans as a few tasks; when the
+    scan has fewer partitions than the cluster has cores, rows are dealt
+    round-robin to that many partitions.  Large inputs already scan as many
+    partitions and are left as they are, so this never adds a shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the given text files or globs: ``value`` and
     ``file``.  Lines keep everything but the line terminator."""
