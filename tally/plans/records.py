@@ -150,3 +150,27 @@ def player_status_durations(spark: SparkSession, base_dir: str,
     return closed.groupBy("player", "status").agg(
         F.count(F.lit(1)).alias("spells"),
         F.sum(millis_between(F.col("_next_time"), F.col("record_time"))).alias("total_ms"))
+
+
+def record_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record table read as a stream (the file form of a topic)."""
+    from tally.sources.tables import read_table_stream
+    return read_table_stream(spark, base_dir, TABLE)
+
+
+def kafka_ingest_stream(spark: SparkSession, base_dir: str, job_path: str | None = None) -> DataFrame:
+    """Land every distinct record once through a checkpointed stream and
+    return the landed table."""
+    from tally.streaming.jobs import run_kafka_ingest
+    return run_kafka_ingest(spark, record_stream(spark, base_dir), job_path)
+
+
+def kafka_passthrough_stream(spark: SparkSession, base_dir: str,
+                             job_path: str | None = None) -> DataFrame:
+    """Read, decode and log every record through a checkpointed stream; the
+    number of records read is logged as the job's metric."""
+    import logging
+    from tally.streaming.jobs import run_kafka_passthrough
+    out, n = run_kafka_passthrough(spark, record_stream(spark, base_dir), job_path)
+    logging.getLogger("tally.records").info("records read: %d", n)
+    return out
