@@ -98,13 +98,14 @@ GROUP BY window_start, team
 
 _SESSIONS = "WITH " + PARSED_LOG_LINES + """,
 marked AS (
-  SELECT user_name, ts_ms, score,
-         CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms) < 300000
+  SELECT user_name, ts_ms, score, log_file, line_no,
+         CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, log_file, line_no)
+                   < 300000
               THEN 0 ELSE 1 END AS starts
   FROM events
 ),
 numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts_ms
+  SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts_ms, log_file, line_no
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM marked
 ),

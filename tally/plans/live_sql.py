@@ -152,10 +152,10 @@ FROM flagged
 _LIVE_SESSIONS = "WITH " + MESSAGE_EVENTS + """,
 c AS (SELECT * FROM events
       WHERE epoch_us(publish_time) < ((ts_ms + 299999) - (((ts_ms + 299999) % 1800000) + 1800000) % 1800000 + 1800000) * 1000),
-marked AS (SELECT user_name, ts_ms,
-                  CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms) < 300000
+marked AS (SELECT user_name, ts_ms, msg_id,
+                  CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, msg_id) < 300000
                        THEN 0 ELSE 1 END AS starts FROM c),
-numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts_ms
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts_ms, msg_id
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM marked),
 sess AS (SELECT user_name, min(ts_ms) AS s, max(ts_ms) + 300000 AS e FROM numbered GROUP BY user_name, sid),
 bw AS (SELECT (e - s) // 60000 AS minutes,
