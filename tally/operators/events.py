@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.parsing import EVENT_ZONE, event_reject_reason, parse_event_line
 from tally.functions.time import local_minute_millis, timestamp_from_millis, window_start
+from tally.session import materialize
 
 HOUR = "1 hour"
 # Default local-minute bounds of the time-range filter (both exclusive).
@@ -123,6 +124,7 @@ def flag_outliers(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT) ->
     execution broadcast them once their measured size is small, and falls
     back to a shuffle join (with skew splitting) otherwise.
     """
+    totals = materialize(totals)
     means = window_means(totals).select("window_start", "mean_total")
     return (totals.join(means, "window_start")
             .where(F.col("total_score") > F.col("mean_total") * F.lit(weight)))
@@ -130,6 +132,7 @@ def flag_outliers(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT) ->
 
 def outlier_counts(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT) -> DataFrame:
     """``window_start, users, flagged`` for every window with events."""
+    totals = materialize(totals)
     means = window_means(totals)
     return (totals.join(means.select("window_start", "mean_total", "users"), "window_start")
             .groupBy("window_start")
@@ -148,8 +151,8 @@ def clean_team_totals(events: DataFrame, duration: str = HOUR,
     totals are derived from that table, so raw events are shuffled once and
     never joined back.
     """
-    wut = sum_score("window_start", "user_name", "team",
-                    events=with_window(events, duration), count_name=None)
+    wut = materialize(sum_score("window_start", "user_name", "team",
+                                events=with_window(events, duration), count_name=None))
     user_totals = sum_score("window_start", "user_name", events=wut,
                             score="total_score", count_name=None)
     flagged = flag_outliers(user_totals, weight).select("window_start", "user_name")

@@ -21,10 +21,12 @@ DEFAULT_ALLOWED_LATENESS = "120 minutes"
 
 
 def distinct_messages(messages: DataFrame, order: str | None = None) -> DataFrame:
-    """One row per ``msg_id``.  Copies are identical; with an arrival-position
-    column ``order`` the earliest position is kept."""
+    """One row per ``msg_id``.  Copies are identical rows, so without an
+    order column a plain ``distinct`` over the message columns (a hash
+    aggregate on its keys) removes them; with an arrival-position column
+    ``order`` the earliest position is kept."""
     if order is None:
-        return messages.dropDuplicates(["msg_id"])
+        return messages.select(*MESSAGE_COLUMNS).distinct()
     others = [c for c in messages.columns if c not in ("msg_id", order)]
     return (messages.groupBy("msg_id")
             .agg(F.min(order).alias(order), *[F.any_value(c).alias(c) for c in others]))

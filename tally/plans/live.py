@@ -17,14 +17,17 @@ from tally.operators import messages as msg
 from tally.operators.milestones import DEFAULT_THRESHOLD, threshold_crossings
 from tally.operators.ranking import top_k, top_k_per_group
 from tally.operators.sessions import DEFAULT_GAP_MINUTES, sessions, sessions_by_end_window
-from tally.sources.tables import read_table, spread, with_arrival_position
+from tally.session import materialize
+from tally.sources.tables import read_table, with_arrival_position
 
 TABLE = "score_messages"
 SESSION_WINDOW = "30 minutes"
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, TABLE))
+    # Every job removes redeliveries first; that shuffle already spreads the
+    # rows over all tasks before the parse.
+    return read_table(spark, base_dir, TABLE)
 
 
 def _events(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
@@ -49,9 +52,9 @@ def dedupe_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_quality_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: volume, redeliveries, rejects and lateness of the topic."""
-    per_msg = (_messages(spark, base_dir).groupBy("msg_id")
-               .agg(F.count(F.lit(1)).alias("_copies"),
-                    *[F.any_value(c).alias(c) for c in ("publish_time", "ts_attr", "payload")]))
+    # Copies are identical rows: grouping by every column is a hash aggregate.
+    per_msg = (_messages(spark, base_dir).groupBy(*msg.MESSAGE_COLUMNS)
+               .agg(F.count(F.lit(1)).alias("_copies")))
     p = msg.parse_messages(per_msg)
     missing = F.col("ts_ms").isNull()
     bad = _payload_invalid()
@@ -110,7 +113,7 @@ def approx_hourly_active_users(spark: SparkSession, base_dir: str, rsd: float =
 def daily_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: users seen for the first time, and active users."""
     e = _events(spark, base_dir).withColumn("day", utc_date(F.col("ts")))
-    user_days = e.groupBy("user_name", "day").agg(F.min("ts").alias("_first"))
+    user_days = materialize(e.groupBy("user_name", "day").agg(F.count(F.lit(1)).alias("_n")))
     first = (user_days.groupBy("user_name").agg(F.min("day").alias("day"))
              .groupBy("day").agg(F.count(F.lit(1)).alias("new_users")))
     active = user_days.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
@@ -227,7 +230,7 @@ def session_length_quantiles(spark: SparkSession, base_dir: str,
 def _ordered_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct valid messages with their arrival position ``pos``; a
     redelivery keeps the position of its first copy."""
-    raw = spread(with_arrival_position(read_table(spark, base_dir, TABLE), "pos"))
+    raw = with_arrival_position(read_table(spark, base_dir, TABLE), "pos")
     return msg.message_events(raw, order="pos")
 
 
@@ -235,8 +238,8 @@ def team_milestones(spark: SparkSession, base_dir: str,
                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Each time a team's running total, in arrival order, reaches a new
     multiple of ``threshold``."""
-    return threshold_crossings(_ordered_events(spark, base_dir), ["team"], "pos",
-                               threshold=threshold)
+    ev = materialize(_ordered_events(spark, base_dir).select("team", "pos", "score"))
+    return threshold_crossings(ev, ["team"], "pos", threshold=threshold)
 
 
 def windowed_team_milestones(spark: SparkSession, base_dir: str,
@@ -244,5 +247,5 @@ def windowed_team_milestones(spark: SparkSession, base_dir: str,
                              lateness: str = msg.DEFAULT_ALLOWED_LATENESS) -> DataFrame:
     """Threshold crossings of running totals that restart every hour."""
     b = msg.with_lateness_bound(_ordered_events(spark, base_dir), ev.HOUR, lateness)
-    return threshold_crossings(b.where("counted"), ["team", "window_start"], "pos",
-                               threshold=threshold)
+    counted = materialize(b.where("counted").select("team", "window_start", "pos", "score"))
+    return threshold_crossings(counted, ["team", "window_start"], "pos", threshold=threshold)

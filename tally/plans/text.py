@@ -134,7 +134,9 @@ def windowed_word_count(spark: SparkSession, base_dir: str, min_time: datetime |
 
 
 def _distinct_text_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, MESSAGES)).dropDuplicates(["msg_id"])
+    # Copies of a message are identical rows; the de-duplicating shuffle also
+    # spreads the rows before tokenizing.
+    return read_table(spark, base_dir, MESSAGES).select("msg_id", "publish_time", "data").distinct()
 
 
 def text_window_counts(messages: DataFrame, window: str = "5 minutes") -> DataFrame:

@@ -125,3 +125,15 @@ def ship_library(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="tally")
     spark.sparkContext.addPyFile(archive)
     _shipped.add(app)
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for small aggregated intermediates that a plan reads twice (for
+    example per-window user totals joined with their own window means): the
+    raw input is then scanned and parsed once, and a lost executor does not
+    send the job back to the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -62,8 +62,12 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: a record read twice is identical in every column."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per record.  A record read twice is identical in every
+    column, so on a batch a ``distinct`` (hash aggregate on the row) removes
+    re-reads; on a stream, duplicates are dropped by record id."""
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def ingest_rows(records: DataFrame) -> DataFrame:
