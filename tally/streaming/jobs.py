@@ -212,3 +212,79 @@ def run_kafka_ingest(spark: SparkSession, source: DataFrame, job_path: str | Non
     q = runner.start(kf.ingest_rows(rows), f"{path}/checkpoint", fmt="parquet", path=f"{path}/table")
     runner.drain(q, timeout_s)
     return spark.read.parquet(f"{path}/table")
+
+
+def run_clean_team_score(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                         disorder: str = "0 minutes", weight: float = 2.5,
+                         timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+    """Hourly team totals without each hour's outliers, one emission per
+    window when it closes.  Each micro-batch holds every (user, team) sum of
+    the windows that closed in it; the sink flags outliers among them,
+    appends clean team totals to ``game_stats_team`` and the flagged users
+    to ``alerts``, and logs the number of flagged user-windows."""
+    from tally.operators import events as ev
+    from tally.streaming.closed_windows import closed_window_sums
+    ship_library(spark)
+    path = _path(spark, "game_stats_team", job_path)
+    sums = closed_window_sums(valid_event_stream(message_stream(spark, base_dir)),
+                              disorder=disorder)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            totals = batch.groupBy("window_start", "user_name").agg(
+                F.sum("total_score").alias("total_score"), F.count(F.lit(1)).alias("teams"))
+            means = ev.window_means(totals).select("window_start", "mean_total")
+            flagged = (totals.join(means, "window_start")
+                       .where(F.col("total_score") > F.col("mean_total") * F.lit(weight)))
+            kept = batch.join(flagged.select("window_start", "user_name"),
+                              ["window_start", "user_name"], "left_anti")
+            clean = kept.groupBy("team", "window_start").agg(
+                F.sum("total_score").alias("total_score"))
+            stamp = F.current_timestamp().alias("processing_time")
+            clean.select("*", stamp).write.mode("overwrite").parquet(
+                f"{path}/table/batch_id={batch_id}")
+            flagged.select("window_start", "user_name", "total_score", "mean_total", "teams",
+                           stamp).write.mode("overwrite").parquet(f"{path}/alerts/batch_id={batch_id}")
+            log.info("batch %d: flagged user-windows %d", batch_id, flagged.count())
+        finally:
+            batch.unpersist()
+
+    runner.drain(runner.start(sums, f"{path}/checkpoint", sink=sink), timeout_s)
+    return runner.read_batches(spark, f"{path}/table").select("team", "window_start", "total_score")
+
+
+def run_player_status(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                      timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+    """Keep the current status per player from the status topic.
+
+    Each micro-batch's last applied change per player (a set or a delete,
+    in record order) is written under its batch id, replacing that batch's
+    earlier attempt; the table is the latest change per player over all
+    batches, deletes removing the player, so replaying a batch leaves it
+    unchanged."""
+    from tally.plans.records import record_stream, status_changes
+    path = _path(spark, "player_status", job_path)
+    changes = status_changes(record_stream(spark, base_dir)).where(F.col("kind") != "skip")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct("record_time", "partition", "offset")
+        last = batch.groupBy("player").agg(
+            F.max_by(F.struct("kind", "status", "status_at", "record_time", "partition", "offset"),
+                     order).alias("c"))
+        last.select("player", "c.*").write.mode("overwrite").parquet(
+            f"{path}/changes/batch_id={batch_id}")
+
+    runner.drain(runner.start(changes, f"{path}/checkpoint", sink=sink), timeout_s)
+    return current_status(spark, path)
+
+
+def current_status(spark: SparkSession, path: str) -> DataFrame:
+    """The player status table: latest change per player, deletes applied."""
+    rows = runner.read_batches(spark, f"{path}/changes")
+    order = F.struct("record_time", "partition", "offset")
+    last = rows.groupBy("player").agg(
+        F.max_by(F.struct("kind", "status", "status_at", "record_time"), order).alias("c"))
+    return last.where(F.col("c.kind") == "set").select(
+        "player", F.col("c.status").alias("status"), F.col("c.status_at").alias("status_at"),
+        F.col("c.record_time").alias("updated_at"))

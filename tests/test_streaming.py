@@ -7,6 +7,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from tally.operators.quality import multiset_difference
 from tally.plans import live
 from tally.streaming import jobs
@@ -111,3 +113,25 @@ def test_stream_user_totals(spark):
     job = tempfile.mkdtemp(prefix="tally-job-")
     got = {(r.user_name, r.total_score) for r in jobs.run_user_totals(spark, base, job_path=job).collect()}
     assert got == {("a", 2), ("b", 4)}
+
+
+def test_clean_team_score_stream_equals_batch(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_clean_team_score(spark, base, job_path=job)
+    want = live.clean_team_score(spark, base)
+    # Windows still open at the end of the input are not decided yet.
+    last = spark.read.parquet(f"{base}/score_messages.parquet").agg({"publish_time": "max"}).first()[0]
+    closed = want.where(F.col("window_start") + F.expr("INTERVAL 62 MINUTES") <= F.lit(last))
+    assert multiset_difference(got, closed).count() == 0
+
+
+def test_player_status_replay_leaves_table_unchanged(spark):
+    from tally.plans import records
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    first = jobs.run_player_status(spark, base, job_path=job)
+    want = records.player_status_latest(spark, base)
+    assert multiset_difference(first, want).count() == 0
+    again = jobs.run_player_status(spark, base, job_path=job)
+    assert multiset_difference(again, want).count() == 0
