@@ -18,6 +18,8 @@ SCALE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of intermediates once they are out of scope.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
