@@ -127,3 +127,16 @@ def test_team_milestones_match_brute_force(spark):
     got = sorted((r.team, r.crossing_seq, r.total_score)
                  for r in live.team_milestones(spark, base).collect())
     assert got == want and len(got) > 0
+
+
+def test_sessions_merge_across_bucket_edges(spark):
+    # Every 4 minutes for three hours: one session although it spans many
+    # one-hour buckets; then a pause of exactly one gap starts a new one.
+    times = [i * 4 for i in range(46)] + [180 + 5]
+    df = spark.createDataFrame([("r", _at(m), 1) for m in times],
+                               "user_name string, ts timestamp, score int")
+    got = sorted((r.events, r.minutes, r.total_score)
+                 for r in sessions(df, bucket="1 hour").collect())
+    assert got == [(1, 5, 1), (46, 185, 46)]
+    same = sorted((r.events, r.minutes) for r in sessions(df, bucket="7 minutes").collect())
+    assert same == [(1, 5), (46, 185)]
