@@ -43,9 +43,14 @@ def parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_score(spark: SparkSession, base_dir: str, output: str | None = None,
-               observation: Observation | None = None) -> DataFrame:
+               observation: Observation | None = None,
+               quarantine_path: str | None = None) -> DataFrame:
     """Total score per user over all valid lines; with ``output`` the rows
-    are also written as ``user: NAME, total_score: N`` text lines."""
+    are also written as ``user: NAME, total_score: N`` text lines, with
+    ``quarantine_path`` rejected lines are written there, and
+    ``observation`` counts them (metric ``rejected``)."""
+    if quarantine_path:
+        write_rejects(spark, base_dir, quarantine_path)
     totals = ev.sum_per_key(_events(spark, base_dir, observation), "user_name")
     if output:
         write_text(render_user_score(totals), output)

@@ -209,11 +209,18 @@ def _live_sessions(spark: SparkSession, base_dir: str, gap_minutes: float) -> Da
 
 
 def mean_session_length(spark: SparkSession, base_dir: str,
-                        gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """Mean whole-minute session length per half-hour of session end."""
-    return _live_sessions(spark, base_dir, gap_minutes).groupBy("window_start").agg(
+                        gap_minutes: float = DEFAULT_GAP_MINUTES,
+                        table: str | None = None) -> DataFrame:
+    """Mean whole-minute session length per half-hour of session end; with
+    ``table`` the rows are also appended there with their processing time
+    (table ``game_stats_sessions``)."""
+    out = _live_sessions(spark, base_dir, gap_minutes).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg(F.col("minutes").cast("double")).alias("mean_duration"))
+    if table:
+        (out.withColumn("processing_time", F.current_timestamp())
+         .write.mode("append").parquet(table))
+    return out
 
 
 def session_length_quantiles(spark: SparkSession, base_dir: str,

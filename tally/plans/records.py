@@ -96,7 +96,7 @@ def kafka_ingest_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return kf.ingest_rows(kf.distinct_records(_records(spark, base_dir)))
 
 
-def status_changes(records: DataFrame) -> DataFrame:
+def status_changes(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Records of the status topic as ordered changes: ``player, kind
     ('set' | 'delete' | 'skip'), status, status_at, record_time,
     partition, offset``.  Null keys are dropped."""
@@ -110,11 +110,13 @@ def status_changes(records: DataFrame) -> DataFrame:
     kind = (F.when(F.col("value").isNull(), F.lit("delete"))
             .when(is_obj & status_ok & at_ok, F.lit("set"))
             .otherwise(F.lit("skip")))
+    extra = ([F.is_valid_utf8(text).alias("_utf8"), F.col("value").alias("_raw")]
+             if keep_raw else [])
     return (r.where(F.col("key").isNotNull())
             .select(key.alias("player"), kind.alias("kind"),
                     F.try_variant_get(v, "$.status", "string").alias("status"),
                     timestamp_from_millis(F.try_variant_get(v, "$.at", "bigint")).alias("status_at"),
-                    F.col("timestamp").alias("record_time"), "partition", "offset"))
+                    F.col("timestamp").alias("record_time"), "partition", "offset", *extra))
 
 
 def _apply_order() -> Column:

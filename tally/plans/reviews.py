@@ -20,6 +20,17 @@ def latest_review_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_verdicts(read_table(spark, base_dir, TABLE))
 
 
+def upsert_verdicts(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Add a batch of reviews to a per-user verdict table and return the
+    table.  Reviews are appended as one committed load; the table keeps the
+    latest review per user, so replaying reviews changes nothing."""
+    from tally.sinks import tables as tb
+    reviews = read_table(spark, base_dir, TABLE)
+    load = spark.createDataFrame([(base_dir,)], "source string")
+    tb.append_once(spark, table, reviews.drop("note"), load)
+    return latest_verdicts(tb.read_committed(spark, table))
+
+
 def unreviewed_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly outliers of the archived logs with no conclusive verdict yet."""
     flagged = archive.hourly_outlier_users(spark, base_dir)

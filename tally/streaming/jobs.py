@@ -265,9 +265,22 @@ def run_player_status(spark: SparkSession, base_dir: str, job_path: str | None =
     unchanged."""
     from tally.plans.records import record_stream, status_changes
     path = _path(spark, "player_status", job_path)
-    changes = status_changes(record_stream(spark, base_dir)).where(F.col("kind") != "skip")
+    changes = status_changes(record_stream(spark, base_dir), keep_raw=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _merge_status(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge_status(all_rows: DataFrame, batch_id: int) -> None:
+        # Values that are not status objects change nothing; undecodable ones
+        # are kept aside with their record id.
+        (all_rows.where((F.col("kind") == "skip") & ~F.col("_utf8"))
+         .select("player", "partition", "offset", "record_time", F.col("_raw").alias("value"))
+         .write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}"))
+        batch = all_rows.where(F.col("kind") != "skip")
         order = F.struct("record_time", "partition", "offset")
         last = batch.groupBy("player").agg(
             F.max_by(F.struct("kind", "status", "status_at", "record_time", "partition", "offset"),

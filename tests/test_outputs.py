@@ -129,3 +129,13 @@ def test_robot_scores_agree_with_labels(spark):
     assert agree >= 0.9
     assert sum(r.is_robot for r in robots) >= 0.75 * len(robots)
     assert os.path.isdir(model)
+
+
+def test_verdict_upsert_replay_changes_nothing(spark):
+    base = _base("odd")
+    table = tempfile.mkdtemp(prefix="tally-table-") + "/verdicts"
+    first = reviews.upsert_verdicts(spark, base, table)
+    again = reviews.upsert_verdicts(spark, base, table)
+    want = reviews.latest_review_verdicts(spark, base)
+    expect_rows(first, want)
+    expect_rows(again, want)
