@@ -193,7 +193,7 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
     another file; ``duplicate_of`` is the smallest such other file.
 
     Files are grouped by an order-sensitive fingerprint; within a group every
-    file is compared with one reference file only (the group's smallest name,
+    file is compared with one other file only (the group's smallest name,
     or the second smallest for that file itself), so a group of many copies
     costs one line-by-line join per file, never one per pair.
     """
