@@ -5,6 +5,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tally.operators.quality import expect_rows
@@ -100,8 +101,9 @@ def test_first_round_equals_outlier_users(spark):
     expect_rows(first, archive.hourly_outlier_users(spark, base))
 
 
-def test_log_quality_against_brute_force(spark):
-    base = _base("odd")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_log_quality_against_brute_force(spark, scale):
+    base = _base(scale)
     got = {r.log_file: r for r in archive.log_quality_metrics(spark, base).collect()}
     raw = spark.read.parquet(f"{base}/score_log.parquet").toPandas()
     seqs = {f: tuple(g.sort_values("line_no").line) for f, g in raw.groupby("log_file")}
@@ -109,6 +111,8 @@ def test_log_quality_against_brute_force(spark):
         assert r.rejected + r.valid == r.lines == len(seqs[f])
         others = sorted(o for o, s in seqs.items() if o != f and s == seqs[f])
         assert r.duplicate_of == (others[0] if others else None)
+    if scale == "sf0.001":
+        assert any(r.duplicate_of for r in got.values())
 
 
 def test_parse_partitions_the_log(spark):
