@@ -301,3 +301,11 @@ def current_status(spark: SparkSession, path: str) -> DataFrame:
     return last.where(F.col("c.kind") == "set").select(
         "player", F.col("c.status").alias("status"), F.col("c.status_at").alias("status_at"),
         F.col("c.record_time").alias("updated_at"))
+
+
+def run_windowed_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 5000,
+                                 job_path: str | None = None) -> DataFrame:
+    """Threshold crossings restarting per team and hourly window, as a
+    stateful stream that discards a window's state once it can receive no
+    more messages."""
+    return run_team_milestones(spark, base_dir, threshold, job_path, windowed=True)
