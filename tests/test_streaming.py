@@ -135,3 +135,49 @@ def test_player_status_replay_leaves_table_unchanged(spark):
     assert multiset_difference(first, want).count() == 0
     again = jobs.run_player_status(spark, base, job_path=job)
     assert multiset_difference(again, want).count() == 0
+
+
+def _text_batches(batches):
+    base = tempfile.mkdtemp(prefix="tally-topic-")
+    folder = os.path.join(base, "text_messages")
+    os.makedirs(folder)
+    schema = pa.schema([("msg_id", pa.string()), ("publish_time", pa.timestamp("us", tz="UTC")),
+                        ("data", pa.string())])
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"part-{i:04d}.parquet")
+        pq.write_table(pa.Table.from_pylist(
+            [{"msg_id": m, "publish_time": T0 + dt.timedelta(minutes=t), "data": d}
+             for m, t, d in rows], schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return base
+
+
+def test_stream_word_counts_emit_closed_windows_once(spark):
+    from tally.plans import text
+    # Short messages (made up for the test); m2 is delivered twice.
+    batches = [[("m1", 1, "the cat"), ("m2", 2, "the dog")],
+               [("m2", 2, "the dog"), ("m3", 6, "a cat")],
+               [("m4", 50, "later words")]]
+    base = _text_batches(batches)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_text_window_counts(spark, base, job_path=job)
+    rows = sorted((r.window_start.minute, r.word, r["count"]) for r in got.collect())
+    # Windows 0-5 and 5-10 are closed once arrivals pass their end plus 30
+    # minutes; the window of minute 50 is still open.
+    assert rows == [(0, "cat", 1), (0, "dog", 1), (0, "the", 2), (5, "a", 1), (5, "cat", 1)]
+    again = jobs.run_text_window_counts(spark, base, job_path=job)
+    assert again.count() == got.count()
+    want = text.streaming_word_count(spark, base).where("window_start < timestamp'2024-01-01 00:10:00'")
+    assert multiset_difference(got.select(*want.columns), want).count() == 0
+    assert any(n.startswith("window=") for n in os.listdir(os.path.join(job, "files")))
+
+
+def test_stream_parse_quarantines_rejects(spark):
+    bad = _msg("x", "y", 1, 1, 1)
+    bad["payload"] = "only,two"
+    base, _ = _write_batches([[bad, _msg("a", "b", 2, 1, 1)], [_msg("c", "d", 3, 2, 2)]])
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    ok = jobs.run_parse_messages(spark, base, job_path=job)
+    assert sorted(r.user_name for r in ok.collect()) == ["a", "c"]
+    q = jobs.runner.read_batches(spark, f"{job}/quarantine").collect()
+    assert [(r.msg_id, r.reason) for r in q] == [(bad["msg_id"], "too_few_fields")]
