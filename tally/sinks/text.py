@@ -80,22 +80,27 @@ def write_windowed_text(df: DataFrame, path: str, num_shards: int = 1,
          .option("lineSep", "\n").text(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    windows = [r[0] for r in rows.select("window").distinct().collect()]
-    _fill_empty_shards(spark, path, windows, num_shards)
+    _fill_empty_shards(spark, path, num_shards)
 
 
-def _fill_empty_shards(spark: SparkSession, path: str, windows: list[str],
-                       num_shards: int) -> None:
+def _fill_empty_shards(spark: SparkSession, path: str, num_shards: int) -> None:
+    # Lists the written window folders (file-system metadata, one entry per
+    # window) instead of recomputing the rows, and adds an empty file for
+    # each shard that received no line.
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    for w in windows:
+    hpath = jvm.org.apache.hadoop.fs.Path
+    root = hpath(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("window=")):
+            continue
+        present = {c.getPath().getName() for c in fs.listStatus(st.getPath())}
         for s in range(num_shards):
-            d = jvm.org.apache.hadoop.fs.Path(f"{path}/window={w}/shard={s}")
-            if not fs.exists(d):
+            if f"shard={s}" not in present:
+                d = hpath(st.getPath(), f"shard={s}")
                 fs.mkdirs(d)
-                fs.create(jvm.org.apache.hadoop.fs.Path(d, "part-empty.txt")).close()
+                fs.create(hpath(d, "part-empty.txt")).close()
 
 
 def read_windowed_text(spark: SparkSession, path: str) -> DataFrame:
