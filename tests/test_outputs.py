@@ -139,3 +139,19 @@ def test_verdict_upsert_replay_changes_nothing(spark):
     want = reviews.latest_review_verdicts(spark, base)
     expect_rows(first, want)
     expect_rows(again, want)
+
+
+def test_ingested_records_decode_like_python(spark):
+    base = _base("odd")
+    got = records.kafka_ingest_table(spark, base).collect()
+    raw = spark.read.parquet(f"{base}/kafka_records.parquet").collect()
+    want = {}
+    for r in raw:
+        hdr = next((h.value for h in (r.headers or []) if h.key == "timestamp_ms"), None)
+        want[(r.topic, r.partition, r.offset)] = (_decode(r.key), _decode(r.value),
+                                                  None if r.value is None else bytes(r.value),
+                                                  _decode(hdr))
+    assert len(got) == len(want)
+    for g in got:
+        vb = None if g.value_bytes is None else bytes(g.value_bytes)
+        assert (g.key, g.value, vb, g.ts_header) == want[(g.topic, g.partition, g.offset)]

@@ -140,3 +140,24 @@ def test_sessions_merge_across_bucket_edges(spark):
     assert got == [(1, 5, 1), (46, 185, 46)]
     same = sorted((r.events, r.minutes) for r in sessions(df, bucket="7 minutes").collect())
     assert same == [(1, 5), (46, 185)]
+
+
+def test_windowed_milestones_match_brute_force(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ev_df = live._ordered_events(spark, base).select(
+        "team", "score", "ts", "publish_time",
+        F.col("pos.file").alias("f"), F.col("pos.row").alias("order")).toPandas()
+    hour = pd.Timedelta(hours=1)
+    ev_df["window_start"] = ev_df.ts.dt.floor("h")
+    ev_df = ev_df[ev_df.publish_time < ev_df.window_start + hour + pd.Timedelta(minutes=120)]
+    want = []
+    for (team, w), g in ev_df.sort_values("order").groupby(["team", "window_start"], sort=False):
+        total = n = 0
+        for s in g.score:
+            old, total = total, total + int(s)
+            if _trunc(old, 5000) < _trunc(total, 5000):
+                n += 1
+                want.append((team, pd.Timestamp(w), n, total))
+    got = [(r.team, pd.Timestamp(r.window_start), r.crossing_seq, r.total_score)
+           for r in live.windowed_team_milestones(spark, base).collect()]
+    assert sorted(got) == sorted(want)
