@@ -309,3 +309,35 @@ def run_windowed_team_milestones(spark: SparkSession, base_dir: str, threshold:
     stateful stream that discards a window's state once it can receive no
     more messages."""
     return run_team_milestones(spark, base_dir, threshold, job_path, windowed=True)
+
+
+def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                        timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+    """Mean session length per half-hour of session end, as a stream.
+
+    Final sessions are appended to ``sessions``; each batch also appends its
+    per-window session count and minute total with the processing time to
+    ``game_stats_sessions``.  Returns ``window_start, sessions,
+    mean_duration`` over the sessions decided so far.
+    """
+    from tally.streaming.sessions import closed_sessions
+    ship_library(spark)
+    path = _path(spark, "game_stats_sessions", job_path)
+    sess = closed_sessions(valid_event_stream(message_stream(spark, base_dir)))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(f"{path}/sessions/batch_id={batch_id}")
+            (batch.groupBy("window_start")
+             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("minutes").alias("minutes"))
+             .withColumn("processing_time", F.current_timestamp())
+             .write.mode("overwrite").parquet(f"{path}/game_stats_sessions/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    runner.drain(runner.start(sess, f"{path}/checkpoint", sink=sink), timeout_s)
+    parts = runner.read_batches(spark, f"{path}/game_stats_sessions")
+    return parts.groupBy("window_start").agg(
+        F.sum("sessions").alias("sessions"),
+        (F.sum("minutes") / F.sum("sessions")).alias("mean_duration"))

@@ -1,0 +1,83 @@
+"""Play sessions kept open per user across micro-batches.
+
+Each user's open sessions are intervals ``[first, last]`` of event times in
+state.  New events (only those that arrived before the end of the half-hour
+window holding ``ts + gap - 1 ms``, the rule under which a session mean is
+decided) are merged in; a session is final once arrivals pass the deadline
+of any event that could still extend it, i.e. the end of the window holding
+``last + 2 * gap - 2 ms``.  Final sessions are emitted once, with the
+window of ``end - 1 ms`` they count for, and dropped from state.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tally.functions.time import duration_micros, window_end
+
+SESSION_SCHEMA = ("user_name string, session_start timestamp, session_end timestamp, "
+                  "events long, minutes int, window_start timestamp")
+STATE_SCHEMA = "firsts array<long>, lasts array<long>, counts array<long>"
+
+
+def _window_end_ms(t: int, size: int) -> int:
+    return t - (t % size) + size
+
+
+def session_function(gap_ms: int, window_ms: int):
+    def merge(intervals):
+        intervals.sort()
+        out = []
+        for first, last, n in intervals:
+            if out and first < out[-1][1] + gap_ms:
+                f0, l0, n0 = out[-1]
+                out[-1] = (f0, max(l0, last), n0 + n)
+            else:
+                out.append((first, last, n))
+        return out
+
+    def fn(key, batches, state):
+        (user,) = key
+        open_ = (list(zip(*state.get)) if state.exists else [])
+        if not state.hasTimedOut:
+            for pdf in batches:
+                open_ += [(int(t), int(t), 1) for t in pdf["ts_ms"]]
+        open_ = merge(open_)
+        wm = state.getCurrentWatermarkMs()
+        done, keep = [], []
+        for first, last, n in open_:
+            final_at = _window_end_ms(last + 2 * gap_ms - 2, window_ms)
+            (done if wm >= final_at else keep).append((first, last, n))
+        if keep:
+            state.update(([k[0] for k in keep], [k[1] for k in keep], [k[2] for k in keep]))
+            state.setTimeoutTimestamp(min(_window_end_ms(k[1] + 2 * gap_ms - 2, window_ms)
+                                          for k in keep))
+        elif state.exists:
+            state.remove()
+        if done:
+            rows = []
+            for first, last, n in done:
+                end = last + gap_ms
+                rows.append((user, pd.Timestamp(first, unit="ms"), pd.Timestamp(end, unit="ms"), n,
+                             (end - first) // 60000,
+                             pd.Timestamp(_window_end_ms(end - 1, window_ms) - window_ms, unit="ms")))
+            yield pd.DataFrame(rows, columns=["user_name", "session_start", "session_end", "events",
+                                              "minutes", "window_start"])
+    return fn
+
+
+def closed_sessions(events: DataFrame, gap: str = "5 minutes", window: str = "30 minutes") -> DataFrame:
+    """Final sessions of a stream of valid events (``user_name, ts,
+    publish_time``, watermarked on ``publish_time``), each emitted once."""
+    gap_ms = duration_micros(gap) // 1000
+    window_ms = duration_micros(window) // 1000
+    reach = F.col("ts") + F.expr(f"INTERVAL {gap_ms - 1} MILLISECONDS")
+    counted = events.where(F.col("publish_time") < window_end(reach, window))
+    keyed = counted.select("user_name", "publish_time",
+                           (F.unix_micros("ts") / 1000).cast("long").alias("ts_ms"))
+    return keyed.groupBy("user_name").applyInPandasWithState(
+        session_function(gap_ms, window_ms), SESSION_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)

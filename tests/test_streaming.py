@@ -181,3 +181,19 @@ def test_stream_parse_quarantines_rejects(spark):
     assert sorted(r.user_name for r in ok.collect()) == ["a", "c"]
     q = jobs.runner.read_batches(spark, f"{job}/quarantine").collect()
     assert [(r.msg_id, r.reason) for r in q] == [(bad["msg_id"], "too_few_fields")]
+
+
+def test_stream_session_means_equal_batch(spark):
+    # One user's bursts spread over micro-batches, one late arrival that
+    # still counts and one that comes too late for its half-hour.
+    rows = [[_msg("u", "t", 1, 0, 1), _msg("u", "t", 1, 3, 4), _msg("v", "t", 1, 2, 4)],
+            [_msg("u", "t", 1, 7, 8), _msg("u", "t", 1, 20, 21)],
+            [_msg("v", "t", 1, 6, 25), _msg("v", "t", 1, 12, 40)],
+            [_msg("w", "t", 1, 200, 201)]]
+    base, _ = _write_batches(rows)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_session_lengths(spark, base, job_path=job)
+    want = live.mean_session_length(spark, base).where("window_start < timestamp'2024-01-01 02:00:00'")
+    g = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in got.collect())
+    w = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in want.collect())
+    assert g == w and len(g) >= 1
