@@ -39,13 +39,15 @@ def _path(spark: SparkSession, name: str, job_path: str | None) -> str:
 
 
 def message_stream(spark: SparkSession, base_dir: str, table: str = "score_messages",
-                   with_position: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream of distinct messages (watermarked on arrival)."""
+                   with_position: bool = False, max_files_per_trigger: int | None = None,
+                   dedupe: bool = True) -> DataFrame:
+    """The topic as a stream watermarked on arrival; with ``dedupe`` each
+    message once (a stateful consumer may instead recognise copies itself)."""
     s = read_table_stream(spark, base_dir, table, max_files_per_trigger)
     if with_position:
         s = s.withColumn("pos", arrival_position())
-    return (s.withWatermark("publish_time", DEDUPE_DELAY)
-            .dropDuplicates(["msg_id", "publish_time"]))
+    s = s.withWatermark("publish_time", DEDUPE_DELAY)
+    return s.dropDuplicates(["msg_id", "publish_time"]) if dedupe else s
 
 
 def valid_event_stream(messages: DataFrame) -> DataFrame:
@@ -140,7 +142,8 @@ def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 500
     ship_library(spark)
     path = _path(spark, "leaderboard_team_leader", job_path)
     ev = valid_event_stream(message_stream(spark, base_dir, with_position=True,
-                                           max_files_per_trigger=max_files_per_trigger))
+                                           max_files_per_trigger=max_files_per_trigger,
+                                           dedupe=False))
     out = (windowed_team_milestones_stream(ev, threshold) if windowed
            else team_milestones_stream(ev, threshold))
     q = runner.start(out, f"{path}/checkpoint", sink=runner.batch_writer(f"{path}/table"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tally.functions.time import duration_micros, window_start
 
-STATE_SCHEMA = "total long, crossings int"
+STATE_SCHEMA = "total long, crossings int, seen_ids array<string>, seen_pub array<long>"
 
 
 def _trunc_div(a: int, t: int) -> int:
@@ -34,17 +34,37 @@ def _crossings(rows: pd.DataFrame, total: int, crossings: int, threshold: int):
     return out, total, crossings
 
 
-def _ordered(batches) -> pd.DataFrame:
+def _fresh_rows(batches, state, wm: int):
+    """This key's new messages in arrival order, each message once.
+
+    A redelivery repeats its message's publish time, and originals arrive in
+    publish order, so a row older than the watermark is a copy of a message
+    already applied.  Copies within reach of the watermark are recognised by
+    the ids kept in state; within the batch the earliest position wins.
+    """
     pdf = pd.concat(list(batches), ignore_index=True)
-    return pdf.sort_values(["pos_file", "pos_row"], kind="stable")
+    pdf = pdf.sort_values(["pos_file", "pos_row"], kind="stable")
+    pdf = pdf[pdf["publish_ms"] >= wm].drop_duplicates("msg_id", keep="first")
+    if state.exists:
+        pdf = pdf[~pdf["msg_id"].isin(set(state.get[2]))]
+    return pdf
+
+
+def _seen(state, rows: pd.DataFrame, wm: int) -> tuple[list, list]:
+    ids, pubs = (list(state.get[2]), list(state.get[3])) if state.exists else ([], [])
+    ids += rows["msg_id"].tolist()
+    pubs += [int(p) for p in rows["publish_ms"]]
+    kept = [(i, p) for i, p in zip(ids, pubs) if p >= wm]
+    return [i for i, _ in kept], [p for _, p in kept]
 
 
 def milestone_function(threshold: int):
     def fn(key, batches, state):
-        total, crossings = state.get if state.exists else (0, 0)
-        rows = _ordered(batches)
+        total, crossings = state.get[:2] if state.exists else (0, 0)
+        wm = state.getCurrentWatermarkMs()
+        rows = _fresh_rows(batches, state, wm)
         out, total, crossings = _crossings(rows, total, crossings, threshold)
-        state.update((total, crossings))
+        state.update((total, crossings, *_seen(state, rows, wm)))
         if out:
             yield pd.DataFrame([(key[0], c, t) for c, t in out],
                                columns=["team", "crossing_seq", "total_score"])
@@ -52,13 +72,17 @@ def milestone_function(threshold: int):
 
 
 def _arrival_cols(events: DataFrame) -> list:
-    return [F.col("pos.file").alias("pos_file"), F.col("pos.row").alias("pos_row")]
+    return ["msg_id", F.col("pos.file").alias("pos_file"), F.col("pos.row").alias("pos_row"),
+            (F.unix_micros("publish_time") / 1000).cast("long").alias("publish_ms")]
 
 
 def team_milestones_stream(events: DataFrame, threshold: int = 5000) -> DataFrame:
-    """``team, crossing_seq, total_score`` from a stream of distinct valid
-    events with ``team, score, pos`` (arrival position)."""
-    keyed = events.select("team", F.col("score").cast("long").alias("score"), *_arrival_cols(events))
+    """``team, crossing_seq, total_score`` from a stream of valid events with
+    ``msg_id, team, score, pos`` (arrival position) and a watermark on
+    ``publish_time``; redeliveries are recognised inside the state function so
+    that a message keeps the position of its first copy."""
+    keyed = events.select("team", F.col("score").cast("long").alias("score"), "publish_time",
+                          *_arrival_cols(events))
     return keyed.groupBy("team").applyInPandasWithState(
         milestone_function(threshold), "team string, crossing_seq int, total_score bigint",
         STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -71,15 +95,16 @@ def windowed_milestone_function(threshold: int, window_ms: int, lateness_ms: int
         if state.hasTimedOut:
             state.remove()
             return
-        total, crossings = state.get if state.exists else (0, 0)
-        rows = _ordered(batches)
+        total, crossings = state.get[:2] if state.exists else (0, 0)
+        wm = state.getCurrentWatermarkMs()
+        rows = _fresh_rows(batches, state, wm)
         rows = rows[rows["publish_ms"] < expiry]
         out, total, crossings = _crossings(rows, total, crossings, threshold)
-        if state.getCurrentWatermarkMs() >= expiry:
+        if wm >= expiry:
             if state.exists:
                 state.remove()
         else:
-            state.update((total, crossings))
+            state.update((total, crossings, *_seen(state, rows, wm)))
             state.setTimeoutTimestamp(expiry)
         if out:
             yield pd.DataFrame([(team, wstart, c, t) for c, t in out],
@@ -95,7 +120,6 @@ def windowed_team_milestones_stream(events: DataFrame, threshold: int = 5000,
     keyed = (events
              .select("team", window_start(F.col("ts"), window).alias("window_start"),
                      F.col("score").cast("long").alias("score"),
-                     (F.unix_micros("publish_time") / 1000).cast("long").alias("publish_ms"),
                      "publish_time", *_arrival_cols(events)))
     fn = windowed_milestone_function(threshold, duration_micros(window) // 1000,
                                      duration_micros(lateness) // 1000)

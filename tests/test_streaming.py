@@ -197,3 +197,14 @@ def test_stream_session_means_equal_batch(spark):
     g = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in got.collect())
     w = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in want.collect())
     assert g == w and len(g) >= 1
+
+
+def test_redelivery_keeps_first_position(spark):
+    a = _msg("p", "red", 150, 1, 1, "first")
+    rows = [[a, _msg("q", "red", -100, 2, 2), a]]
+    base, _ = _write_batches(rows)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_team_milestones(spark, base, threshold=100, job_path=job)
+    assert [(r.team, r.crossing_seq, r.total_score) for r in got.collect()] == [("red", 1, 150)]
+    want = live.team_milestones(spark, base, threshold=100)
+    assert [(r.team, r.crossing_seq, r.total_score) for r in want.collect()] == [("red", 1, 150)]
