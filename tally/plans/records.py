@@ -168,11 +168,16 @@ def kafka_ingest_stream(spark: SparkSession, base_dir: str, job_path: str | None
 
 
 def kafka_passthrough_stream(spark: SparkSession, base_dir: str,
-                             job_path: str | None = None) -> DataFrame:
-    """Read, decode and log every record through a checkpointed stream; the
-    number of records read is logged as the job's metric."""
+                             job_path: str | None = None,
+                             topics: list[str] | None = None) -> DataFrame:
+    """Read, decode and log every record of the chosen topics (default all)
+    through a checkpointed stream; the number of records read is logged as
+    the job's metric."""
     import logging
     from tally.streaming.jobs import run_kafka_passthrough
-    out, n = run_kafka_passthrough(spark, record_stream(spark, base_dir), job_path)
+    source = record_stream(spark, base_dir)
+    if topics:
+        source = source.where(F.col("topic").isin(topics))
+    out, n = run_kafka_passthrough(spark, source, job_path)
     logging.getLogger("tally.records").info("records read: %d", n)
     return out
