@@ -20,6 +20,11 @@ SCALE_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of intermediates once they are out of scope.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (per-user totals, open sessions, panes) lives in
+    # RocksDB on local disk with checkpointed changelogs, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
