@@ -155,3 +155,24 @@ def test_ingested_records_decode_like_python(spark):
     for g in got:
         vb = None if g.value_bytes is None else bytes(g.value_bytes)
         assert (g.key, g.value, vb, g.ts_header) == want[(g.topic, g.partition, g.offset)]
+
+
+def test_hourly_labels_in_los_angeles_time(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    # Two log lines (made up for the test) one hour apart across the end of
+    # daylight saving: both print 01:00 local time but stay separate windows.
+    base = tempfile.mkdtemp(prefix="tally-log-")
+    t1 = int(dt.datetime(2025, 11, 2, 8, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    t2 = t1 + 3_600_000
+    pq.write_table(pa.table({"log_file": ["f", "f"], "line_no": [1, 2],
+                             "line": [f"a,red,3,{t1}", f"b,red,4,{t2}"]}),
+                   os.path.join(base, "score_log.parquet"))
+    out = tempfile.mkdtemp(prefix="tally-out-") + "/hourly"
+    rows = archive.hourly_team_score(spark, base, output=out).collect()
+    assert sorted(r.total_score for r in rows) == [3, 4]
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["team: red, total_score: 3, window_start: 2025-11-02 01:00:00.000",
+                     "team: red, total_score: 4, window_start: 2025-11-02 01:00:00.000"]
+    days = archive.team_score_local_day(spark, base).collect()
+    assert [(str(r.local_date), r.total_score) for r in days] == [("2025-11-02", 7)]
