@@ -166,3 +166,13 @@ bw AS (SELECT (e - s) // 60000 AS minutes,
 MEAN_SESSION_LENGTH_SQL = _LIVE_SESSIONS + """
 SELECT window_start, count(*) AS sessions, avg(minutes::DOUBLE) AS mean_duration FROM bw GROUP BY window_start
 """
+
+MESSAGE_REJECTS_SQL = "WITH " + MESSAGE_EVENTS + """
+SELECT msg_id, publish_time, ts_attr, payload,
+       CASE WHEN ts_ms IS NULL THEN 'bad_timestamp_attribute'
+            WHEN nf < 4 THEN 'too_few_fields'
+            WHEN score IS NULL THEN 'bad_score'
+            ELSE 'bad_time' END AS reason
+FROM checked
+WHERE NOT (nf >= 4 AND score IS NOT NULL AND pay_ms IS NOT NULL AND ts_ms IS NOT NULL)
+"""

@@ -81,3 +81,26 @@ SELECT player, status, count(*) AS spells,
        CAST(sum((epoch_us(nxt) - epoch_us(record_time)) // 1000) AS BIGINT) AS total_ms
 FROM s WHERE nxt IS NOT NULL GROUP BY player, status
 """
+
+SCORE_RECORD_REJECTS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM kafka_records
+           WHERE topic = 'score-events'),
+d AS (SELECT topic, "partition", "offset", value, try(decode(value)) AS line FROM r),
+p AS (SELECT *, string_split(line, ',') AS parts FROM d),
+c AS (SELECT topic, "partition", "offset", value, line, len(parts) AS nf,
+             regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3,
+             regexp_replace(parts[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f4
+      FROM p),
+k AS (SELECT *,
+             CASE WHEN regexp_full_match(f3, '[+-]?[0-9]+') THEN TRY_CAST(f3 AS INTEGER) END AS score,
+             CASE WHEN regexp_full_match(f4, '[+-]?[0-9]+') THEN TRY_CAST(f4 AS BIGINT) END AS pay_ms
+      FROM c)
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN line IS NULL THEN 'invalid_utf8'
+            WHEN nf < 4 THEN 'too_few_fields'
+            WHEN score IS NULL THEN 'bad_score'
+            ELSE 'bad_time' END AS reason
+FROM k
+WHERE value IS NULL OR line IS NULL OR nf < 4 OR score IS NULL OR pay_ms IS NULL
+"""

@@ -27,6 +27,7 @@ CASES = [
     (archive.team_score_local_day, archive_sql.TEAM_TOTALS_BY_LOCAL_DAY_SQL),
     (live.parse_score_messages, live_sql.PARSE_SCORE_MESSAGES_SQL),
     (live.dedupe_score_messages, live_sql.DISTINCT_MESSAGES_SQL),
+    (live.message_rejects, live_sql.MESSAGE_REJECTS_SQL),
     (live.message_quality_metrics, live_sql.MESSAGE_QUALITY_SQL),
     (live.arrival_delay_profile, live_sql.ARRIVAL_DELAY_SQL),
     (live.hourly_active_users, live_sql.HOURLY_ACTIVE_USERS_SQL),
@@ -53,6 +54,7 @@ CASES = [
     (text.top_words_per_window, text_sql.TOPIC_TOP_WORDS_SQL),
     (records.source_rows_read, records_sql.RECORDS_READ_SQL),
     (records.kafka_score_events, records_sql.SCORE_RECORD_EVENTS_SQL),
+    (records.kafka_score_rejects, records_sql.SCORE_RECORD_REJECTS_SQL),
     (records.kafka_hourly_team_score, records_sql.SCORE_RECORD_HOURLY_TEAM_TOTALS_SQL),
     (records.player_status_latest, records_sql.PLAYER_STATUS_LATEST_SQL),
     (records.player_status_durations, records_sql.PLAYER_STATUS_DURATIONS_SQL),
