@@ -300,3 +300,32 @@ def merged_user_totals(spark: SparkSession, path: str) -> DataFrame:
     return tb.read_committed(spark, path).groupBy("user_name").agg(
         F.sum("total_score").alias("total_score"), F.sum("events").alias("events"),
         F.max("last_ts").alias("last_ts"))
+
+
+# Idle gaps compared by ``session_gap_sensitivity``, in minutes.
+GAP_CANDIDATES = (1, 2, 5, 10, 15, 30)
+
+
+def session_gap_sensitivity(spark: SparkSession, base_dir: str,
+                            gaps: tuple[float, ...] = GAP_CANDIDATES) -> DataFrame:
+    """How sessions change with the idle gap: per gap, the number of users
+    and sessions, the mean session length in whole minutes and the mean
+    events per session, over the archived logs.
+
+    The parsed events are kept once in the shared checkpoint folder (two
+    narrow columns), and each gap is one sessionization over them.
+    """
+    from functools import reduce
+
+    from tally.session import materialize
+    events = materialize(_events(spark, base_dir).select("user_name", "ts"))
+    per_gap = []
+    for g in gaps:
+        s = sessions(events, "user_name", "ts", g, score=None)
+        per_gap.append(s.agg(
+            F.count_distinct("user_name").alias("users"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.avg(F.col("minutes").cast("double")).alias("mean_minutes"),
+            F.avg(F.col("events").cast("double")).alias("mean_events"))
+            .select(F.lit(float(g)).alias("gap_minutes"), "*"))
+    return reduce(lambda a, b: a.unionByName(b), per_gap)

@@ -134,3 +134,28 @@ SELECT team, CAST(timezone('America/Los_Angeles', make_timestamptz(ts_ms * 1000)
        CAST(sum(score) AS BIGINT) AS total_score, count(*) AS events
 FROM events GROUP BY ALL
 """
+
+SESSION_GAP_SENSITIVITY_SQL = "WITH " + PARSED_LOG_LINES + """,
+gaps AS (SELECT CAST(unnest([1, 2, 5, 10, 15, 30]) AS DOUBLE) AS gap_minutes),
+marked AS (
+  SELECT g.gap_minutes, user_name, ts_ms, log_file, line_no,
+         CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY g.gap_minutes, user_name
+                                            ORDER BY ts_ms, log_file, line_no)
+                   < g.gap_minutes * 60000
+              THEN 0 ELSE 1 END AS starts
+  FROM events CROSS JOIN gaps g
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY gap_minutes, user_name ORDER BY ts_ms, log_file, line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM marked
+),
+sess AS (
+  SELECT gap_minutes, user_name, count(*) AS n,
+         (max(ts_ms) + CAST(gap_minutes * 60000 AS BIGINT) - min(ts_ms)) // 60000 AS minutes
+  FROM numbered GROUP BY gap_minutes, user_name, sid
+)
+SELECT gap_minutes, count(DISTINCT user_name) AS users, count(*) AS sessions,
+       avg(minutes::DOUBLE) AS mean_minutes, avg(n::DOUBLE) AS mean_events
+FROM sess GROUP BY gap_minutes
+"""

@@ -24,6 +24,7 @@ CASES = [
     (archive.clean_hourly_team_score, archive_sql.CLEAN_HOURLY_TEAM_TOTALS_SQL),
     (archive.user_sessions, archive_sql.USER_SESSIONS_SQL),
     (archive.user_session_summary, archive_sql.USER_SESSION_SUMMARY_SQL),
+    (archive.session_gap_sensitivity, archive_sql.SESSION_GAP_SENSITIVITY_SQL),
     (archive.team_score_local_day, archive_sql.TEAM_TOTALS_BY_LOCAL_DAY_SQL),
     (live.parse_score_messages, live_sql.PARSE_SCORE_MESSAGES_SQL),
     (live.dedupe_score_messages, live_sql.DISTINCT_MESSAGES_SQL),
