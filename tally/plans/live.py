@@ -18,16 +18,16 @@ from tally.operators.milestones import DEFAULT_THRESHOLD, threshold_crossings
 from tally.operators.ranking import top_k, top_k_per_group
 from tally.operators.sessions import DEFAULT_GAP_MINUTES, sessions, sessions_by_end_window
 from tally.session import materialize
-from tally.sources.tables import read_table, with_arrival_position
+from tally.sources.tables import read_table, spread, with_arrival_position
 
 TABLE = "score_messages"
 SESSION_WINDOW = "30 minutes"
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    # Every job removes redeliveries first; that shuffle already spreads the
-    # rows over all tasks before the parse.
-    return read_table(spark, base_dir, TABLE)
+    # The validity test of the parse is pushed below the de-duplication, into
+    # the scan, so a scan of few tasks is spread first.
+    return spread(read_table(spark, base_dir, TABLE))
 
 
 def _events(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
@@ -237,7 +237,7 @@ def session_length_quantiles(spark: SparkSession, base_dir: str,
 def _ordered_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct valid messages with their arrival position ``pos``; a
     redelivery keeps the position of its first copy."""
-    raw = with_arrival_position(read_table(spark, base_dir, TABLE), "pos")
+    raw = spread(with_arrival_position(read_table(spark, base_dir, TABLE), "pos"))
     return msg.message_events(raw, order="pos")
 
 
