@@ -256,3 +256,17 @@ def windowed_team_milestones(spark: SparkSession, base_dir: str,
     b = msg.with_lateness_bound(_ordered_events(spark, base_dir), ev.HOUR, lateness)
     counted = materialize(b.where("counted").select("team", "window_start", "pos", "score"))
     return threshold_crossings(counted, ["team", "window_start"], "pos", threshold=threshold)
+
+
+def late_message_replay(spark: SparkSession, base_dir: str,
+                        lateness: str = msg.DEFAULT_ALLOWED_LATENESS) -> DataFrame:
+    """Per team and hour: the live total, what the messages that came too
+    late would add, and the total with them folded back in; for choosing
+    the allowed lateness and for reprocessing dropped messages."""
+    b = msg.with_lateness_bound(_events(spark, base_dir), ev.HOUR, lateness)
+    s = F.col("score").cast("long")
+    return b.groupBy("team", "window_start").agg(
+        F.coalesce(F.sum(F.when(F.col("counted"), s)), F.lit(0)).cast("long").alias("live_total"),
+        F.coalesce(F.sum(F.when(~F.col("counted"), s)), F.lit(0)).cast("long").alias("late_total"),
+        F.sum(s).alias("complete_total"),
+        F.count_if(~F.col("counted")).alias("late_messages"))

@@ -176,3 +176,12 @@ SELECT msg_id, publish_time, ts_attr, payload,
 FROM checked
 WHERE NOT (nf >= 4 AND score IS NOT NULL AND pay_ms IS NOT NULL AND ts_ms IS NOT NULL)
 """
+
+LATE_MESSAGE_REPLAY_SQL = "WITH " + MESSAGE_EVENTS + """
+SELECT team, window_start,
+       CAST(coalesce(sum(score) FILTER (WHERE publish_time < window_end + INTERVAL 120 MINUTE), 0) AS BIGINT) AS live_total,
+       CAST(coalesce(sum(score) FILTER (WHERE publish_time >= window_end + INTERVAL 120 MINUTE), 0) AS BIGINT) AS late_total,
+       CAST(sum(score) AS BIGINT) AS complete_total,
+       count(*) FILTER (WHERE publish_time >= window_end + INTERVAL 120 MINUTE) AS late_messages
+FROM events GROUP BY team, window_start
+"""

@@ -38,6 +38,7 @@ CASES = [
     (live.leaderboard_user_scores, live_sql.LEADERBOARD_USER_TOTALS_SQL),
     (live.leaderboard_corrections, live_sql.LEADERBOARD_CORRECTIONS_SQL),
     (live.dropped_late_messages, live_sql.DROPPED_LATE_MESSAGES_SQL),
+    (live.late_message_replay, live_sql.LATE_MESSAGE_REPLAY_SQL),
     (live.top_teams_per_hour, live_sql.TOP_TEAMS_PER_HOUR_SQL),
     (live.top_users_overall, live_sql.TOP_USERS_OVERALL_SQL),
     (live.clean_team_score, live_sql.CLEAN_TEAM_TOTALS_SQL),
