@@ -344,3 +344,14 @@ def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None
     return parts.groupBy("window_start").agg(
         F.sum("sessions").alias("sessions"),
         (F.sum("minutes") / F.sum("sessions")).alias("mean_duration"))
+
+
+def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                            timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+    """Outlier alerts of the live topic, emitted once per window when it
+    closes; the same stream also appends the clean team totals.  Returns the
+    alerts table."""
+    path = _path(spark, "game_stats_team", job_path)
+    run_clean_team_score(spark, base_dir, job_path=path, timeout_s=timeout_s)
+    return runner.read_batches(spark, f"{path}/alerts").select(
+        "window_start", "user_name", "total_score", "mean_total", "teams")

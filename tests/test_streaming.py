@@ -208,3 +208,13 @@ def test_redelivery_keeps_first_position(spark):
     assert [(r.team, r.crossing_seq, r.total_score) for r in got.collect()] == [("red", 1, 150)]
     want = live.team_milestones(spark, base, threshold=100)
     assert [(r.team, r.crossing_seq, r.total_score) for r in want.collect()] == [("red", 1, 150)]
+
+
+def test_stream_alerts_equal_batch(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_live_outlier_alerts(spark, base, job_path=job)
+    want = live.live_outlier_alerts(spark, base)
+    last = spark.read.parquet(f"{base}/score_messages.parquet").agg({"publish_time": "max"}).first()[0]
+    closed = want.where(F.col("window_start") + F.expr("INTERVAL 62 MINUTES") <= F.lit(last))
+    assert multiset_difference(got, closed).count() == 0
