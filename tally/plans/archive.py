@@ -34,6 +34,8 @@ def parse_score_lines(spark: SparkSession, base_dir: str,
 
 
 def write_rejects(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the rejected log lines with their reason to ``path`` (the
+    quarantine table)."""
     parse_errors(spark, base_dir).write.mode("overwrite").parquet(path)
 
 
@@ -296,6 +298,7 @@ def user_totals_incremental(spark: SparkSession, base_dir: str, table: str | Non
 
 
 def merged_user_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The per-user totals table: committed partial totals merged by user."""
     from tally.sinks import tables as tb
     return tb.read_committed(spark, path).groupBy("user_name").agg(
         F.sum("total_score").alias("total_score"), F.sum("events").alias("events"),
