@@ -52,15 +52,30 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str
 
 def threshold_crossings(events: DataFrame, keys: list[str], order: str = "pos",
                         score: str = "score", threshold: int = DEFAULT_THRESHOLD,
-                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                        bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                        start: DataFrame | None = None) -> DataFrame:
     """``*keys, crossing_seq, total_score`` for every crossing, per key, of a
-    new multiple of ``threshold`` by the running total in ``order``."""
+    new multiple of ``threshold`` by the running total in ``order``.
+
+    ``start`` (``*keys, start_total, start_crossings``, one row per key)
+    continues totals and crossing numbers from earlier input, as a stream
+    does from one micro-batch to the next.
+    """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
     ev = events.select(*keys, order, F.col(score).cast("long").alias("_v"))
-    run = running_sum(ev, keys, order, "_v", "total_score", bucket_rows)
+    if start is not None:
+        ev = ev.join(start.select(*keys, "start_total", "start_crossings"), keys, "left")
+    else:
+        ev = ev.withColumn("start_total", F.lit(None)).withColumn("start_crossings", F.lit(None))
+    ev = (ev.withColumn("_t0", F.coalesce(F.col("start_total").cast("long"), F.lit(0).cast("long")))
+          .withColumn("_c0", F.coalesce(F.col("start_crossings").cast("long"), F.lit(0).cast("long")))
+          .drop("start_total", "start_crossings"))
+    run = running_sum(ev, keys, order, "_v", "_run", bucket_rows).withColumn(
+        "total_score", F.col("_t0") + F.col("_run"))
     crossed = (run.where(F.expr(f"(total_score - _v) div {threshold}")
                          < F.expr(f"total_score div {threshold}"))
-               .withColumn("_one", F.lit(1)))
-    numbered = running_sum(crossed, keys, order, "_one", "crossing_seq", bucket_rows)
-    return numbered.select(*keys, F.col("crossing_seq").cast("int"), "total_score")
+               .withColumn("_one", F.lit(1).cast("long")))
+    numbered = running_sum(crossed, keys, order, "_one", "_seq", bucket_rows)
+    return numbered.select(*keys, (F.col("_c0") + F.col("_seq")).cast("int").alias("crossing_seq"),
+                           "total_score")

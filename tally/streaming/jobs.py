@@ -136,19 +136,84 @@ def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 500
                         job_path: str | None = None, windowed: bool = False,
                         max_files_per_trigger: int | None = None,
                         timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
-    """Threshold crossings as a stateful stream appended to table
-    ``leaderboard_team_leader``; running totals survive restarts in the
-    checkpoint."""
+    """Threshold crossings as a stream appended to table
+    ``leaderboard_team_leader``; running totals survive restarts.
+
+    Team totals run across micro-batches: each batch applies the two-level
+    running sum of the batch job to its own messages (so a hot team is
+    split over many tasks), starting from the totals and crossing counts the
+    previous batch left in the job folder.  Redeliveries are recognised by
+    id and arrival time, and a message keeps its first position.  The
+    windowed variant keeps per-(team, window) state in the state store and
+    drops it once a window can receive no more messages.
+    """
     ship_library(spark)
     path = _path(spark, "leaderboard_team_leader", job_path)
-    ev = valid_event_stream(message_stream(spark, base_dir, with_position=True,
-                                           max_files_per_trigger=max_files_per_trigger,
-                                           dedupe=False))
-    out = (windowed_team_milestones_stream(ev, threshold) if windowed
-           else team_milestones_stream(ev, threshold))
-    q = runner.start(out, f"{path}/checkpoint", sink=runner.batch_writer(f"{path}/table"))
+    if windowed:
+        ev = valid_event_stream(message_stream(spark, base_dir, with_position=True,
+                                               max_files_per_trigger=max_files_per_trigger,
+                                               dedupe=False))
+        out = windowed_team_milestones_stream(ev, threshold)
+        q = runner.start(out, f"{path}/checkpoint", sink=runner.batch_writer(f"{path}/table"))
+    else:
+        src = (read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
+               .withColumn("pos", arrival_position()))
+        q = runner.start(src, f"{path}/checkpoint", sink=_milestone_batches(path, threshold))
     runner.drain(q, timeout_s)
-    return runner.read_batches(spark, f"{path}/table").drop("batch_id", "processing_time")
+    return runner.read_batches(spark, f"{path}/table").select(
+        *(["team", "window_start"] if windowed else ["team"]), "crossing_seq", "total_score")
+
+
+def _milestone_batches(path: str, threshold: int):
+    from tally.operators.milestones import threshold_crossings
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
+        msgs = batch.select(*msg.MESSAGE_COLUMNS, "pos")
+        state = seen = None
+        if prev is not None:
+            state = spark.read.parquet(f"{path}/state/batch_id={prev}")
+            seen = spark.read.parquet(f"{path}/seen/batch_id={prev}")
+            mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
+            # Originals arrive in publish order and copies repeat the publish
+            # time: an older row is a copy; newer ones are checked by id.
+            lower = F.lit(mark) - F.expr(f"INTERVAL {DEDUPE_DELAY}")
+            msgs = (msgs.where(F.col("publish_time") >= lower)
+                    .join(seen.select("msg_id"), "msg_id", "left_anti"))
+        firsts = msg.distinct_messages(msgs, order="pos").persist()
+        try:
+            events = valid_event_stream(firsts).select("team", "pos", "score")
+            crossings = threshold_crossings(events, ["team"], "pos", threshold=threshold,
+                                            start=state).persist()
+            crossings.withColumn("processing_time", F.current_timestamp()).write.mode(
+                "overwrite").parquet(f"{path}/table/batch_id={batch_id}")
+            step = events.groupBy("team").agg(F.sum(F.col("score").cast("long")).alias("_add")).join(
+                crossings.groupBy("team").agg(F.count(F.lit(1)).alias("_n")), "team", "full")
+            base = state if state is not None else spark.createDataFrame(
+                [], "team string, start_total bigint, start_crossings bigint")
+            new_state = base.join(step, "team", "full").select(
+                "team",
+                (F.coalesce("start_total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("start_total"),
+                (F.coalesce("start_crossings", F.lit(0)) + F.coalesce("_n", F.lit(0)))
+                .cast("long").alias("start_crossings"))
+            new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+            arrived = firsts.agg(F.max("publish_time")).first()[0]
+            if prev is not None and (arrived is None or arrived < mark):
+                arrived = mark
+            keep = firsts.select("msg_id", "publish_time")
+            if seen is not None:
+                keep = keep.unionByName(seen)
+            if arrived is not None:
+                keep = keep.where(F.col("publish_time")
+                                  >= F.lit(arrived) - F.expr(f"INTERVAL {DEDUPE_DELAY}"))
+            keep.write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
+            spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
+                f"{path}/mark/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
+
+    return sink
 
 
 def run_text_window_counts(spark: SparkSession, base_dir: str, job_path: str | None = None,

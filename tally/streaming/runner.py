@@ -72,3 +72,23 @@ def batch_writer(path: str, partition_by: list[str] | None = None,
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by ``batch_writer`` with their ``batch_id``."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+
+
+def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The highest ``batch_id=N`` folder under ``path`` with N below
+    ``batch_id``, or None.  A replayed batch thus reads the state its
+    predecessor left, whatever it wrote itself before failing."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id:
+                ids.append(n)
+    return max(ids) if ids else None

@@ -218,3 +218,18 @@ def test_stream_alerts_equal_batch(spark):
     last = spark.read.parquet(f"{base}/score_messages.parquet").agg({"publish_time": "max"}).first()[0]
     closed = want.where(F.col("window_start") + F.expr("INTERVAL 62 MINUTES") <= F.lit(last))
     assert multiset_difference(got, closed).count() == 0
+
+
+def test_milestones_resume_after_stop(spark):
+    a = _msg("p", "red", 60, 1, 1, "r-1")
+    first = [[a, _msg("p", "red", 50, 2, 2)]]
+    later = [[a, _msg("q", "red", 100, 3, 3)], [_msg("q", "red", 5, 4, 4)]]
+    base, folder = _write_batches(first)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    one = jobs.run_team_milestones(spark, base, threshold=100, job_path=job, max_files_per_trigger=1)
+    assert [(r.crossing_seq, r.total_score) for r in one.collect()] == [(1, 110)]
+    add_batches(folder, later, 1)
+    two = jobs.run_team_milestones(spark, base, threshold=100, job_path=job, max_files_per_trigger=1)
+    assert sorted((r.crossing_seq, r.total_score) for r in two.collect()) == [(1, 110), (2, 210)]
+    want = live.team_milestones(spark, base, threshold=100)
+    assert multiset_difference(two, want).count() == 0
