@@ -22,7 +22,6 @@ from tally.session import job_dir, ship_library
 from tally.sources import kafka as kf
 from tally.sources.tables import arrival_position, read_table_stream
 from tally.streaming import runner
-from tally.streaming.milestones import team_milestones_stream, windowed_team_milestones_stream
 from tally.streaming.panes import latest_panes, team_panes
 
 log = logging.getLogger("tally.streaming")
@@ -144,28 +143,23 @@ def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 500
     split over many tasks), starting from the totals and crossing counts the
     previous batch left in the job folder.  Redeliveries are recognised by
     id and arrival time, and a message keeps its first position.  The
-    windowed variant keeps per-(team, window) state in the state store and
-    drops it once a window can receive no more messages.
+    windowed variant keys totals by (team, hourly window), counts a message
+    only if it arrived before window end plus two hours, and drops a
+    window's totals once arrivals pass that point.
     """
-    ship_library(spark)
     path = _path(spark, "leaderboard_team_leader", job_path)
-    if windowed:
-        ev = valid_event_stream(message_stream(spark, base_dir, with_position=True,
-                                               max_files_per_trigger=max_files_per_trigger,
-                                               dedupe=False))
-        out = windowed_team_milestones_stream(ev, threshold)
-        q = runner.start(out, f"{path}/checkpoint", sink=runner.batch_writer(f"{path}/table"))
-    else:
-        src = (read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
-               .withColumn("pos", arrival_position()))
-        q = runner.start(src, f"{path}/checkpoint", sink=_milestone_batches(path, threshold))
+    src = (read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
+           .withColumn("pos", arrival_position()))
+    q = runner.start(src, f"{path}/checkpoint", sink=_milestone_batches(path, threshold, windowed))
     runner.drain(q, timeout_s)
     return runner.read_batches(spark, f"{path}/table").select(
         *(["team", "window_start"] if windowed else ["team"]), "crossing_seq", "total_score")
 
 
-def _milestone_batches(path: str, threshold: int):
+def _milestone_batches(path: str, threshold: int, windowed: bool = False,
+                       lateness: str = msg.DEFAULT_ALLOWED_LATENESS):
     from tally.operators.milestones import threshold_crossings
+    keys = ["team", "window_start"] if windowed else ["team"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -183,24 +177,34 @@ def _milestone_batches(path: str, threshold: int):
                     .join(seen.select("msg_id"), "msg_id", "left_anti"))
         firsts = msg.distinct_messages(msgs, order="pos").persist()
         try:
-            events = valid_event_stream(firsts).select("team", "pos", "score")
-            crossings = threshold_crossings(events, ["team"], "pos", threshold=threshold,
+            events = valid_event_stream(firsts)
+            if windowed:
+                events = msg.with_lateness_bound(events, "1 hour", lateness).where("counted")
+            events = events.select(*keys, "pos", "score")
+            crossings = threshold_crossings(events, keys, "pos", threshold=threshold,
                                             start=state).persist()
             crossings.withColumn("processing_time", F.current_timestamp()).write.mode(
                 "overwrite").parquet(f"{path}/table/batch_id={batch_id}")
-            step = events.groupBy("team").agg(F.sum(F.col("score").cast("long")).alias("_add")).join(
-                crossings.groupBy("team").agg(F.count(F.lit(1)).alias("_n")), "team", "full")
+            step = events.groupBy(*keys).agg(F.sum(F.col("score").cast("long")).alias("_add")).join(
+                crossings.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "full")
             base = state if state is not None else spark.createDataFrame(
-                [], "team string, start_total bigint, start_crossings bigint")
-            new_state = base.join(step, "team", "full").select(
-                "team",
+                [], ("team string, " + ("window_start timestamp, " if windowed else "")
+                     + "start_total bigint, start_crossings bigint"))
+            new_state = base.join(step, keys, "full").select(
+                *keys,
                 (F.coalesce("start_total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("start_total"),
                 (F.coalesce("start_crossings", F.lit(0)) + F.coalesce("_n", F.lit(0)))
                 .cast("long").alias("start_crossings"))
-            new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
             arrived = firsts.agg(F.max("publish_time")).first()[0]
             if prev is not None and (arrived is None or arrived < mark):
                 arrived = mark
+            if windowed and arrived is not None:
+                # A window whose end plus lateness has passed takes no more
+                # messages: its totals are dropped.
+                new_state = new_state.where(
+                    F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
+                    > F.lit(arrived))
+            new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
             keep = firsts.select("msg_id", "publish_time")
             if seen is not None:
                 keep = keep.unionByName(seen)

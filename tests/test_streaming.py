@@ -233,3 +233,34 @@ def test_milestones_resume_after_stop(spark):
     assert sorted((r.crossing_seq, r.total_score) for r in two.collect()) == [(1, 110), (2, 210)]
     want = live.team_milestones(spark, base, threshold=100)
     assert multiset_difference(two, want).count() == 0
+
+
+def test_windowed_stream_milestones_equal_batch(spark):
+    rows = [[_msg("p", "red", 3000, 1, 2), _msg("q", "red", 2500, 5, 6)],
+            [_msg("p", "red", 3000, 30, 31), _msg("p", "red", 4000, 70, 71)],
+            [_msg("q", "red", 9000, 10, 200), _msg("q", "red", 6000, 80, 200)]]
+    base, _ = _write_batches(rows)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_team_milestones(spark, base, threshold=5000, job_path=job, windowed=True,
+                                   max_files_per_trigger=1)
+    want = live.windowed_team_milestones(spark, base, threshold=5000)
+    assert multiset_difference(got, want).count() == 0
+    # 9000 at minute 10 arrives after its window's end plus two hours: dropped.
+    assert sorted((r.window_start.hour, r.crossing_seq, r.total_score) for r in want.collect()) == [
+        (0, 1, 5500), (1, 1, 10000)]
+
+
+def test_state_store_milestones_operator(spark):
+    from tally.streaming.milestones import team_milestones_stream
+    rows = [[_msg("p", "red", 60, 1, 1, "s-1"), _msg("q", "red", 50, 2, 2)],
+            [_msg("p", "red", 60, 1, 1, "s-1"), _msg("q", "red", 100, 3, 3)]]
+    base, _ = _write_batches(rows)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    ev = jobs.valid_event_stream(jobs.message_stream(spark, base, with_position=True,
+                                                     max_files_per_trigger=1, dedupe=False))
+    q = jobs.runner.start(team_milestones_stream(ev, 100), f"{job}/checkpoint",
+                          sink=jobs.runner.batch_writer(f"{job}/table"))
+    jobs.runner.drain(q)
+    got = sorted((r.crossing_seq, r.total_score) for r in jobs.runner.read_batches(
+        spark, f"{job}/table").collect())
+    assert got == [(1, 110), (2, 210)]
