@@ -20,9 +20,10 @@ from tally.operators import messages as msg
 from tally.operators import text as tx
 from tally.session import job_dir, ship_library
 from tally.sources import kafka as kf
+from tally.functions.time import window_start
 from tally.sources.tables import arrival_position, read_table_stream
 from tally.streaming import runner
-from tally.streaming.panes import latest_panes, team_panes
+from tally.streaming.panes import latest_panes
 
 log = logging.getLogger("tally.streaming")
 
@@ -117,14 +118,13 @@ def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = No
                    timeout_s: float = runner.DEFAULT_WAIT_S):
     """The live team leaderboard: cumulative panes appended with their
     timing and processing time to table ``leaderboard_team``.  Returns the
-    latest pane per team and window."""
-    ship_library(spark)
+    latest pane per team and window (or, with ``interval``, the running
+    query).  Pane state is carried between micro-batches in the job folder
+    and updated with DataFrame operations, so a hot team is summed by many
+    tasks."""
     path = _path(spark, "leaderboard_team", job_path)
-    ev = valid_event_stream(message_stream(spark, base_dir,
-                                           max_files_per_trigger=max_files_per_trigger))
-    panes = team_panes(ev)
-    q = runner.start(panes, f"{path}/checkpoint", sink=runner.batch_writer(f"{path}/table"),
-                     interval=interval)
+    src = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
+    q = runner.start(src, f"{path}/checkpoint", sink=_pane_batches(path), interval=interval)
     if interval:
         return q
     runner.drain(q, timeout_s)
@@ -424,3 +424,129 @@ def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str |
     run_clean_team_score(spark, base_dir, job_path=path, timeout_s=timeout_s)
     return runner.read_batches(spark, f"{path}/alerts").select(
         "window_start", "user_name", "total_score", "mean_total", "teams")
+
+
+def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 minutes",
+                  early_every: str = "5 minutes", late_every: str = "10 minutes"):
+    """``foreachBatch`` sink keeping leaderboard panes with DataFrame
+    operations only.
+
+    Each micro-batch sums its counted scores per (team, window) with a
+    partial aggregate (so a hot team is split over tasks), joins the sums to
+    the pane state the previous batch left in the job folder, and decides the
+    panes of every key in one projection: an ON_TIME (or LATE) pane when
+    arrivals have passed the window end, EARLY and LATE panes at most once
+    per cadence, a last pane when the window expires, after which its state
+    is dropped.
+    """
+    from tally.functions.time import duration_micros
+    win_us = duration_micros(window)
+    late_us = duration_micros(lateness)
+    early_us = duration_micros(early_every)
+    late_every_us = duration_micros(late_every)
+    keys = ["team", "window_start"]
+    state_schema = ("team string, window_start timestamp, total bigint, fired boolean, "
+                    "late boolean, seq int, last_emit bigint, pending boolean")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
+        msgs = batch.select(*msg.MESSAGE_COLUMNS)
+        if prev is not None:
+            state = spark.read.parquet(f"{path}/state/batch_id={prev}")
+            seen = spark.read.parquet(f"{path}/seen/batch_id={prev}")
+            mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
+            lower = F.lit(mark) - F.expr(f"INTERVAL {DEDUPE_DELAY}")
+            msgs = (msgs.where(F.col("publish_time") >= lower)
+                    .join(seen.select("msg_id"), "msg_id", "left_anti"))
+        else:
+            state, seen, mark = spark.createDataFrame([], state_schema), None, None
+        firsts = msg.distinct_messages(msgs).persist()
+        try:
+            ev = valid_event_stream(firsts)
+            start_us = F.unix_micros(window_start(F.col("ts"), window))
+            pub_us = F.unix_micros("publish_time")
+            sums = (ev.withColumn("window_start", window_start(F.col("ts"), window))
+                    .where(pub_us < start_us + F.lit(win_us + late_us))
+                    .groupBy(*keys).agg(
+                        F.sum(F.col("score").cast("long")).alias("_add"),
+                        F.max(pub_us >= start_us + F.lit(win_us)).alias("_late_add")))
+            arrived = firsts.agg(F.max("publish_time")).first()[0]
+            if mark is not None and (arrived is None or arrived < mark):
+                arrived = mark
+            delay_us = duration_micros(DEDUPE_DELAY)
+
+            def watermark(t):
+                return (F.lit(None).cast("long") if t is None
+                        else F.lit(int(t.timestamp() * 1_000_000)) - F.lit(delay_us))
+            # The batch acts on the arrivals earlier batches saw, then, as the
+            # query would right after it, on the arrivals including its own.
+            wm, wm2 = watermark(mark), watermark(arrived)
+            now = F.unix_micros(F.current_timestamp())
+            j = state.join(sums, keys, "full").withColumn("_had", F.col("total").isNotNull())
+            wend = F.unix_micros("window_start") + F.lit(win_us)
+            total0 = F.coalesce("total", F.lit(0).cast("long"))
+            late0 = F.coalesce("late", F.lit(False))
+            fire = (~F.coalesce("fired", F.lit(False))) & F.coalesce(wm >= wend, F.lit(False))
+            j = (j.withColumn("_fire_pane", fire & F.col("_had"))
+                 .withColumn("_fired", F.coalesce("fired", F.lit(False)) | fire)
+                 .withColumn("_total", total0 + F.coalesce("_add", F.lit(0).cast("long")))
+                 .withColumn("_late", late0 | F.coalesce("_late_add", F.lit(False)))
+                 .withColumn("_pending", (F.coalesce("pending", F.lit(False)) & ~F.col("_fire_pane"))
+                             | F.col("_add").isNotNull())
+                 .withColumn("_last", F.when(F.col("_fire_pane"), now)
+                             .otherwise(F.coalesce("last_emit", F.lit(-(1 << 62)).cast("long"))))
+                 .withColumn("_cadence", F.when(F.col("_fired"), F.lit(late_every_us))
+                             .otherwise(F.lit(early_us)))
+                 .withColumn("_emit", F.col("_pending") & (now - F.col("_last") >= F.col("_cadence")))
+                 .withColumn("_fire2", ~F.col("_fired") & F.coalesce(wm2 >= wend, F.lit(False)))
+                 .withColumn("_fired2", F.col("_fired") | F.col("_fire2"))
+                 .withColumn("_pending2", F.col("_pending") & ~F.col("_emit") & ~F.col("_fire2"))
+                 .withColumn("_expired", F.coalesce(wm2 >= wend + F.lit(late_us), F.lit(False)))
+                 .withColumn("_final", F.col("_expired") & F.col("_pending2"))
+                 .withColumn("_seq0", F.coalesce("seq", F.lit(0)))
+                 .withColumn("_seq1", F.col("_seq0") + F.col("_fire_pane").cast("int"))
+                 .withColumn("_seq2", F.col("_seq1") + F.col("_emit").cast("int"))
+                 .withColumn("_seq3", F.col("_seq2") + F.col("_fire2").cast("int"))
+                 .persist())
+            timing = F.when(F.col("_late"), "LATE").otherwise("ON_TIME")
+            fire_panes = j.where("_fire_pane").select(
+                *keys, total0.alias("total_score"),
+                F.when(late0, "LATE").otherwise("ON_TIME").alias("timing"),
+                F.col("_seq1").alias("pane_seq"))
+            data_panes = j.where("_emit").select(
+                *keys, F.col("_total").alias("total_score"),
+                F.when(F.col("_late"), "LATE").when(F.col("_fired"), "ON_TIME")
+                .otherwise("EARLY").alias("timing"), F.col("_seq2").alias("pane_seq"))
+            fire2_panes = j.where("_fire2").select(
+                *keys, F.col("_total").alias("total_score"), timing.alias("timing"),
+                F.col("_seq3").alias("pane_seq"))
+            last_panes = j.where("_final").select(
+                *keys, F.col("_total").alias("total_score"), F.lit("LATE").alias("timing"),
+                (F.col("_seq3") + 1).alias("pane_seq"))
+            panes = (fire_panes.unionByName(data_panes).unionByName(fire2_panes)
+                     .unionByName(last_panes))
+            (panes.withColumn("pane_seq", F.col("pane_seq").cast("int"))
+             .withColumn("processing_time", F.current_timestamp())
+             .write.mode("overwrite").parquet(f"{path}/table/batch_id={batch_id}"))
+            emitted = F.col("_emit") | F.col("_fire2")
+            new_state = j.where(~F.col("_expired")).select(
+                *keys, F.col("_total").alias("total"), F.col("_fired2").alias("fired"),
+                F.col("_late").alias("late"), F.col("_seq3").cast("int").alias("seq"),
+                F.when(emitted, now).otherwise(F.col("_last")).alias("last_emit"),
+                F.col("_pending2").alias("pending"))
+            new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+            j.unpersist()
+            keep = firsts.select("msg_id", "publish_time")
+            if seen is not None:
+                keep = keep.unionByName(seen)
+            if arrived is not None:
+                keep = keep.where(F.col("publish_time")
+                                  >= F.lit(arrived) - F.expr(f"INTERVAL {DEDUPE_DELAY}"))
+            keep.write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
+            spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
+                f"{path}/mark/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
+
+    return sink
