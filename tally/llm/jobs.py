@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language
+from tally.llm import language, quality
 from tally.sources.tables import read_table
 
 
@@ -23,3 +23,22 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.fit_language_codes(docs.filter(~F.col("held_out")))
     found = language.identify_language(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+# Rows of ``labels`` that a model is fitted on at most.
+LABELLED_ROWS = 20_000
+
+
+def _labelled(spark: SparkSession, base: str, docs: DataFrame, condition: str) -> DataFrame:
+    """Documents whose label row meets ``condition``: at most LABELLED_ROWS of
+    them, picked by a hash, so the picked ids are small enough to broadcast."""
+    picked = (read_table(spark, base, "labels").filter(condition)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
+    return docs.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that importance resampling towards good texts keeps."""
+    docs = read_table(spark, base, "documents")
+    weights = quality.importance_weights(docs, _labelled(spark, base, docs, "quality = 1"))
+    return quality.resample(docs.select("doc_id", "text"), weights).select("doc_id", "log_weight")

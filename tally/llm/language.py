@@ -13,17 +13,14 @@ table of languages by buckets reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tally.llm.texts import gram_buckets, map_texts, sum_by_text, text_blocks
-from tally.session import ship_library
+from tally.llm.texts import count_grams, gram_buckets, map_texts, sum_by_text, text_blocks
 
 BUCKET_BITS = 14
 UNDETERMINED = "und"
@@ -52,47 +49,19 @@ def codewords(n: int) -> np.ndarray:
     """
     if n <= 5:
         splits = range(1, 1 << max(n - 1, 0))
-        return np.array([[1 if s >> c & 1 else -1 for s in splits] for c in range(n)]).reshape(n, -1)
+        return np.array([[1 if s >> c & 1 else -1 for s in splits] for c in range(n)]).reshape(n, len(splits))
     rng = np.random.default_rng(n)
     columns = [rng.permutation(np.arange(n) % 2) * 2 - 1 for _ in range(int(10 * np.ceil(np.log2(n))))]
     return np.array(columns).T
 
 
-def count_grams(docs: DataFrame, text: str, label: str) -> DataFrame:
-    """Rows (label, bucket, n): how often each gram bucket occurs in the texts
-    of each label.  Tasks add up their own texts before the shuffle."""
-    ship_library(docs.sparkSession)
-    size = 1 << BUCKET_BITS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            labels = batch.column("label")
-            for value in pc.unique(labels).to_pylist():
-                total = totals.setdefault(value, np.zeros(size + 1, np.int64))
-                own = batch.column("text").filter(pc.equal(labels, value))
-                for _, block in text_blocks(own):
-                    total += np.bincount(gram_buckets(pc.ascii_lower(block), BUCKET_BITS)[0],
-                                         minlength=size + 1)
-        for value, total in totals.items():
-            used = np.flatnonzero(total[:size])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([value] * len(used), pa.string()), pa.array(used), pa.array(total[used])],
-                names=["label", "bucket", "n"])
-
-    rows = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    return (rows.filter("label is not null and text is not null")
-            .mapInArrow(run, "label string, bucket long, n long")
-            .groupBy("label", "bucket").agg(F.sum("n").alias("n")))
-
-
 def fit_language_codes(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageCodes:
     """Learn the bit classifiers from all rows with a text and a language.
 
     Languages count alike however many texts each has.  Without any labelled
     row the model knows no language and finds every text undetermined.
     """
-    counts = count_grams(docs, text, lang).toPandas()
+    counts = count_grams(docs, text, lang, BUCKET_BITS, fold=True).toPandas()
     languages = sorted(counts["label"].unique())
     seen = np.zeros((len(languages), 1 << BUCKET_BITS))
     rows = np.searchsorted(languages, counts["label"].to_numpy(str)) if len(languages) else []
