@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, quality
+from tally.llm import language, quality, simhash
 from tally.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     weights = quality.importance_weights(docs, _labelled(spark, base, docs, "quality = 1"))
     return quality.resample(docs.select("doc_id", "text"), weights).select("doc_id", "log_weight")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies."""
+    found = simhash.near_duplicates(read_table(spark, base, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

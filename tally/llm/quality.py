@@ -79,7 +79,7 @@ def importance_weights(docs: DataFrame, good: DataFrame, text: str = "text") ->
     size = 1 << BUCKET_BITS
     raw = gram_totals(docs, text) + 1 / size
     raw /= raw.sum()
-    model = gram_totals(good, text) + PRIOR_TEXTS * raw
+    model = gram_totals(good, text) + 1 / size + PRIOR_TEXTS * raw
     return np.append(np.log(model / model.sum()) - np.log(raw), 0.0)
 
 
