@@ -5,10 +5,13 @@ Each function takes (spark, base) and reads whole tables below ``base``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, quality, simhash
+from tally.llm import language, quality, simhash, token_files
+from tally.session import job_dir
 from tally.sources.tables import read_table
 
 
@@ -48,3 +51,12 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of near copies."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of every document to ORC files and describe what the
+    files hold.  The tokenizer's folder is TOKENIZER_DIR unless given."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = job_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, base, "documents"), path, tokenizer)
+    return token_files.token_offsets(token_files.read_token_files(spark, path))
