@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, quality, simhash, token_files
+from tally.llm import language, neighbours, quality, simhash, token_files
 from tally.session import job_dir
 from tally.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | Non
     path = job_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, base, "documents"), path, tokenizer)
     return token_files.token_offsets(token_files.read_token_files(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
