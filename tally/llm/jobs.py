@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, neighbours, quality, simhash, token_files
+from tally.llm import language, neighbours, order_minhash, quality, simhash, token_files
 from tally.session import job_dir
 from tally.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | Non
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Order MinHash of every document, of an edited form of it, and their likeness."""
+    return order_minhash.edit_likeness(read_table(spark, base, "documents"))
