@@ -123,7 +123,7 @@ def edit_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     places = next_in_order(materialize(places), [], "place", "block", "place", "next")
     places = materialize(places)
     least = places.agg(F.min("place").alias("least")).select("least.*").first()
-    least = F.struct(F.lit(least.key), F.lit(least.hash)).cast(places.schema["place"].dataType)
+    least = F.struct(F.lit(least.key), F.lit(least.hash or 0)).cast(places.schema["place"].dataType)
     follows = places.select(F.coalesce("next", least).alias("place"), F.col("place").alias("before"), "half")
     heads = (rows.join(follows, "place")
              .select(F.col("before").alias("place"), F.expr("left(body, half)").alias("head"),
