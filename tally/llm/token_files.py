@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -28,11 +29,17 @@ from tally.session import materialize
 END_ID = 0
 STRIPE_BYTES = 64 << 20
 # Words a task's worker keeps encoded; beyond it the store starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 
 # A space that a word follows.  Python's white space includes all of the
 # tokenizer's, so no run of white space is ever cut.
 _CUT = re.compile(r" (?=\S)")
+_MARKS = ".,;:!?%*$&#|"
+
+# Byte-level BPE writes every byte as a character: visible Latin-1 characters
+# stand for themselves, the others for the code points from 256 on, in order.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordEncoder:
@@ -41,25 +48,40 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, piece: str) -> bytes:
-        if piece[1:].isalpha() and piece[0] == " ":
-            # One word is one unit of the tokenizer, which its model takes directly.
-            unit = self.letters.pre_tokenize_str(piece)[0][0]
-            ids = [t.id for t in self.tokenizer.model.tokenize(unit)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, np.int32).tobytes()
+        return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str, lead: str = " ") -> bytes:
+        """The ids of ``lead``, a space or nothing, and ``word``."""
+        before, line, after = word.partition("\n")
+        if line and before and after and not (before[-1].isspace() or after[0].isspace()):
+            # A lone line break between words is a unit of its own.
+            return self._encode_word(before, lead) + self._known("\n") + self._encode_word(after, "")
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return self._encode(lead + word)
+        if letters != word:
+            # The tokenizer parts letters from the marks after them.
+            return self._encode_word(letters, lead) + self._known(word[len(letters):])
+        # Letters, with a space before them or not, are one unit, which the BPE
+        # model takes directly.
+        unit = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("i", [t.id for t in self.tokenizer.model.tokenize("\u0120" + unit if lead else unit)]).tobytes()
+
+    def _known(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._encode(marks)
+        return self.marks[marks]
 
     def _learn(self, word: str) -> None:
         # A word that is empty or starts with white space continues the run
         # before it and can't be encoded alone.
-        self.words[word] = None if not word or word[0].isspace() else self._encode(" " + word)
+        self.words[word] = None if not word or word[0].isspace() else self._encode_word(word)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
