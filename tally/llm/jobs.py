@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, neighbours, order_minhash, quality, simhash, token_files
+from tally.llm import language, mixing, neighbours, order_minhash, quality, simhash, token_files
 from tally.session import job_dir
 from tally.sources.tables import read_table
 
@@ -70,3 +70,21 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Order MinHash of every document, of an edited form of it, and their likeness."""
     return order_minhash.edit_likeness(read_table(spark, base, "documents"))
+
+
+# The part of all tokens that each kind of text should make up.
+MIX = {"good": 0.97, "low_quality": 0.02, "toxic": 0.01}
+
+
+def _domains(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
+    """Labelled documents with the kind of text they are: at most LABELLED_ROWS."""
+    picked = (read_table(spark, base, "labels").filter("quality is not null and toxic is not null")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS).dropDuplicates(["doc_id"]))
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").otherwise("good")
+    return docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", kind.alias("domain"))), "doc_id")
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The rate at which every document enters a corpus mixed to MIX."""
+    docs = read_table(spark, base, "documents")
+    return mixing.mixing_rates(docs, _domains(spark, base, docs), MIX)
