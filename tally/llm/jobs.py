@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language, mixing, neighbours, order_minhash, quality, simhash, token_files
+from tally.llm import (language, mixing, neighbours, order_minhash, quality, simhash, token_files,
+                       toxicity)
 from tally.session import job_dir
 from tally.sources.tables import read_table
 
@@ -88,3 +89,13 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The rate at which every document enters a corpus mixed to MIX."""
     docs = read_table(spark, base, "documents")
     return mixing.mixing_rates(docs, _domains(spark, base, docs), MIX)
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", _held_out(4, 2).alias("held_out"))
+    picked = (read_table(spark, base, "labels").filter(~_held_out(4, 2) & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS).dropDuplicates(["doc_id"]))
+    labelled = docs.join(F.broadcast(picked.select("doc_id", "toxic")), "doc_id")
+    model = toxicity.fit_toxicity(labelled, toxicity.fit_letters(docs))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
