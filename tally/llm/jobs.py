@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (language, mixing, neighbours, order_minhash, quality, simhash, token_files,
+from tally.llm import (language, mixing, neighbours, order_minhash, pieces, quality, simhash, token_files,
                        toxicity)
 from tally.session import job_dir
 from tally.sources.tables import read_table
@@ -99,3 +99,16 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     labelled = docs.join(F.broadcast(picked.select("doc_id", "toxic")), "doc_id")
     model = toxicity.fit_toxicity(labelled, toxicity.fit_letters(docs))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def _piece_model(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its exact text."""
+    model = _piece_model(tokenizer_dir)
+    coded = pieces.encode(read_table(spark, base, "documents").select("doc_id", "text"), model)
+    return pieces.decode(coded, model).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
