@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (language, mixing, neighbours, order_minhash, pieces, quality, simhash, token_files,
+from tally.llm import (language, likelihood, mixing, neighbours, order_minhash, pieces, quality, simhash, token_files,
                        toxicity)
 from tally.session import job_dir
 from tally.sources.tables import read_table
@@ -33,7 +33,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 LABELLED_ROWS = 20_000
 
 
-def _labelled(spark: SparkSession, base: str, docs: DataFrame, condition: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, base: str, docs: DataFrame, condition: str) -> DataFrame:
     """Documents whose label row meets ``condition``: at most LABELLED_ROWS of
     them, picked by a hash, so the picked ids are small enough to broadcast."""
     picked = (read_table(spark, base, "labels").filter(condition)
@@ -44,7 +44,7 @@ def _labelled(spark: SparkSession, base: str, docs: DataFrame, condition: str) -
 def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents that importance resampling towards good texts keeps."""
     docs = read_table(spark, base, "documents")
-    weights = quality.importance_weights(docs, _labelled(spark, base, docs, "quality = 1"))
+    weights = quality.importance_weights(docs, labelled_documents(spark, base, docs, "quality = 1"))
     return quality.resample(docs.select("doc_id", "text"), weights).select("doc_id", "log_weight")
 
 
@@ -77,7 +77,7 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 MIX = {"good": 0.97, "low_quality": 0.02, "toxic": 0.01}
 
 
-def _domains(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
+def kinds_of_text(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
     """Labelled documents with the kind of text they are: at most LABELLED_ROWS."""
     picked = (read_table(spark, base, "labels").filter("quality is not null and toxic is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS).dropDuplicates(["doc_id"]))
@@ -88,7 +88,7 @@ def _domains(spark: SparkSession, base: str, docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The rate at which every document enters a corpus mixed to MIX."""
     docs = read_table(spark, base, "documents")
-    return mixing.mixing_rates(docs, _domains(spark, base, docs), MIX)
+    return mixing.mixing_rates(docs, kinds_of_text(spark, base, docs), MIX)
 
 
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -105,10 +105,23 @@ def _piece_model(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def piece_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with the SentencePiece ids of their texts; the model's folder is
+    TOKENIZER_DIR unless given."""
+    return pieces.encode(docs, _piece_model(tokenizer_dir))
+
+
 def encoded_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether they decode to its exact text."""
-    model = _piece_model(tokenizer_dir)
-    coded = pieces.encode(read_table(spark, base, "documents").select("doc_id", "text"), model)
-    return pieces.decode(coded, model).select(
+    coded = piece_ids(read_table(spark, base, "documents").select("doc_id", "text"), tokenizer_dir)
+    return pieces.decode(coded, _piece_model(tokenizer_dir)).select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def document_likelihoods(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The log-probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", (~_held_out(7, 2)).alias("training"))
+    scored = likelihood.score_texts(docs, _piece_model(tokenizer_dir), "training")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

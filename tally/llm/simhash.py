@@ -155,6 +155,19 @@ def near_pairs(prints: DataFrame, distance: int) -> DataFrame:
     return left.join(right, ["part", "key"]).filter(close).select("a", "b")
 
 
+def with_fingerprint(docs: DataFrame, text: str, shingle: int, name: str = "fingerprint") -> DataFrame:
+    return map_texts(docs, text, f"{name} long",
+                     lambda texts: [pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())])
+
+
+def link_components(prints: DataFrame, distance: int) -> DataFrame:
+    """Rows (fingerprint, root): each distinct fingerprint with the least one that
+    links of at most ``distance`` bits lead to."""
+    roots = connected_components(near_pairs(prints, distance))
+    return prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle: int = 3, distance: int = 3) -> DataFrame:
     """Rows (key, fingerprint, component_id), one per row of ``docs``.
@@ -166,13 +179,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     has a key.
     """
     renamed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    prints = materialize(map_texts(renamed, "text", "fingerprint long",
-                                   lambda texts: [pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())])
-                         .select("key", "fingerprint"))
+    prints = materialize(with_fingerprint(renamed, "text", shingle).select("key", "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("least")))
-    roots = connected_components(near_pairs(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = link_components(distinct.select("fingerprint"), distance).join(distinct, "fingerprint")
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     found = materialize(rooted.join(named, "root").select("fingerprint", "component_id"))
     return prints.join(found, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         shingle: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` finds.
+
+    The row with the least key stays; a row without a key only if its group has
+    no other.  Of rows alike in key and fingerprint any one stays.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(key).alias("key"), F.col(text).alias("text"))
+    marked = with_fingerprint(rows, "text", shingle)
+    # Keys sort with nulls last.
+    order = F.struct(F.col("key").isNull().alias("without"), "key", "fingerprint")
+    least = materialize(with_fingerprint(rows.select("key", "text"), "text", shingle)
+                        .groupBy("fingerprint").agg(F.min(order).alias("least")))
+    rooted = link_components(least.select("fingerprint"), distance).join(least, "fingerprint")
+    stay = rooted.groupBy("root").agg(F.min("least").alias("least")).select(
+        F.col("least.key").alias("kept_key"), F.col("least.fingerprint").alias("kept_print"))
+    kept = marked.join(stay, F.col("key").eqNullSafe(F.col("kept_key"))
+                       & (F.col("fingerprint") == F.col("kept_print")))
+    return kept.dropDuplicates(["kept_print", "kept_key"]).select("row.*")
