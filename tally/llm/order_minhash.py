@@ -114,28 +114,32 @@ def edit_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     body = F.coalesce(F.col(text), F.lit(""))
     # The row's place in the order; equal rows share it.
-    place = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(body).alias("hash")))
-    rows = docs.select(F.col(key).alias("key"), place.alias("place"), body.alias("body"),
-                       order_minhash(body).alias("codes"))
-    places = (docs.filter(F.col(key).isNotNull())
-              .select(place.alias("place"), F.floor(F.length(body) / 2).cast("int").alias("half")).distinct()
+    place = F.struct(F.col(key).alias("key"), F.xxhash64(body).alias("hash"))
+    keyed = docs.filter(F.col(key).isNotNull())
+    places = (keyed.select(place.alias("place"), F.floor(F.length(body) / 2).cast("int").alias("half")).distinct()
               .repartitionByRange("place").withColumn("block", F.spark_partition_id()))
-    places = next_in_order(materialize(places), [], "place", "block", "place", "next")
-    places = materialize(places)
+    places = materialize(next_in_order(materialize(places), [], "place", "block", "place", "next"))
     least = places.agg(F.min("place").alias("least")).select("least.*").first()
     least = F.struct(F.lit(least.key), F.lit(least.hash or 0)).cast(places.schema["place"].dataType)
     follows = places.select(F.coalesce("next", least).alias("place"), F.col("place").alias("before"), "half")
+
+    # Both joins read the same columns by place, so the texts are shuffled once.
+    rows = keyed.select(place.alias("place"), body.alias("body"), order_minhash(body).alias("codes"))
     heads = (rows.join(follows, "place")
              .select(F.col("before").alias("place"), F.expr("left(body, half)").alias("head"),
                      F.col("codes").alias("next_codes"))
              .dropDuplicates(["place"]))
+    alone = docs.filter(F.col(key).isNull()).select(
+        F.col(key).alias("key"), body.alias("body"), order_minhash(body).alias("codes"), F.lit("").alias("head"),
+        order_minhash(F.lit("")).alias("next_codes"))
+    paired = rows.join(heads, "place").select(F.col("place.key").alias("key"), "body", "codes", "head", "next_codes")
+
     kept = F.expr("left(body, length(body) - cast(floor(length(body) / 2) as int))")
-    edited = (rows.join(heads, "place", "left")
-              .withColumn("edited", F.concat(kept, F.coalesce("head", F.lit(""))))
+    edited = (paired.unionByName(alone).withColumn("edited", F.concat(kept, "head"))
               .withColumn("edited_codes", order_minhash(F.col("edited"))))
     return edited.select(
         F.col("key").alias(key), F.length("body").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("codes")).alias("fingerprint"), as_text(F.col("edited_codes")).alias("edited_fingerprint"),
         likeness(F.col("codes"), F.col("edited_codes")).alias("near_edited"),
-        likeness(F.col("codes"), F.coalesce("next_codes", order_minhash(F.lit("")))).alias("near_next"))
+        likeness(F.col("codes"), F.col("next_codes")).alias("near_next"))
