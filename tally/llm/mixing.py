@@ -12,79 +12,98 @@ one total per domain.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import materialize
 
+# A term that every text has.
+ANY = "any text"
 MIN_DOCS = 15
+# How far, in log-odds, a term must set a domain apart; less happens by chance.
+MIN_APART = 2.5
 MAX_TERMS = 4000
 # The most copies of itself that a domain supplies on average.
 MAX_RATE = 4.0
-STEPS = 200
-TOLERANCE = 1e-3
-
-
-def words(text: Column) -> Column:
-    """The letter runs of a text in lower case."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
-
-
-def terms(text: Column) -> Column:
-    """What the classifier sees of a text: its distinct words, the shapes of its
-    tokens with letters and digits left out, and how much its words vary."""
-    shapes = F.array_distinct(F.split(F.regexp_replace(text, r"[\p{L}\p{N}]+", "_"), r"\s+"))
-    every, distinct = words(text), F.array_distinct(words(text))
-    variety = F.floor(10 * F.size(distinct) / F.greatest(F.size(every), F.lit(1)))
-    return F.concat(distinct, F.transform(shapes, lambda s: F.concat(F.lit("shape "), s)),
-                    F.array(F.concat(F.lit("variety "), variety.cast("string"))))
+STEPS = 60
+# The largest miss, as a part of all tokens, that ends the search.
+TOLERANCE = 1e-4
+
+
+def with_terms(docs: DataFrame) -> DataFrame:
+    """Replace column ``text`` by ``n_tokens``, its number of letter runs, and
+    ``terms``, what the classifier sees: the distinct words, the shapes of tokens
+    with letters and digits left out, and how much the words vary."""
+    split = docs.withColumns({
+        "words": F.split(F.lower("text"), r"[^\p{L}]+"),
+        "shapes": F.array_distinct(F.split(F.regexp_replace("text", r"[\p{L}\p{N}]+", "_"), r"\s+"))})
+    split = split.withColumn("distinct", F.array_distinct("words"))
+    variety = F.floor(10 * F.size("distinct") / F.size("words")).cast("string")
+    blank = F.when(F.element_at("words", 1) == "", 1).otherwise(0) + F.when(
+        (F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
+    shaped = F.transform("shapes", lambda s: F.concat(F.lit("shape "), s))
+    return split.select(
+        *[c for c in docs.columns if c != "text"], (F.size("words") - blank).cast("long").alias("n_tokens"),
+        F.concat("distinct", shaped, F.array(F.concat(F.lit("variety "), variety), F.lit(ANY))).alias("terms"))
 
 
 def fit_domains(docs: DataFrame, domain: str = "domain", text: str = "text") -> tuple[dict[str, float], dict]:
-    """Learn (prior log-odds per domain, term weights per domain) from labelled rows.
+    """Learn from labelled rows what domain_posteriors needs: per domain the
+    log-odds of a text with none of the kept terms, and what each term adds.
 
     A term counts once per document.  Only the terms that set a domain apart the
     most are kept, at most MAX_TERMS, each found in MIN_DOCS documents or more.
     """
-    rows = docs.filter(F.col(domain).isNotNull()).select(
-        F.col(domain).alias("domain"), terms(F.coalesce(F.col(text), F.lit(""))).alias("terms"))
+    rows = with_terms(docs.filter(F.col(domain).isNotNull()).select(
+        F.col(domain).alias("domain"), F.coalesce(F.col(text), F.lit("")).alias("text")))
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy("domain").collect()}
     total = sum(sizes.values())
     counts = rows.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("all"),
         *[F.count_if(F.col("domain") == d).alias(f"in{i}") for i, d in enumerate(sizes)])
-    inside = [(F.col(f"in{i}") + 1) / (n + 1) for i, n in enumerate(sizes.values())]
+    inside = [(F.col(f"in{i}") + 1) / (n + 2) for i, n in enumerate(sizes.values())]
     outside = [(F.col("all") - F.col(f"in{i}") + 1) / (total - n + 1) for i, n in enumerate(sizes.values())]
     apart = F.array_max(F.array(*[F.log(a / b) for a, b in zip(inside, outside)]))
-    found = counts.filter(F.col("all") >= MIN_DOCS).select(
-        "term", F.array(*[F.log(a) - F.log(F.col("all") / total) for a in inside]).alias("weights"),
+    found = counts.filter((F.col("all") >= MIN_DOCS) & (F.col("term") != ANY)).select(
+        "term", F.array(*inside).alias("shares"),
         apart.alias("apart"), (F.col("all") * apart).alias("use"))
-    kept = (found.filter("apart > 1").orderBy(F.desc("use"), "term").limit(MAX_TERMS).collect()
+    kept = (found.filter(F.col("apart") > MIN_APART).orderBy(F.desc("use"), "term").limit(MAX_TERMS).collect()
             if sizes else [])
-    return ({d: n / total for d, n in sizes.items()}, {r.term: list(r.weights) for r in kept})
+    bare = {d: log(n / total) + sum(log(1 - r.shares[i]) for r in kept) for i, (d, n) in enumerate(sizes.items())}
+    return bare, {r.term: [log(p / (1 - p)) for p in r.shares] for r in kept}
+
 
+def domain_posteriors(docs: DataFrame, bare: dict[str, float], weights: dict[str, list[float]]) -> DataFrame:
+    """Rows (key, n_tokens, domains) for rows (key, text): ``domains`` holds the
+    probability of each domain, in the order of ``bare``.
 
-def domain_posteriors(text: Column, priors: dict[str, float], weights: dict[str, list[float]]) -> Column:
-    """An array with the probability of each domain, in the order of ``priors``."""
-    start = F.array(*[F.log(F.lit(float(p))) for p in priors.values()])
-    if weights:
-        table = F.map_from_arrays(F.lit(list(weights)), F.array(*[F.lit(w) for w in weights.values()]))
-        hits = F.array_intersect(terms(text), F.lit(list(weights)))
-        start = F.aggregate(hits, start, lambda sums, term: F.zip_with(
-            sums, F.element_at(table, term), lambda a, b: a + b))
-    odds = F.transform(F.array(start), lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
-    return F.get(F.transform(odds, lambda o: F.transform(
-        o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda a, b: a + b))), F.lit(0))
+    The terms of all texts meet the weights in a broadcast join, for there are at
+    most MAX_TERMS of those, and each task adds up its own texts' matches.
+    """
+    size = len(bare)
+    table = docs.sparkSession.createDataFrame(
+        [(ANY, list(bare.values()))] + list(weights.items()), "term string, weights array<double>")
+    found = (with_terms(docs.withColumn("row", F.monotonically_increasing_id()))
+             .select("row", "key", "n_tokens", F.explode("terms").alias("term"))
+             .join(F.broadcast(table), "term").groupBy("row", "key", "n_tokens")
+             .agg(F.count("*"), *[F.sum(F.get("weights", F.lit(i))).alias(f"odds{i}") for i in range(size)]))
+    odds = [F.col(f"odds{i}") for i in range(size)]
+    top = F.array_max(F.array(*odds))
+    parts = [F.exp(o - top) for o in odds]
+    return found.select("key", "n_tokens", F.array(*[p / reduce(Column.__add__, parts) for p in parts])
+                        .cast("array<double>").alias("domains"))
 
 
 def solve_rates(rows: DataFrame, shares: list[float]) -> DataFrame:
     """Add ``rate`` to rows (n_tokens, domains), ``domains`` being posteriors.
 
     The domain with the largest share keeps all its tokens and sets the scale;
-    no domain is asked for more than MAX_RATE times what it has.  Squared misses
-    are weighed by the target, which keeps the steps well-conditioned, and a
-    document's step is per token, so equal posteriors get equal rates.
+    no domain is asked for more than MAX_RATE times what it has.  Each domain's
+    squared miss is divided by the tokens it has; as posteriors add up to one, a
+    gradient step of length one then never overshoots, and a few steps suffice.
+    A document's step is per token, so equal posteriors get equal rates.
     """
     n, size = F.col("n_tokens").cast("double"), len(shares)
     part = [F.get("domains", F.lit(i)) for i in range(size)]
@@ -92,17 +111,13 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> DataFrame:
     main = max(range(size), key=lambda i: shares[i], default=0)
     if not size or not held[main]:
         return rows.withColumn("rate", F.lit(1.0))
-    target = [max(min(s * held[main] / shares[main], MAX_RATE * h), 1e-9 * held[main]) for s, h in zip(shares, held)]
-    # The largest row sum bounds the largest eigenvalue of the problem's matrix.
-    bound = rows.agg(*[F.sum(n * p / F.lit(t)) for p, t in zip(part, target)]).first()
-    step = 1.0 / max(bound)
+    target = [min(s * held[main] / shares[main], MAX_RATE * h) for s, h in zip(shares, held)]
     rows = rows.withColumn("rate", F.lit(1.0))
     for turn in range(1, STEPS + 1):
         now = rows.agg(*[F.sum(F.col("rate") * n * p) for p in part]).first()
-        miss = [a / t - 1 for a, t in zip(now, target)]
-        if max(map(abs, miss)) < TOLERANCE:
+        if max(abs(a - t) for a, t in zip(now, target)) < TOLERANCE * sum(target):
             break
-        change = reduce(Column.__add__, [p * F.lit(step * m) for p, m in zip(part, miss)])
+        change = reduce(Column.__add__, [p * F.lit((a - t) / h) for p, a, t, h in zip(part, now, target, held) if h])
         rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - change))
         if turn % 20 == 0:
             rows = materialize(rows)
@@ -116,14 +131,13 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
     ``labelled`` holds texts with their ``domain``; ``shares`` maps domains to
     their part of all tokens, and domains it lacks get none.  ``domains`` maps
     each domain to the document's probability.  Null texts have no tokens and the
-    rate their prior earns.  Without labelled texts every rate is 1.
+    rate that a text without terms earns.  Without labelled texts every rate is 1.
     """
-    priors, weights = fit_domains(labelled, text=text)
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = materialize(docs.select(F.col(key).alias("key"), F.size(words(body)).cast("long").alias("n_tokens"),
-                                   domain_posteriors(body, priors, weights).alias("domains")))
-    rated = solve_rates(rows, [shares.get(d, 0.0) for d in priors])
-    names = F.lit(list(priors)) if priors else F.array().cast("array<string>")
+    bare, weights = fit_domains(labelled, text=text)
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = materialize(domain_posteriors(rows, bare, weights))
+    rated = solve_rates(rows, [shares.get(d, 0.0) for d in bare])
+    names = F.lit(list(bare)) if bare else F.array().cast("array<string>")
     return rated.select(F.col("key").alias(key), "n_tokens",
                         F.map_from_arrays(names, F.col("domains").cast("array<double>")).alias("domains"), "rate")
 
