@@ -24,16 +24,9 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def decimal_int(field: Column, type_name: str, trimmed: bool = False) -> Column:
+def decimal_int(field: Column, type_name: str) -> Column:
     """The field as an integer of ``type_name``, or null unless it is a plain
-    decimal (ASCII digits, optional sign) that fits.
-
-    Spark's ``try_cast`` accepts exactly such decimals once characters up to
-    U+0020 are removed from both ends, so a field that is already trimmed
-    needs no pattern test (``trimmed=True``).
-    """
-    if trimmed:
-        return field.try_cast(type_name)
+    decimal (ASCII digits, optional sign) that fits."""
     return F.when(field.rlike(_DECIMAL), field.try_cast(type_name))
 
 
@@ -52,8 +45,8 @@ def parse_event_line(line: Column) -> Column:
         F.size(parts).alias("n_fields"),
         _field(parts, 0).alias("user_name"),
         _field(parts, 1).alias("team"),
-        decimal_int(_field(parts, 2), "int", trimmed=True).alias("score"),
-        decimal_int(_field(parts, 3), "bigint", trimmed=True).alias("ts_ms"),
+        decimal_int(_field(parts, 2), "int").alias("score"),
+        decimal_int(_field(parts, 3), "bigint").alias("ts_ms"),
     )
 
 

@@ -14,7 +14,7 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 def timestamp_from_millis(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp; null when out of Spark's range."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
 
 
 _UNIT_MICROS = {"microsecond": 1, "millisecond": 1000, "second": 1_000_000,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from tally.operators.events import DEFAULT_OUTLIER_WEIGHT, window_means
 from tally.session import ensure_checkpoint_dir
 
 
-def iterative_outliers(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT,
-                       max_rounds: int = 1000) -> DataFrame:
+def iterative_outliers(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT) -> DataFrame:
     """Flag users round after round, per window.
 
     Round 1 compares every user total with the mean of all totals in its
@@ -27,7 +28,7 @@ def iterative_outliers(totals: DataFrame, weight: float = DEFAULT_OUTLIER_WEIGHT
     ensure_checkpoint_dir(spark)
     remaining = totals.select("window_start", "user_name", "total_score").checkpoint()
     found: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         means = window_means(remaining).select("window_start", "mean_total")
         flagged = (remaining.join(means, "window_start")
                    .where(F.col("total_score") > F.col("mean_total") * F.lit(weight))

@@ -33,7 +33,7 @@ def kafka_options(servers: str, topics: str | list[str], group_id: str | None =
         "startingOffsets": offset_reset,
         "includeHeaders": "true",
         "kafka.session.timeout.ms": str(session_timeout_ms),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group_id:
         opts["kafka.group.id"] = group_id

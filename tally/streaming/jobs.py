@@ -27,11 +27,8 @@ from tally.streaming.panes import latest_panes
 
 log = logging.getLogger("tally.streaming")
 
-# Redeliveries repeat the whole message, publish time included, so keying the
-# de-duplication on (msg_id, publish_time) lets the watermark on publish time
-# (arrival order) bound its state; a late copy is older than the watermark and
-# is dropped with it.  The delay only absorbs small disorder in arrivals.
-DEDUPE_DELAY = "1 minute"
+# How far arrivals may be out of order before a window counts as closed.
+ARRIVAL_DELAY = "1 minute"
 
 
 def _path(spark: SparkSession, name: str, job_path: str | None) -> str:
@@ -42,12 +39,17 @@ def message_stream(spark: SparkSession, base_dir: str, table: str = "score_messa
                    with_position: bool = False, max_files_per_trigger: int | None = None,
                    dedupe: bool = True) -> DataFrame:
     """The topic as a stream watermarked on arrival; with ``dedupe`` each
-    message once (a stateful consumer may instead recognise copies itself)."""
+    message once (a stateful consumer may instead recognise copies itself).
+
+    Copies are recognised by id before the watermark applies, so a message that
+    arrives in a later batch than newer ones still counts.  The ids stay in the
+    state store."""
     s = read_table_stream(spark, base_dir, table, max_files_per_trigger)
     if with_position:
         s = s.withColumn("pos", arrival_position())
-    s = s.withWatermark("publish_time", DEDUPE_DELAY)
-    return s.dropDuplicates(["msg_id", "publish_time"]) if dedupe else s
+    if dedupe:
+        s = s.dropDuplicates(["msg_id"])
+    return s.withWatermark("publish_time", ARRIVAL_DELAY)
 
 
 def valid_event_stream(messages: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def valid_event_stream(messages: DataFrame) -> DataFrame:
 
 
 def run_dedupe_messages(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                        timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Land each message of the game topic once in a Parquet table.  The
     file sink commits through its own log, so output is exactly once across
     restarts."""
@@ -70,7 +72,7 @@ def run_dedupe_messages(spark: SparkSession, base_dir: str, job_path: str | None
 
 
 def run_parse_messages(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                       timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """Parse the topic as a stream: valid events to ``events``, rejected
     messages with their reason to ``quarantine``; returns the events.  The
     number of rejected messages of each batch is logged as a metric."""
@@ -94,7 +96,7 @@ def run_parse_messages(spark: SparkSession, base_dir: str, job_path: str | None
 
 
 def run_user_totals(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                    interval: str | None = None, timeout_s: float = runner.DEFAULT_WAIT_S):
+                    interval: str | None = None, timeout_s: float | None = None):
     """All-time user totals in update mode: each trigger appends the totals
     of the users that changed, with their processing time, to table
     ``leaderboard_user``.  No watermark limits the aggregate, so no message
@@ -115,7 +117,7 @@ def run_user_totals(spark: SparkSession, base_dir: str, job_path: str | None = N
 
 def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = None,
                    interval: str | None = None, max_files_per_trigger: int | None = None,
-                   timeout_s: float = runner.DEFAULT_WAIT_S):
+                   timeout_s: float | None = None):
     """The live team leaderboard: cumulative panes appended with their
     timing and processing time to table ``leaderboard_team``.  Returns the
     latest pane per team and window (or, with ``interval``, the running
@@ -134,7 +136,7 @@ def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = No
 def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 5000,
                         job_path: str | None = None, windowed: bool = False,
                         max_files_per_trigger: int | None = None,
-                        timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Threshold crossings as a stream appended to table
     ``leaderboard_team_leader``; running totals survive restarts.
 
@@ -156,6 +158,13 @@ def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 500
         *(["team", "window_start"] if windowed else ["team"]), "crossing_seq", "total_score")
 
 
+def _unseen(messages: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The messages whose id no earlier batch has taken; each batch keeps its
+    own ids in a folder, so nothing is rewritten and a replay finds the same."""
+    seen = messages.sparkSession.read.schema("msg_id string, batch_id long").parquet(f"{path}/seen")
+    return messages.join(seen.where(F.col("batch_id") < batch_id).select("msg_id"), "msg_id", "left_anti")
+
+
 def _milestone_batches(path: str, threshold: int, windowed: bool = False,
                        lateness: str = msg.DEFAULT_ALLOWED_LATENESS):
     from tally.operators.milestones import threshold_crossings
@@ -165,16 +174,11 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
         spark = batch.sparkSession
         prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
         msgs = batch.select(*msg.MESSAGE_COLUMNS, "pos")
-        state = seen = None
+        state = mark = None
         if prev is not None:
             state = spark.read.parquet(f"{path}/state/batch_id={prev}")
-            seen = spark.read.parquet(f"{path}/seen/batch_id={prev}")
             mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
-            # Originals arrive in publish order and copies repeat the publish
-            # time: an older row is a copy; newer ones are checked by id.
-            lower = F.lit(mark) - F.expr(f"INTERVAL {DEDUPE_DELAY}")
-            msgs = (msgs.where(F.col("publish_time") >= lower)
-                    .join(seen.select("msg_id"), "msg_id", "left_anti"))
+            msgs = _unseen(msgs, path, batch_id)
         firsts = msg.distinct_messages(msgs, order="pos").persist()
         try:
             events = valid_event_stream(firsts)
@@ -196,7 +200,7 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
                 (F.coalesce("start_crossings", F.lit(0)) + F.coalesce("_n", F.lit(0)))
                 .cast("long").alias("start_crossings"))
             arrived = firsts.agg(F.max("publish_time")).first()[0]
-            if prev is not None and (arrived is None or arrived < mark):
+            if mark is not None and (arrived is None or arrived < mark):
                 arrived = mark
             if windowed and arrived is not None:
                 # A window whose end plus lateness has passed takes no more
@@ -205,13 +209,7 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
                     F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
                     > F.lit(arrived))
             new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
-            keep = firsts.select("msg_id", "publish_time")
-            if seen is not None:
-                keep = keep.unionByName(seen)
-            if arrived is not None:
-                keep = keep.where(F.col("publish_time")
-                                  >= F.lit(arrived) - F.expr(f"INTERVAL {DEDUPE_DELAY}"))
-            keep.write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
+            firsts.select("msg_id").write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
             spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
                 f"{path}/mark/batch_id={batch_id}")
         finally:
@@ -222,7 +220,7 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
 
 def run_text_window_counts(spark: SparkSession, base_dir: str, job_path: str | None = None,
                            window: str = "5 minutes", tolerance: str = "30 minutes",
-                           num_shards: int = 1, timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                           num_shards: int = 1, timeout_s: float | None = None) -> DataFrame:
     """Streaming word counts per window of publish time.  Windows are
     emitted once, after arrivals pass their end plus ``tolerance``, and each
     is written as its own file set of ``word: count`` lines; returns the
@@ -252,7 +250,7 @@ def run_text_window_counts(spark: SparkSession, base_dir: str, job_path: str | N
 
 
 def run_kafka_passthrough(spark: SparkSession, source: DataFrame, job_path: str | None = None,
-                          timeout_s: float = runner.DEFAULT_WAIT_S) -> tuple[DataFrame, int]:
+                          timeout_s: float | None = None) -> tuple[DataFrame, int]:
     """Decode and log every record of a record stream (from ``read_kafka``
     or a file stream with the record schema).  Returns the decoded records
     written and the number of records read."""
@@ -274,13 +272,11 @@ def _log_records(rows) -> None:
 
 
 def run_kafka_ingest(spark: SparkSession, source: DataFrame, job_path: str | None = None,
-                     timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
-    """Land every record once: duplicates of (topic, partition, offset) are
-    dropped with state bounded by a watermark on the record time, and the
-    file sink commits exactly once."""
+                     timeout_s: float | None = None) -> DataFrame:
+    """Land every record once, however old it is: duplicates of (topic,
+    partition, offset) are dropped, and the file sink commits exactly once."""
     path = _path(spark, "kafka_ingest", job_path)
-    rows = (source.withWatermark("timestamp", "1 day")
-            .dropDuplicates(kf.RECORD_ID + ["timestamp"]))
+    rows = source.dropDuplicates(kf.RECORD_ID)
     q = runner.start(kf.ingest_rows(rows), f"{path}/checkpoint", fmt="parquet", path=f"{path}/table")
     runner.drain(q, timeout_s)
     return spark.read.parquet(f"{path}/table")
@@ -288,7 +284,7 @@ def run_kafka_ingest(spark: SparkSession, source: DataFrame, job_path: str | Non
 
 def run_clean_team_score(spark: SparkSession, base_dir: str, job_path: str | None = None,
                          disorder: str = "0 minutes", weight: float = 2.5,
-                         timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                         timeout_s: float | None = None) -> DataFrame:
     """Hourly team totals without each hour's outliers, one emission per
     window when it closes.  Each micro-batch holds every (user, team) sum of
     the windows that closed in it; the sink flags outliers among them,
@@ -327,7 +323,7 @@ def run_clean_team_score(spark: SparkSession, base_dir: str, job_path: str | Non
 
 
 def run_player_status(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                      timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                      timeout_s: float | None = None) -> DataFrame:
     """Keep the current status per player from the status topic.
 
     Each micro-batch's last applied change per player (a set or a delete,
@@ -384,7 +380,7 @@ def run_windowed_team_milestones(spark: SparkSession, base_dir: str, threshold:
 
 
 def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                        timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Mean session length per half-hour of session end, as a stream.
 
     Final sessions are appended to ``sessions``; each batch also appends its
@@ -416,7 +412,7 @@ def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None
 
 
 def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                            timeout_s: float = runner.DEFAULT_WAIT_S) -> DataFrame:
+                            timeout_s: float | None = None) -> DataFrame:
     """Outlier alerts of the live topic, emitted once per window when it
     closes; the same stream also appends the clean team totals.  Returns the
     alerts table."""
@@ -454,13 +450,10 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
         msgs = batch.select(*msg.MESSAGE_COLUMNS)
         if prev is not None:
             state = spark.read.parquet(f"{path}/state/batch_id={prev}")
-            seen = spark.read.parquet(f"{path}/seen/batch_id={prev}")
             mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
-            lower = F.lit(mark) - F.expr(f"INTERVAL {DEDUPE_DELAY}")
-            msgs = (msgs.where(F.col("publish_time") >= lower)
-                    .join(seen.select("msg_id"), "msg_id", "left_anti"))
+            msgs = _unseen(msgs, path, batch_id)
         else:
-            state, seen, mark = spark.createDataFrame([], state_schema), None, None
+            state, mark = spark.createDataFrame([], state_schema), None
         firsts = msg.distinct_messages(msgs).persist()
         try:
             ev = valid_event_stream(firsts)
@@ -474,7 +467,7 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
             arrived = firsts.agg(F.max("publish_time")).first()[0]
             if mark is not None and (arrived is None or arrived < mark):
                 arrived = mark
-            delay_us = duration_micros(DEDUPE_DELAY)
+            delay_us = duration_micros(ARRIVAL_DELAY)
 
             def watermark(t):
                 return (F.lit(None).cast("long") if t is None
@@ -537,13 +530,7 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
                 F.col("_pending2").alias("pending"))
             new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
             j.unpersist()
-            keep = firsts.select("msg_id", "publish_time")
-            if seen is not None:
-                keep = keep.unionByName(seen)
-            if arrived is not None:
-                keep = keep.where(F.col("publish_time")
-                                  >= F.lit(arrived) - F.expr(f"INTERVAL {DEDUPE_DELAY}"))
-            keep.write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
+            firsts.select("msg_id").write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
             spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
                 f"{path}/mark/batch_id={batch_id}")
         finally:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger("tally.streaming")
 
-DEFAULT_WAIT_S = 600
 
 
 def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], None] | None = None,
@@ -38,10 +37,11 @@ def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], No
     return w.start()
 
 
-def drain(query: StreamingQuery, timeout_s: float = DEFAULT_WAIT_S) -> StreamingQuery:
-    """Wait until an ``availableNow`` query has processed its input."""
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait until an ``availableNow`` query has processed its input, for at most
+    ``timeout_s`` seconds if given."""
     done = query.awaitTermination(timeout_s)
-    if not done:
+    if timeout_s is not None and not done:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_s} s")
     if query.exception() is not None:
