@@ -29,7 +29,7 @@ from tally.llm.texts import map_texts
 from tally.session import materialize
 
 CHUNK_CHARS = 32_768
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 # How much less than the rarest piece an unknown character scores.
 UNKNOWN = 10.0
 
@@ -58,18 +58,22 @@ class Pieces:
         scores = -np.log(ranks) - np.log((1 / ranks).sum())
         self.ids = {self.texts[i].decode(): (i, s) for i, s in zip(plain, scores.tolist())}
         self.longest = max(map(len, self.ids))
+        # Every beginning of a piece, so that a search stops where none goes on.
+        self.steps = {p[:n]: None for p in self.ids for n in range(1, len(p))} | self.ids
         self.unknown = float(scores[-1]) - UNKNOWN
         self.words: dict[str, tuple[float, bytes]] = {}
 
     def _segment(self, word: str) -> tuple[float, bytes]:
         """The best score of ``word`` and its ids, as 32-bit integers."""
-        n, get, longest = len(word), self.ids.get, self.longest
+        n, get, longest = len(word), self.steps.get, self.longest
         best, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
         for i in range(n):
             here = best[i]
             for j in range(i + 1, min(i + longest, n) + 1):
-                piece = get(word[i:j])
-                if piece is not None and here + piece[1] > best[j]:
+                piece = get(word[i:j], False)
+                if piece is False:
+                    break
+                if piece and here + piece[1] > best[j]:
                     best[j], back[j] = here + piece[1], (i, piece[0])
             if here + self.unknown > best[i + 1]:
                 best[i + 1], back[i + 1] = here + self.unknown, (i, -1)
@@ -158,7 +162,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", chunk: int = CHUNK_C
     body = F.col(text)
     long = F.coalesce(F.length(body) > chunk, F.lit(False))
     short = map_texts(docs.filter(~long), text, "ids array<int>", lambda texts: [_id_lists(
-        [load_pieces(model).encode(" " + t) if t else b"" for t in texts.to_pylist()])])
+        [load_pieces(model).encode(" " + t.as_py()) if t.as_py() else b"" for t in texts])])
 
     # Long texts: one row per chunk, with the characters after it that a piece
     # from inside it can reach.
@@ -192,7 +196,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", chunk: int = CHUNK_C
     path = chunks.drop("matrix").join(crossings, ["number", "part"]).select(
         "number", "part", F.expr("concat(substring(own, enter + 1), left(ahead, leave))").alias("stretch"))
     traced = map_texts(path, "stretch", "ids array<int>", lambda texts: [_id_lists(
-        [load_pieces(model).encode(t) for t in texts.to_pylist()])])
+        [load_pieces(model).encode(t.as_py()) for t in texts])])
     joined = traced.groupBy("number").agg(F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("part", "ids"))), lambda x: x["ids"])).alias("ids"))
     whole = numbered.join(joined, "number")
