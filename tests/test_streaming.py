@@ -44,7 +44,7 @@ def add_batches(folder, batches, start):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-# Players (made up for the test): navy and sky play for blue, scarlet for red.
+# Navy and sky play for blue, scarlet for red.
 SCRIPT = [
     [_msg("navy", "blue", 3, 3, 5), _msg("sky", "blue", 5, 4, 5), _msg("scarlet", "red", 4, 2, 5)],
     [_msg("navy", "blue", 2, 20, 30)],

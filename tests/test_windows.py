@@ -20,13 +20,11 @@ def _at(minutes: float) -> dt.datetime:
     return BASE + dt.timedelta(minutes=minutes)
 
 
-def test_outlier_fixture(spark):
-    # Robot-1 116 and Robot-2 66 among 13 users: mean 324/13, cut-off about 62.3.
-    scores = [("Robot-1", 116), ("Robot-2", 66), ("u1", 23), ("u1", 1), ("u2", 4), ("u2", 3)]
-    scores += [(f"s{i}", v) for i, v in enumerate([14, 15, 25, 8, 6, 13, 15, 11, 4])]
+def test_outliers_exceed_the_weighted_mean(spark):
+    # Ten users hold 180 in all: the mean is 18 and the cut-off 45.
+    scores = [("crane", 60), ("crane", 30)] + [(f"user{i}", 10) for i in range(9)]
     df = spark.createDataFrame([(u, s, BASE) for u, s in scores], "user_name string, score int, ts timestamp")
-    flagged = ev.flag_outliers(ev.window_user_totals(df))
-    assert sorted(r.user_name for r in flagged.collect()) == ["Robot-1", "Robot-2"]
+    assert [r.user_name for r in ev.flag_outliers(ev.window_user_totals(df)).collect()] == ["crane"]
 
 
 def test_outlier_needs_strictly_more(spark):
@@ -94,13 +92,14 @@ def _crossings(spark, scores, keys=("team",), threshold=100, bucket_rows=2):
     return sorted((r.team, r.crossing_seq, r.total_score) for r in out.collect())
 
 
-def test_crossings_fixtures(spark):
-    assert _crossings(spark, [("red", 99), ("red", 1), ("red", 0), ("red", 100), ("red", 201)]) == [
-        ("red", 1, 100), ("red", 2, 200), ("red", 3, 401)]
-    two = [("red", 50), ("red", 50), ("blue", 70), ("blue", 80), ("blue", 50)]
-    assert _crossings(spark, two) == [("blue", 1, 150), ("blue", 2, 200), ("red", 1, 100)]
-    assert _crossings(spark, [("red", 100), ("red", -1), ("red", 1)]) == [
-        ("red", 1, 100), ("red", 2, 100)]
+def test_crossings_of_one_and_two_teams(spark):
+    # Running totals 40, 110, 125, 305.
+    assert _crossings(spark, [("oak", 40), ("oak", 70), ("oak", 15), ("oak", 180)]) == [
+        ("oak", 1, 110), ("oak", 2, 305)]
+    mixed = [("oak", 30), ("elm", 120), ("oak", 90), ("elm", 60), ("elm", 30)]
+    assert _crossings(spark, mixed) == [("elm", 1, 120), ("elm", 2, 210), ("oak", 1, 120)]
+    # A total that falls back below a multiple reaches it again.
+    assert _crossings(spark, [("oak", 130), ("oak", -60), ("oak", 45)]) == [("oak", 1, 130), ("oak", 2, 115)]
 
 
 def _trunc(v: int, t: int) -> int:
