@@ -52,23 +52,28 @@ class Spelling:
     def __init__(self, pieces: list[str], scores: np.ndarray):
         self.scores = scores.tolist()
         self.places = {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces))
+        # Every beginning of a piece, so that a search stops where none goes on.
+        self.steps = {p[:n]: None for p in pieces for n in range(1, len(p))} | self.places
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
         """Log-sums over all ways to reach each position, and the pieces that end there."""
-        get, scores, longest = self.places.get, self.scores, self.longest
-        reached, arcs = [0.0], [[]]
-        for end in range(1, len(word) + 1):
-            into = []
-            for start in range(max(0, end - longest), end):
-                place = get(word[start:end])
+        get, scores, n = self.steps.get, self.scores, len(word)
+        reached, arcs = [0.0] * (n + 1), [[] for _ in range(n + 1)]
+        for start in range(n + 1):
+            into = arcs[start]
+            if start and not into:
+                into.append((start - 1, -1, reached[start - 1] + scores[-1]))
+            if len(into) == 1:
+                reached[start] = into[0][2]
+            elif into:
+                top = max(a[2] for a in into)
+                reached[start] = top + log(sum([exp(a[2] - top) for a in into]))
+            for end in range(start + 1, n + 1):
+                place = get(word[start:end], False)
+                if place is False:
+                    break
                 if place is not None:
-                    into.append((start, place, reached[start] + scores[place]))
-            if not into:
-                into = [(end - 1, -1, reached[end - 1] + scores[-1])]
-            top = max(a[2] for a in into)
-            reached.append(top + log(sum(exp(a[2] - top) for a in into)))
-            arcs.append(into)
+                    arcs[end].append((start, place, reached[start] + scores[place]))
         return reached, arcs
 
     def score(self, word: str) -> float:
