@@ -35,6 +35,8 @@ KEPT_WORDS = 1_000_000
 # tokenizer's, so no run of white space is ever cut.
 _CUT = re.compile(r" (?=\S)")
 _MARKS = ".,;:!?%*$&#|"
+# A line break alone between words is a unit of its own.
+_LONE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
 # Byte-level BPE writes every byte as a character: visible Latin-1 characters
 # stand for themselves, the others for the code points from 256 on, in order.
@@ -58,16 +60,16 @@ class WordEncoder:
 
     def _encode_word(self, word: str, lead: str = " ") -> bytes:
         """The ids of ``lead``, a space or nothing, and ``word``."""
-        before, line, after = word.partition("\n")
-        if line and before and after and not (before[-1].isspace() or after[0].isspace()):
-            # A lone line break between words is a unit of its own.
-            return self._encode_word(before, lead) + self._known("\n") + self._encode_word(after, "")
+        first, *rest = _LONE_BREAK.split(word)
+        return self._known("\n").join([self._encode_line(first, lead)] + [self._encode_line(r, "") for r in rest])
+
+    def _encode_line(self, word: str, lead: str) -> bytes:
         letters = word.rstrip(_MARKS)
         if not letters.isalpha():
             return self._encode(lead + word)
         if letters != word:
             # The tokenizer parts letters from the marks after them.
-            return self._encode_word(letters, lead) + self._known(word[len(letters):])
+            return self._encode_line(letters, lead) + self._known(word[len(letters):])
         # Letters, with a space before them or not, are one unit, which the BPE
         # model takes directly.
         unit = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)

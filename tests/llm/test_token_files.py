@@ -35,6 +35,13 @@ def test_ids_equal_the_tokenizers(tokenizer):
     check()
 
 
+def test_long_stretches_of_short_lines(tokenizer):
+    lines = "\n".join(["word", "été", "中文。", "x1", "end."] * 1000)
+    for text in ("list " + lines, "list " + lines + "\n\n" + lines):
+        assert np.frombuffer(WordEncoder(PATH).encode(text), np.int32).tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path):
     rows = [(i * 7 % 31, TEXTS[i % len(TEXTS)], "x") for i in range(31)]
     path = str(tmp_path / "tokens")
