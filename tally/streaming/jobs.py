@@ -121,12 +121,13 @@ def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = No
     """The live team leaderboard: cumulative panes appended with their
     timing and processing time to table ``leaderboard_team``.  Returns the
     latest pane per team and window (or, with ``interval``, the running
-    query).  Pane state is carried between micro-batches in the job folder
-    and updated with DataFrame operations, so a hot team is summed by many
+    query).  Totals are a streaming aggregate that never expires, so messages
+    count in whatever order batches hold them, and a hot team is summed by many
     tasks."""
     path = _path(spark, "leaderboard_team", job_path)
     src = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
-    q = runner.start(src, f"{path}/checkpoint", sink=_pane_batches(path), interval=interval)
+    q = runner.start(_window_totals(src.dropDuplicates(["msg_id"])), f"{path}/checkpoint",
+                     sink=_pane_batches(path), output_mode="update", interval=interval)
     if interval:
         return q
     runner.drain(q, timeout_s)
@@ -145,9 +146,9 @@ def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 500
     split over many tasks), starting from the totals and crossing counts the
     previous batch left in the job folder.  Redeliveries are recognised by
     id and arrival time, and a message keeps its first position.  The
-    windowed variant keys totals by (team, hourly window), counts a message
-    only if it arrived before window end plus two hours, and drops a
-    window's totals once arrivals pass that point.
+    windowed variant keys totals by (team, hourly window) and counts a message
+    only if it arrived before window end plus two hours.  Totals are kept for
+    every window, because a later batch may hold older arrivals.
     """
     path = _path(spark, "leaderboard_team_leader", job_path)
     src = (read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
@@ -174,10 +175,9 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
         spark = batch.sparkSession
         prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
         msgs = batch.select(*msg.MESSAGE_COLUMNS, "pos")
-        state = mark = None
+        state = None
         if prev is not None:
             state = spark.read.parquet(f"{path}/state/batch_id={prev}")
-            mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
             msgs = _unseen(msgs, path, batch_id)
         firsts = msg.distinct_messages(msgs, order="pos").persist()
         try:
@@ -199,19 +199,8 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
                 (F.coalesce("start_total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("start_total"),
                 (F.coalesce("start_crossings", F.lit(0)) + F.coalesce("_n", F.lit(0)))
                 .cast("long").alias("start_crossings"))
-            arrived = firsts.agg(F.max("publish_time")).first()[0]
-            if mark is not None and (arrived is None or arrived < mark):
-                arrived = mark
-            if windowed and arrived is not None:
-                # A window whose end plus lateness has passed takes no more
-                # messages: its totals are dropped.
-                new_state = new_state.where(
-                    F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
-                    > F.lit(arrived))
             new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
             firsts.select("msg_id").write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
-            spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
-                f"{path}/mark/batch_id={batch_id}")
         finally:
             firsts.unpersist()
 
@@ -374,8 +363,7 @@ def current_status(spark: SparkSession, path: str) -> DataFrame:
 def run_windowed_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 5000,
                                  job_path: str | None = None) -> DataFrame:
     """Threshold crossings restarting per team and hourly window, as a
-    stateful stream that discards a window's state once it can receive no
-    more messages."""
+    stateful stream."""
     return run_team_milestones(spark, base_dir, threshold, job_path, windowed=True)
 
 
@@ -422,18 +410,31 @@ def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str |
         "window_start", "user_name", "total_score", "mean_total", "teams")
 
 
+def _window_totals(messages: DataFrame, window: str = "60 minutes",
+                   lateness: str = "120 minutes") -> DataFrame:
+    """``team, window_start, total, late, arrived``: the score of the counted
+    messages, whether one arrived after the window end, and the newest arrival.
+    Messages that don't count share a row without team and window."""
+    ev = msg.with_lateness_bound(msg.parse_messages(messages), window, lateness)
+    counted = F.col("reject_reason").isNull() & F.col("counted")
+    return ev.groupBy(F.when(counted, F.col("team")).alias("team"),
+                      F.when(counted, F.col("window_start")).alias("window_start")).agg(
+        F.sum(F.col("score").cast("long")).alias("total"),
+        F.max(F.col("publish_time") >= F.col("window_end")).alias("late"),
+        F.max("publish_time").alias("arrived"))
+
+
 def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 minutes",
                   early_every: str = "5 minutes", late_every: str = "10 minutes"):
-    """``foreachBatch`` sink keeping leaderboard panes with DataFrame
-    operations only.
-
-    Each micro-batch sums its counted scores per (team, window) with a
-    partial aggregate (so a hot team is split over tasks), joins the sums to
-    the pane state the previous batch left in the job folder, and decides the
-    panes of every key in one projection: an ON_TIME (or LATE) pane when
-    arrivals have passed the window end, EARLY and LATE panes at most once
-    per cadence, a last pane when the window expires, after which its state
-    is dropped.
+    """``foreachBatch`` sink turning changed window totals into leaderboard
+    panes.
+
+    Each micro-batch brings the totals that it changed.  They meet what the
+    panes so far have told, which the previous batch left in the job folder,
+    and one projection decides the panes of every key: an ON_TIME (or LATE)
+    pane when arrivals have passed the window end, EARLY and LATE panes at most
+    once per cadence, and no more waiting once arrivals have passed the window
+    end plus the lateness.
     """
     from tally.functions.time import duration_micros
     win_us = duration_micros(window)
@@ -447,24 +448,16 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
-        msgs = batch.select(*msg.MESSAGE_COLUMNS)
         if prev is not None:
             state = spark.read.parquet(f"{path}/state/batch_id={prev}")
             mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
-            msgs = _unseen(msgs, path, batch_id)
         else:
             state, mark = spark.createDataFrame([], state_schema), None
-        firsts = msg.distinct_messages(msgs).persist()
+        batch.persist()
         try:
-            ev = valid_event_stream(firsts)
-            start_us = F.unix_micros(window_start(F.col("ts"), window))
-            pub_us = F.unix_micros("publish_time")
-            sums = (ev.withColumn("window_start", window_start(F.col("ts"), window))
-                    .where(pub_us < start_us + F.lit(win_us + late_us))
-                    .groupBy(*keys).agg(
-                        F.sum(F.col("score").cast("long")).alias("_add"),
-                        F.max(pub_us >= start_us + F.lit(win_us)).alias("_late_add")))
-            arrived = firsts.agg(F.max("publish_time")).first()[0]
+            sums = batch.where(F.col("window_start").isNotNull()).select(
+                *keys, F.col("total").alias("_sum"), F.col("late").alias("_late_sum"))
+            arrived = batch.agg(F.max("arrived")).first()[0]
             if mark is not None and (arrived is None or arrived < mark):
                 arrived = mark
             delay_us = duration_micros(ARRIVAL_DELAY)
@@ -483,10 +476,10 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
             fire = (~F.coalesce("fired", F.lit(False))) & F.coalesce(wm >= wend, F.lit(False))
             j = (j.withColumn("_fire_pane", fire & F.col("_had"))
                  .withColumn("_fired", F.coalesce("fired", F.lit(False)) | fire)
-                 .withColumn("_total", total0 + F.coalesce("_add", F.lit(0).cast("long")))
-                 .withColumn("_late", late0 | F.coalesce("_late_add", F.lit(False)))
+                 .withColumn("_total", F.coalesce("_sum", total0))
+                 .withColumn("_late", F.coalesce("_late_sum", late0))
                  .withColumn("_pending", (F.coalesce("pending", F.lit(False)) & ~F.col("_fire_pane"))
-                             | F.col("_add").isNotNull())
+                             | F.col("_sum").isNotNull())
                  .withColumn("_last", F.when(F.col("_fire_pane"), now)
                              .otherwise(F.coalesce("last_emit", F.lit(-(1 << 62)).cast("long"))))
                  .withColumn("_cadence", F.when(F.col("_fired"), F.lit(late_every_us))
@@ -515,25 +508,25 @@ def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 mi
                 *keys, F.col("_total").alias("total_score"), timing.alias("timing"),
                 F.col("_seq3").alias("pane_seq"))
             last_panes = j.where("_final").select(
-                *keys, F.col("_total").alias("total_score"), F.lit("LATE").alias("timing"),
+                *keys, F.col("_total").alias("total_score"), timing.alias("timing"),
                 (F.col("_seq3") + 1).alias("pane_seq"))
             panes = (fire_panes.unionByName(data_panes).unionByName(fire2_panes)
                      .unionByName(last_panes))
             (panes.withColumn("pane_seq", F.col("pane_seq").cast("int"))
              .withColumn("processing_time", F.current_timestamp())
              .write.mode("overwrite").parquet(f"{path}/table/batch_id={batch_id}"))
-            emitted = F.col("_emit") | F.col("_fire2")
-            new_state = j.where(~F.col("_expired")).select(
+            emitted = F.col("_emit") | F.col("_fire2") | F.col("_final")
+            new_state = j.select(
                 *keys, F.col("_total").alias("total"), F.col("_fired2").alias("fired"),
-                F.col("_late").alias("late"), F.col("_seq3").cast("int").alias("seq"),
+                F.col("_late").alias("late"),
+                (F.col("_seq3") + F.col("_final").cast("int")).cast("int").alias("seq"),
                 F.when(emitted, now).otherwise(F.col("_last")).alias("last_emit"),
-                F.col("_pending2").alias("pending"))
+                (F.col("_pending2") & ~F.col("_final")).alias("pending"))
             new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
             j.unpersist()
-            firsts.select("msg_id").write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}")
             spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
                 f"{path}/mark/batch_id={batch_id}")
         finally:
-            firsts.unpersist()
+            batch.unpersist()
 
     return sink

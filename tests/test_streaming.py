@@ -71,6 +71,22 @@ def test_team_panes_early_on_time_late(spark):
     assert multiset_difference(got.where(closed), batch.where(closed)).count() == 0
 
 
+def test_older_arrivals_in_a_later_batch_still_count(spark):
+    rows = [[_msg("navy", "blue", 5500, 3, 5)], [_msg("scarlet", "red", 1, 395, 400)],
+            [_msg("sky", "blue", 4500, 40, 50)], [_msg("sky", "blue", 5000, 50, 100)]]
+    base, _ = _write_batches(rows)
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    panes = jobs.run_team_panes(spark, base, job_path=job, max_files_per_trigger=1)
+    assert multiset_difference(panes.where("team = 'blue'"),
+                               live.leaderboard_team_scores(spark, base).where("team = 'blue'")).count() == 0
+    seqs = jobs.runner.read_batches(spark, f"{job}/table").where("team = 'blue'").orderBy("pane_seq")
+    assert [r.total_score for r in seqs.collect()][-2:] == [10_000, 15_000]
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    got = jobs.run_team_milestones(spark, base, job_path=job, windowed=True, max_files_per_trigger=1)
+    assert sorted((r.team, r.crossing_seq, r.total_score) for r in got.collect()) == [
+        ("blue", 1, 5500), ("blue", 2, 10_000), ("blue", 3, 15_000)]
+
+
 def test_team_panes_resume_after_stop(spark):
     base, folder = _write_batches(SCRIPT[:2])
     job = tempfile.mkdtemp(prefix="tally-job-")
