@@ -3,9 +3,10 @@
 Writers hide words by look-alike characters (``1d10t``), by spacing letters out
 (``i d i o t``) and by repeating them (``idioooot``).  Each suspicious stretch of
 text is read as the noisy output of plain letters: a lattice holds, per
-character, the letters it may stand for or nothing, and Viterbi decoding under a
-character bigram model of the corpus picks the likeliest word.  Text without such
-signs has a one-path lattice and stays as it is.
+character, itself, the letters it may stand for or nothing, and, per separator of
+spaced letters, a word's edge or nothing.  Viterbi decoding under a character
+four-gram model of the corpus picks the likeliest words.  Codes and numbers that
+the model finds likely enough stay as they are, and so does all other text.
 
 The restored words are then scored.  Every word and word beginning has a weight
 from how many toxic and clean labelled texts contain it, and a text's score
@@ -18,6 +19,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import nlargest
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -34,85 +37,158 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": LETTERS,
 }
-# Log-probabilities of the noise: a look-alike, a dropped repeat.
-SWAP, DROP = np.log(0.1), np.log(0.7)
+# Log-probabilities of the noise: a look-alike, a dropped repeat; of a word with
+# look-alikes being disguised at all; and of each digit among digits.
+SWAP, DROP = log(0.5), log(0.1)
+DISGUISED, DIGIT = log(0.05), log(0.1)
+
+# The model's symbols are the letters, a word's edge and any digit.
+EDGE, NUMBER, SYMBOLS = 26, 27, 28
+CONTEXTS = SYMBOLS ** 3
+# The likeliest paths that go on from a character; only runs of * have more.
+KEPT_PATHS = 200
 
 _WORD = r"[^\W\d_]"
-_SIGNS = re.escape("".join(c for c in LOOKALIKES if not c.isdigit())) + "0-9"
-# Letters with signs among them, a letter three times or more in a row, or four
-# and more single characters with one separator between each.
+_MARKS = re.escape("".join(c for c in LOOKALIKES if not c.isdigit()))
+_SIGNS = _MARKS + "0-9"
+# Letters with signs before, among or after them, a letter three times or more in
+# a row, or four and more single characters with one separator between each.
 _SUSPECT = re.compile(
-    rf"(?<![\w{_SIGNS}])(?:[{_SIGNS}]?{_WORD}+[{_SIGNS}]+(?:[{_SIGNS}]|{_WORD})*{_WORD}|[{_SIGNS}]{_WORD}+)(?!\w)"
-    rf"|{_WORD}*({_WORD})\1\1+{_WORD}*"
+    rf"(?<![^\W_])(?<![{_MARKS}])(?:{_WORD}++[{_SIGNS}]|[{_SIGNS}]++{_WORD})(?:[^\W_]|[{_MARKS}])*+"
+    rf"|(?<!{_WORD}){_WORD}*?({_WORD})\1\1+{_WORD}*"
     rf"|(?<!\w)[\w@$!*|+](?:[ .\-_][\w@$!*|+]){{3,}}(?!\w)")
-_SEPARATORS = re.compile(r"[ .\-_]")
+_SEPARATORS = " .-_"
+
+
+def _symbol(char: str) -> int:
+    return ord(char) - 97 if char in LETTERS else NUMBER if char in "0123456789" else EDGE
+
+
+@lru_cache(maxsize=10_000)
+def _stands(char: str) -> list[tuple[int, float, str]]:
+    """What ``char`` may be, itself first: symbol, log-probability, plain text."""
+    own, swaps = _symbol(char), LOOKALIKES.get(char, "")
+    return [(own, DIGIT if own == NUMBER else 0.0, char)] + [
+        (_symbol(c), float(SWAP - np.log(len(swaps))), c) for c in swaps]
 
 
 class Decoder:
-    """Viterbi decoding under a table of letter bigram log-probabilities; row and
-    column 26 stand for a word's edge."""
+    """Viterbi decoding under a table of letter four-gram log-probabilities, as
+    fit_letters makes it."""
 
-    def __init__(self, bigrams: np.ndarray):
-        self.bigrams = bigrams
+    def __init__(self, chances: np.ndarray):
+        self.chances = chances
+        self.table = chances.ravel().tolist()
         self.decode = lru_cache(maxsize=200_000)(self._decode)
 
     def __reduce__(self):
-        return Decoder, (self.bigrams,)  # tasks start with an empty cache
-
-    def _decode(self, noisy: str) -> str:
-        """The likeliest plain word; other characters than a-z and look-alikes
-        are kept and part it."""
-        paths: dict[tuple[int, str], tuple[float, str]] = {(26, ""): (0.0, "")}
-        for char in noisy:
-            stands = [(char, 0.0)] if char in LETTERS else []
-            stands += [(c, SWAP - np.log(len(LOOKALIKES[char]))) for c in LOOKALIKES.get(char, "")]
-            after: dict[tuple[int, str], tuple[float, str]] = {}
-
-            def offer(state: tuple[int, str], score: float, word: str) -> None:
-                if state not in after or after[state][0] < score:
-                    after[state] = score, word
-
-            for (last, seen), (score, word) in paths.items():
-                if not stands:
-                    offer((26, char), score + self.bigrams[last, 26], word + char)
-                for letter, noise in stands:
-                    now = ord(letter) - 97
-                    offer((now, char), score + noise + self.bigrams[last, now], word + letter)
-                if char == seen and last < 26:
-                    offer((last, char), score + DROP, word)
+        return Decoder, (self.chances,)  # tasks start with an empty cache
+
+    def _as_written(self, noisy: str, context: int) -> float:
+        """The log-probability of ``noisy`` without any disguise."""
+        score = 0.0
+        for char in noisy + " ":
+            now = _symbol(char)
+            if now != EDGE or context % SYMBOLS != EDGE:
+                run = context * SYMBOLS + now
+                score += self.table[run] + (DIGIT if now == NUMBER else 0.0)
+                context = run % CONTEXTS
+        return score
+
+    def _decode(self, noisy: str, spaced: bool = False) -> str:
+        """The likeliest plain words.  ``spaced``: every second character is a
+        separator, which may part words or not."""
+        # Characters up to the first choice have one path.
+        start, context = 0, (EDGE * SYMBOLS + EDGE) * SYMBOLS + EDGE
+        for char in "" if spaced else noisy:
+            if char in LOOKALIKES or noisy.startswith(3 * char, start):
+                break
+            if char in LETTERS or context % SYMBOLS != EDGE:
+                context = (context * SYMBOLS + _symbol(char)) % CONTEXTS
+            start += 1
+        written = -np.inf
+        if not spaced and any(c in LOOKALIKES for c in noisy):
+            written = self._as_written(noisy[start:], context) - DISGUISED
+            if written >= max(noise for c in noisy[start:] for _, noise, _ in _stands(c)[1:] or [(0, DROP, "")]):
+                return noisy  # no disguise is likelier than its least noise alone
+        # By the last three symbols: the log-probability and the linked characters.
+        paths: dict[int, tuple[float, tuple]] = {context: (0.0, ())}
+        bare = noisy[::2] if spaced else noisy
+        for place, char in enumerate(noisy[start:], start):
+            separator = spaced and place % 2 == 1
+            # Only a letter three times or more in a row may be there too often.
+            at = place // 2 if spaced else place
+            repeat = not separator and at > 0 and (
+                bare.startswith(3 * char, at - 1) or at > 1 and bare.startswith(3 * char, at - 2))
+            after: dict[int, tuple[float, tuple]] = {}
+            for context, (score, word) in paths.items():
+                last = context % SYMBOLS
+                for symbol, noise, plain in _stands(char):
+                    now, total = context, score
+                    if symbol != EDGE or last != EDGE:  # edges in a row are one
+                        run = context * SYMBOLS + symbol
+                        now, total = run % CONTEXTS, score + noise + self.table[run]
+                    if now not in after or after[now][0] < total:
+                        after[now] = total, (word, plain)
+                if last != EDGE and separator or last < EDGE and repeat:
+                    total = score if separator else score + DROP
+                    if context not in after or after[context][0] < total:
+                        after[context] = total, word
+            if len(after) > KEPT_PATHS:
+                after = dict(nlargest(KEPT_PATHS, after.items(), key=lambda path: path[1][0]))
             paths = after
-        return max((score + self.bigrams[last, 26], word) for (last, _), (score, word) in paths.items())[1]
+        score, word = max(((score + (0.0 if c % SYMBOLS == EDGE else self.table[c * SYMBOLS + EDGE]), word)
+                           for c, (score, word) in paths.items()), key=lambda path: path[0])
+        if written >= score:
+            return noisy
+        plain = []
+        while word:
+            word, char = word
+            plain.append(char)
+        return noisy[:start] + "".join(reversed(plain))
 
     def restore(self, text: str) -> str:
         """``text`` in lower case with every suspicious stretch decoded."""
         def plain(found: re.Match) -> str:
             stretch = found[0]
-            spaced = len(stretch) > 6 and all(c in " .-_" for c in stretch[1::2])
-            return self.decode(_SEPARATORS.sub("", stretch) if spaced else stretch)
+            if not any(c.isalpha() for c in stretch):
+                return stretch
+            spaced = len(stretch) > 6 and all(c in _SEPARATORS for c in stretch[1::2])
+            return self.decode(stretch[::2] if spaced else stretch)
 
         return _SUSPECT.sub(plain, text.lower())
 
 
 def fit_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Log-probabilities of the next letter, or a word's end, after each letter,
-    from all texts.  Accented letters count as edges."""
+    """Log-probabilities of the next symbol (a letter, a word's edge or a digit)
+    after every three, from all texts.  Accented letters count as edges, and a run
+    of edges as one."""
     ship_library(docs.sparkSession)
-    place = np.full(256, 26)
+    place = np.full(256, EDGE)
     place[97:123] = place[65:91] = np.arange(26)
+    place[48:58] = NUMBER
+    size = SYMBOLS ** 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27 * 27, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 letters = place[padded_bytes(block)[0]]
-                total += np.bincount(letters[:-1] * 27 + letters[1:], minlength=27 * 27)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(27 * 27)), pa.array(total)], names=["pair", "n"])
-
-    counts = np.ones(27 * 27)
-    for r in docs.select(text).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        counts[r.pair] += r.n
-    counts = counts.reshape(27, 27)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+                letters = letters[np.append(True, (letters[1:] != EDGE) | (letters[:-1] != EDGE))]
+                pairs = letters[:-1] * SYMBOLS + letters[1:]
+                total += np.bincount(pairs[:-2] * SYMBOLS ** 2 + pairs[2:], minlength=size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
+
+    counts = np.zeros(size)
+    for r in docs.select(text).mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect():
+        counts[r.run] = r.n
+    counts = counts.reshape([SYMBOLS] * 4)
+    # Rare contexts lean on the shorter one.
+    chances = np.full(SYMBOLS, 1 / SYMBOLS)
+    for table in (counts.sum(axis=(0, 1, 2)), counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
+        chances = (table + 5 * chances) / (table.sum(axis=-1, keepdims=True) + 5)
+    return np.log(chances)
 
 
 _SPLIT = re.compile(r"[\W\d_]+")
@@ -142,7 +218,7 @@ class ToxicityModel:
         return sum(share * weight for share, weight in zip(SHARES, sorted(found, reverse=True)))
 
 
-def fit_toxicity(docs: DataFrame, bigrams: np.ndarray, label: str = "toxic", text: str = "text",
+def fit_toxicity(docs: DataFrame, chances: np.ndarray, label: str = "toxic", text: str = "text",
                  min_docs: int = 3, max_terms: int = 20_000) -> ToxicityModel:
     """Learn from labelled texts (1 toxic, 0 clean; others don't count).
 
@@ -150,7 +226,7 @@ def fit_toxicity(docs: DataFrame, bigrams: np.ndarray, label: str = "toxic", tex
     terms of ``min_docs`` texts or more that speak for toxicity carry weight, at
     most ``max_terms`` of them.
     """
-    decoder = Decoder(bigrams)
+    decoder = Decoder(chances)
     rows = docs.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
         F.col(label).cast("int").alias("label"), F.col(text).alias("text"),
         (F.xxhash64(text) % 2 == 0).alias("first"))

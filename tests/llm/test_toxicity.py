@@ -38,6 +38,16 @@ def test_disguises_are_undone(docs):
         assert decoder.restore(plain) == plain.lower()
 
 
+def test_look_alikes_at_any_place(docs):
+    decoder = Decoder(fit_letters(docs))
+    for noisy, plain in (("n17w17", "nitwit"), ("d1mw17", "dimwit"), ("570n3", "stone"), ("1dl3", "idle")):
+        assert decoder.restore(noisy) == plain
+    codes = docs.sparkSession.createDataFrame([("mp3 b12 x86",)] * 200, "text string")
+    decoder = Decoder(fit_letters(docs.select("text").union(codes)))
+    for plain in ("stone!!", "**river**", "mp3", "b12", "x86", "2024"):
+        assert decoder.restore(plain) == plain
+
+
 def test_scores(spark, docs, model):
     texts = ["river stone dimwit garden", "river stone d1mwit garden", "window n i t w i t paper",
              "river stone garden", None, "", "paper " * 100_000 + "nitwit"]
