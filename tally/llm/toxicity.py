@@ -153,8 +153,7 @@ class Decoder:
             stretch = found[0]
             if not any(c.isalpha() for c in stretch):
                 return stretch
-            spaced = len(stretch) > 6 and all(c in _SEPARATORS for c in stretch[1::2])
-            return self.decode(stretch[::2] if spaced else stretch)
+            return self.decode(stretch, len(stretch) > 6 and all(c in _SEPARATORS for c in stretch[1::2]))
 
         return _SUSPECT.sub(plain, text.lower())
 

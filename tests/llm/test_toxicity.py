@@ -48,6 +48,12 @@ def test_look_alikes_at_any_place(docs):
         assert decoder.restore(plain) == plain
 
 
+def test_spaced_letters_keep_word_boundaries(docs):
+    decoder = Decoder(fit_letters(docs))
+    assert decoder.restore("r i v e r n i t w i t") == "river nitwit"
+    assert decoder.restore("g.a.r.d.e.n.d.1.m.w.i.t") == "garden.dimwit"
+
+
 def test_scores(spark, docs, model):
     texts = ["river stone dimwit garden", "river stone d1mwit garden", "window n i t w i t paper",
              "river stone garden", None, "", "paper " * 100_000 + "nitwit"]
