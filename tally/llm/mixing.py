@@ -11,6 +11,7 @@ one total per domain.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from math import log
 
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 
 from tally.session import materialize
 
+logger = logging.getLogger("tally.mixing")
+
 # A term that every text has.
 ANY = "any text"
 MIN_DOCS = 15
 # How far, in log-odds, a term must set a domain apart; less happens by chance.
 MIN_APART = 2.5
 MAX_TERMS = 4000
-# The most copies of itself that a domain supplies on average.
-MAX_RATE = 4.0
-STEPS = 60
+# So many steps that bring the totals no closer show that the targets can't be met.
+STALLED = 20
 # The largest miss, as a part of all tokens, that ends the search.
 TOLERANCE = 1e-4
 
@@ -96,50 +98,70 @@ def domain_posteriors(docs: DataFrame, bare: dict[str, float], weights: dict[str
                         .cast("array<double>").alias("domains"))
 
 
-def solve_rates(rows: DataFrame, shares: list[float]) -> DataFrame:
+def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[float]]:
     """Add ``rate`` to rows (n_tokens, domains), ``domains`` being posteriors.
-
-    The domain with the largest share keeps all its tokens and sets the scale;
-    no domain is asked for more than MAX_RATE times what it has.  Each domain's
-    squared miss is divided by the tokens it has; as posteriors add up to one, a
-    gradient step of length one then never overshoots, and a few steps suffice.
-    A document's step is per token, so equal posteriors get equal rates.
+    Also returns how far each domain stays from its target, as a part of its
+    target: 0 if it is met, 1 if nothing is there, negative if there is too much.
+
+    The domain with the largest share keeps all its tokens and sets the scale.  A
+    domain that no document belongs to more likely than not can't supply its
+    share and keeps what it has.  Each domain's squared miss is divided by the
+    tokens it has; as posteriors add up to one, a gradient step of length one
+    then never overshoots, and a few steps suffice.  A document's step is per
+    token, so equal posteriors get equal rates.
     """
     n, size = F.col("n_tokens").cast("double"), len(shares)
     part = [F.get("domains", F.lit(i)) for i in range(size)]
-    held = rows.agg(*[F.coalesce(F.sum(n * p), F.lit(0.0)) for p in part]).first() if size else []
+    found = rows.agg(*[F.coalesce(F.sum(n * p), F.lit(0.0)) for p in part],
+                     *[F.coalesce(F.sum(F.when(p > 0.5, n)), F.lit(0.0)) for p in part]).first() if size else []
+    held, own = found[:size], found[size:]
     main = max(range(size), key=lambda i: shares[i], default=0)
-    if not size or not held[main]:
-        return rows.withColumn("rate", F.lit(1.0))
-    target = [min(s * held[main] / shares[main], MAX_RATE * h) for s, h in zip(shares, held)]
+    if not size or not held[main] or not shares[main]:
+        return rows.withColumn("rate", F.lit(1.0)), [float(s > 0) for s in shares]
+    asked = [s * held[main] / shares[main] for s in shares]
+    target = [t if o or not t else h for t, o, h in zip(asked, own, held)]
     rows = rows.withColumn("rate", F.lit(1.0))
-    for turn in range(1, STEPS + 1):
+    least, turn, improved = float("inf"), 0, 0
+    while True:
         now = rows.agg(*[F.sum(F.col("rate") * n * p) for p in part]).first()
-        if max(abs(a - t) for a, t in zip(now, target)) < TOLERANCE * sum(target):
+        miss = max(abs(a - t) for a, t in zip(now, target))
+        if miss < 0.99 * least:
+            least, improved = miss, turn
+        if miss < TOLERANCE * sum(target) or turn - improved >= STALLED:
             break
         change = reduce(Column.__add__, [p * F.lit((a - t) / h) for p, a, t, h in zip(part, now, target, held) if h])
         rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - change))
+        turn += 1
         if turn % 20 == 0:
             rows = materialize(rows)
-    return rows
+    near = TOLERANCE * sum(asked)
+    return rows, [(t - a) / t if t and abs(t - a) > near else 0.0 for a, t in zip(now, asked)]
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """Rows (key, n_tokens, domains, rate), one per row of ``docs``.
+    """Rows (key, n_tokens, domains, rate, missing), one per row of ``docs``.
 
     ``labelled`` holds texts with their ``domain``; ``shares`` maps domains to
     their part of all tokens, and domains it lacks get none.  ``domains`` maps
     each domain to the document's probability.  Null texts have no tokens and the
     rate that a text without terms earns.  Without labelled texts every rate is 1.
+
+    ``missing``, the same in every row, tells which domains can't supply their
+    share: it maps them to the part of it that is missing.
     """
     bare, weights = fit_domains(labelled, text=text)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = materialize(domain_posteriors(rows, bare, weights))
-    rated = solve_rates(rows, [shares.get(d, 0.0) for d in bare])
+    rated, missed = solve_rates(rows, [shares.get(d, 0.0) for d in bare])
+    missing = {d: 1.0 for d, s in shares.items() if s and d not in bare} | {d: m for d, m in zip(bare, missed) if m}
+    if missing:
+        logger.warning("domains that can't supply their share, and the part missing: %s", missing)
     names = F.lit(list(bare)) if bare else F.array().cast("array<string>")
     return rated.select(F.col("key").alias(key), "n_tokens",
-                        F.map_from_arrays(names, F.col("domains").cast("array<double>")).alias("domains"), "rate")
+                        F.map_from_arrays(names, F.col("domains").cast("array<double>")).alias("domains"), "rate",
+                        F.map_from_arrays(F.array(*map(F.lit, missing)).cast("array<string>"),
+                                          F.array(*map(F.lit, missing.values())).cast("array<double>")).alias("missing"))
 
 
 def copies(rate: Column, key: str, seed: int = 11) -> Column:

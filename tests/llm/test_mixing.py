@@ -32,6 +32,17 @@ def test_expected_tokens_meet_the_targets(spark):
     assert abs((law.rate * law.n_tokens).sum() / law.n_tokens.sum() - 1) < 0.05
 
 
+def test_scarce_domains_are_repeated_and_absent_ones_reported(spark):
+    labelled = _docs(spark)
+    found = mixing_rates(_docs(spark, (100, 300, 4)), labelled, SHARES).toPandas()
+    mass = {d: sum(r * n * p[d] for r, n, p in zip(found.rate, found.n_tokens, found.domains)) for d in SHARES}
+    for domain, share in SHARES.items():
+        assert abs(mass[domain] / sum(mass.values()) - share) < 0.003
+    assert found.rate.max() > 5 and not found.missing[0]
+    missing = mixing_rates(_docs(spark, (100, 300, 0)), labelled, SHARES | {"poems": 0.1}).first().missing
+    assert set(missing) == {"code", "poems"} and missing["code"] > 0.9
+
+
 def test_posteriors_follow_the_text(spark):
     docs = _docs(spark)
     found = {r.doc_id: r for r in mixing_rates(docs, docs.filter("doc_id % 2 = 0"), SHARES).collect()}
