@@ -52,24 +52,20 @@ def _weighted(labelled: DataFrame) -> DataFrame:
             .withColumn("weight", F.lit(total) / (F.lit(2.0) * F.col("_c"))).drop("_c"))
 
 
-# Below this many players, a class is dealt round-robin over the folds so that
-# every fold (and every training set) holds some of it.
-_DEAL_LIMIT = 1000
-
-
-def _assign_folds(lab: DataFrame, per_class, k: int) -> DataFrame:
-    """Fold per labelled player: a hash of the name for large classes, and
-    an even deal in hash order for small classes (a small class has few
-    rows, so numbering it in one window is cheap)."""
-    small = [r["label"] for r in per_class if r["count"] < _DEAL_LIMIT]
-    hashed = F.pmod(F.xxhash64("user_name"), F.lit(k)).cast("int")
-    if not small:
-        return lab.withColumn("fold", hashed)
-    w = Window.partitionBy("label").orderBy(F.xxhash64("user_name"), "user_name")
-    few = lab.where(F.col("label").isin(small)).withColumn(
-        "fold", ((F.row_number().over(w) - 1) % k).cast("int"))
-    many = lab.where(~F.col("label").isin(small)).withColumn("fold", hashed)
-    return few.unionByName(many)
+def _assign_folds(lab: DataFrame, k: int) -> DataFrame:
+    """Fold per labelled player: each class is dealt evenly in hash order, so
+    that every fold (and every training set) holds some of it.  Players are
+    numbered within ranges of the hash, after the players of lower ranges, so a
+    large class is numbered by many tasks."""
+    ranged = lab.withColumn("_hash", F.xxhash64("user_name")).withColumn("_range", F.shiftright("_hash", 52))
+    earlier = ranged.groupBy("label", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "label", "_range", F.coalesce(F.sum("_n").over(
+            Window.partitionBy("label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_earlier"))
+    within = F.row_number().over(Window.partitionBy("label", "_range").orderBy("_hash", "user_name"))
+    return (ranged.withColumn("_within", within).join(F.broadcast(earlier), ["label", "_range"])
+            .withColumn("fold", ((F.col("_earlier") + F.col("_within") - 1) % k).cast("int"))
+            .drop("_hash", "_range", "_within", "_earlier"))
 
 
 def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def fit_and_score(features: DataFrame, labels: DataFrame, folds: int = 5,
     k = max(2, min(folds, smallest)) if len(per_class) == 2 else 0
     if k == 0:
         raise ValueError("need labelled players of both classes to learn a model")
-    lab = _weighted(_assign_folds(lab, per_class, k)).cache()
+    lab = _weighted(_assign_folds(lab, k)).cache()
     scored = []
     for i in range(k):
         m = _pipeline().fit(lab.where(F.col("fold") != i))
