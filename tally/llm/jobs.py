@@ -5,13 +5,14 @@ Each function takes (spark, base) and reads whole tables below ``base``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (language, likelihood, mixing, neighbours, order_minhash, pieces, quality, simhash, token_files,
-                       toxicity)
+from tally.llm import (language, likelihood, mixing, neighbours, order_minhash, pieces, quality, repeats, simhash,
+                       spelling, token_files, toxicity, vector_codes)
 from tally.session import job_dir
 from tally.sources.tables import read_table
 
@@ -125,3 +126,29 @@ def document_likelihoods(spark: SparkSession, base: str, tokenizer_dir: str | No
     scored = likelihood.score_texts(docs, _piece_model(tokenizer_dir), "training")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, base, "documents"))
+    n_bytes = F.octet_length("text").cast("long")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_of(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every vector, its error, and the error of all vectors with its label."""
+    codes, books = vector_codes.compress(read_table(spark, base, "embeddings"))
+    digits = F.transform("entry", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0"))
+    coded = codes.select("row.vec_id", "row.label", F.array_join(digits, "").alias("code"),
+                         F.aggregate("distance", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = coded.groupBy(F.col("label").alias("other")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("other"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The usual form of every word of the documents."""
+    words = spelling.words_of(read_table(spark, base, "documents"))
+    return spelling.group_variants(spelling.vocabulary(words))
