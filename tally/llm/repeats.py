@@ -7,7 +7,8 @@ share that much with another are sorted:
 1. Every string is filed under one of its own GRAM-byte parts, the one with the
    least hash.  Equal strings pick the same part, neighbouring strings mostly
    share theirs, so one text in about forty positions is kept.
-2. Parts that occur once in all texts are dropped.
+2. Parts that occur once in all texts are dropped, and so are whole texts that
+   an earlier document holds.
 3. What is left is cut into pieces: the suffix from the part on, and the bytes
    before it that its strings need.  Sampled splitters range-partition the
    suffixes by their leading bytes; each bucket sorts its strings and marks all
@@ -37,8 +38,11 @@ GRAM = 24
 # Parts that occur more often are sorted string by string.
 COMMON = 10_000
 
-_SLICE = 1 << 19
-_INDEX = np.uint64((1 << 20) - 1)
+# Bytes hashed at once, few enough for their arrays to stay in a core's cache.
+_SLICE = 1 << 15
+_INDEX = np.uint64((1 << 16) - 1)
+# Bytes of text cut into pieces at once; only a longer text takes more.
+_TEXT_BYTES = 1 << 22
 _NO_ID = -(1 << 63)
 
 
@@ -108,36 +112,74 @@ def _flag(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return joined.withColumn("listed", listed).drop("spot", "bits")
 
 
+def _equal_before(pieces: list[bytes], seen: dict[bytes, int]) -> np.ndarray:
+    """For each piece the number under which the first equal one was ``seen``."""
+    numbers = range(len(seen), len(seen) + len(pieces))
+    return np.fromiter(map(seen.setdefault, pieces, numbers), np.int64, len(pieces))
+
+
+def _small_slices(table: pa.Table) -> Iterator[pa.Table]:
+    """Slices of at most _TEXT_BYTES of text, or of one row."""
+    ends = np.cumsum(pc.binary_length(table["text"]).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        end = max(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TEXT_BYTES, side="right"), at + 1)
+        yield table.slice(at, end - at)
+        at = end
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     """Cut the strings of the parts listed with each text out of it.
 
     A row holds the suffix from the part on (``lead``), the bytes ``before`` it,
-    and how many leading bytes its strings have in common (``depth``)."""
+    and how many leading bytes its strings have in common (``depth``).  A piece
+    that an earlier text of the same batch has is a repeat already: a negative
+    depth tells the number of its strings, and ``lead`` just deals it out."""
+    names = ["id", "tag", "start", "before", "lead", "depth"]
+
+    def cut(table: pa.Table, parts: np.ndarray, common: np.ndarray, seen: dict[bytes, int]) -> Iterator[list]:
+        data, offsets = text_bytes(table["text"].combine_chunks())
+        first, count, at, part = filed_strings(data, offsets)
+        kept = np.isin(part, parts)
+        first, count, at, part = first[kept], count[kept], at[kept], part[kept]
+        text, row = data.tobytes(), np.searchsorted(offsets, first, side="right") - 1
+        numbers = np.arange(len(seen), len(seen) + len(first))
+        known = _equal_before([text[i:j] for i, j in zip(first, first + count + WINDOW - 1)], seen) != numbers
+
+        begins = known & ~((np.diff(first, prepend=-1) == np.roll(count, 1)) & (np.diff(row, prepend=-1) == 0)
+                           & np.roll(known, 1))
+        spots = np.flatnonzero(begins)
+        if len(spots):
+            totals = np.add.reduceat(np.where(known, count, 0), spots)
+            deal = (first[spots] * 0x9E3779B1 + table["id"].to_numpy()[row[spots]]).tobytes()
+            yield [row[spots], first[spots] - offsets[row[spots]], [b""] * len(spots),
+                   [deal[i:i + 8] for i in range(0, len(deal), 8)], -totals]
+
+        first, count, at, row, single = (x[~known] for x in (first, count, at, row, np.isin(part, common)))
+        steps = np.where(single, count, 1)
+        step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
+        row, single, first = np.repeat(row, steps), np.repeat(single, steps), np.repeat(first, steps) + step
+        count, at = np.where(single, 1, np.repeat(count, steps)), np.where(single, first, np.repeat(at, steps))
+        for a in range(0, len(first), 10_000):
+            i, j, k = (x[a:a + 10_000] for x in (first, at, first + count + WINDOW - 1))
+            yield [row[a:a + 10_000], i - offsets[row[a:a + 10_000]], [text[x:y] for x, y in zip(i, j)],
+                   [text[x:y] for x, y in zip(j, k)], np.where(single[a:a + 10_000], WINDOW, GRAM)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            first, count, at, part = filed_strings(data, offsets)
+            table = pa.Table.from_batches([batch]).sort_by([("id", "ascending"), ("tag", "ascending")])
+            same = [np.diff(table[c].to_numpy(), prepend=0) == 0 for c in ("id", "tag")]
+            table = table.filter(pa.array(~(same[0] & same[1]) | (np.arange(len(same[0])) == 0)))
             parts, common = (np.unique(pc.list_flatten(batch.column(c)).to_numpy(zero_copy_only=False).view(np.uint64))
                              for c in ("parts", "common"))
-            kept = np.isin(part, parts)
-            first, count, at, single = first[kept], count[kept], at[kept], np.isin(part[kept], common)
-            steps = np.where(single, count, 1)
-            step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
-            single = np.repeat(single, steps)
-            first, count = np.repeat(first, steps) + step, np.where(single, 1, np.repeat(count, steps))
-            at = np.where(single, first, np.repeat(at, steps))
-            rows = np.searchsorted(offsets, first, side="right") - 1
-            text, stop = data.tobytes(), first + count + WINDOW - 1
-            for a in range(0, len(first), 10_000):
-                b = slice(a, a + 10_000)
-                taken = pa.array(rows[b])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(taken), batch.column("tag").take(taken),
-                     pa.array(first[b] - offsets[rows[b]]),
-                     pa.array([text[i:j] for i, j in zip(first[b], at[b])], pa.binary()),
-                     pa.array([text[i:j] for i, j in zip(at[b], stop[b])], pa.binary()),
-                     pa.array(np.where(single[b], WINDOW, GRAM).astype(np.int32))],
-                    names=["id", "tag", "start", "before", "lead", "depth"])
+            seen: dict[bytes, int] = {}
+            for part in _small_slices(table):
+                for row, start, before, lead, depth in cut(part, parts, common, seen):
+                    taken = pa.array(row)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["id"].combine_chunks().take(taken), part["tag"].combine_chunks().take(taken),
+                         pa.array(start), pa.array(before, pa.binary()), pa.array(lead, pa.binary()),
+                         pa.array(depth.astype(np.int32))], names=names)
 
     return docs.mapInArrow(run, "id long, tag long, start long, before binary, lead binary, depth int")
 
@@ -146,25 +188,30 @@ def _mark(table: pa.Table, known: int) -> tuple[np.ndarray, ...]:
     """Runs (row, start, count) of strings in sorted pieces that equal one of an
     earlier piece; the first ``known`` rows are only compared with."""
     texts = pc.binary_join_element_wise(table["before"], table["lead"], b"").combine_chunks()
-    data, offsets = text_bytes(texts.cast(pa.large_binary()).view(pa.large_string()))
-    counts = np.diff(offsets) - WINDOW + 1
-    rows = np.repeat(np.arange(len(counts)), counts)
-    step = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = np.stack([table[c].to_numpy() for c in ("id", "tag", "start")], axis=1)
+    counts = pc.binary_length(texts).to_numpy() - WINDOW + 1
+    equal = _equal_before(texts.to_pylist(), {})
+    alone = np.flatnonzero(equal == np.arange(len(equal)))
+    whole = np.flatnonzero((place != place[equal]).any(axis=1) & (np.arange(len(equal)) >= known))
+
+    data, offsets = text_bytes(texts.take(pa.array(alone)).cast(pa.large_binary()).view(pa.large_string()))
+    rows = np.repeat(np.arange(len(alone)), counts[alone])
+    step = np.arange(len(rows)) - np.repeat(np.cumsum(counts[alone]) - counts[alone], counts[alone])
     strings = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[offsets[rows] + step]
     strings = np.ascontiguousarray(strings).view(f"S{WINDOW}").ravel()
     order = np.argsort(strings, kind="stable")
     strings = strings[order]
     new = np.concatenate([[True], strings[1:] != strings[:-1]])
     head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    place = [table[c].to_numpy() for c in ("id", "tag", "start")]
-    same = (place[2][rows[order]] + step[order] == place[2][rows[head]] + step[head])
-    for column in place[:2]:
-        same &= column[rows[order]] == column[rows[head]]
+    rows = alone[rows]
+    starts = place[rows, 2] + step
+    other = (place[rows[order], :2] != place[rows[head], :2]).any(axis=1) | (starts[order] != starts[head])
     repeated = np.zeros(len(rows), bool)
-    repeated[order] = ~same
+    repeated[order] = other
     spots = np.flatnonzero(repeated & (rows >= known))
     new = np.flatnonzero((np.diff(spots, prepend=-2) != 1) | (np.diff(rows[spots], prepend=-1) != 0))
-    return rows[spots[new]], place[2][rows[spots[new]]] + step[spots[new]], np.diff(new, append=len(spots))
+    return (np.concatenate([whole, rows[spots[new]]]), np.concatenate([place[whole, 2], starts[spots[new]]]),
+            np.concatenate([counts[whole], np.diff(new, append=len(spots))]))
 
 
 _MARKS = "id long, tag long, start long, count long, bucket int, string binary, last boolean"
@@ -180,22 +227,28 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     schema = pa.schema([("id", pa.int64()), ("tag", pa.int64()), ("start", pa.int64()), ("count", pa.int64()),
                         ("bucket", pa.int32()), ("string", pa.binary()), ("last", pa.bool_())])
 
+    def settled(table: pa.Table, starts: pa.Array, counts: pa.Array) -> Iterator[pa.RecordBatch]:
+        n = table.num_rows
+        yield from pa.table([table["id"], table["tag"], starts, counts.cast(pa.int64()), pa.array([bucket] * n, pa.int32()),
+                             pa.nulls(n, pa.binary()), pa.nulls(n, pa.bool_())], schema=schema).to_batches()
+
     def marks(table: pa.Table, known: int) -> Iterator[pa.RecordBatch]:
         if table.num_rows > known:
             rows, starts, counts = _mark(table, known)
-            taken = pa.array(rows)
-            yield from pa.table([table["id"].take(taken), table["tag"].take(taken), pa.array(starts), pa.array(counts),
-                                 pa.array([bucket] * len(rows), pa.int32()), pa.nulls(len(rows), pa.binary()),
-                                 pa.nulls(len(rows), pa.bool_())], schema=schema).to_batches()
+            yield from settled(table.take(pa.array(rows)), pa.array(starts), pa.array(counts))
 
     def edge(row: dict, last: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{**row, "count": 1, "bucket": bucket, "string": row["lead"], "last": last}],
                                           schema=schema)
 
     for batch in batches:
-        if not batch.num_rows:
-            continue
         table = pa.Table.from_batches([batch])
+        passed = table.filter(pc.less(table["depth"], 0))
+        if passed.num_rows:
+            yield from settled(passed, passed["start"], pc.negate(passed["depth"]))
+        table = table.filter(pc.greater(table["depth"], 0))
+        if not table.num_rows:
+            continue
         if last is None and table["depth"][0].as_py() == WINDOW:
             yield edge(table.slice(0, 1).to_pylist()[0], last=False)
         table = table if held is None else pa.concat_tables([held, table])
@@ -215,22 +268,34 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield edge(last, last=True)
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Rows (id, tag, start, count) with all strings of the texts that a document
+    with a smaller id holds as a whole."""
+    rows = docs.select("id", "tag", F.unhex(F.sha2("text", 256)).alias("digest"),
+                       (F.octet_length("text") - WINDOW + 1).cast("long").alias("count")).filter("count > 0")
+    firsts = rows.groupBy("digest").agg(F.min("id").alias("id"))
+    return rows.join(firsts, ["digest", "id"], "left_anti").select("id", "tag", F.lit(0).cast("long").alias("start"), "count")
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (id, tag, start, count) of starts of repeated strings in ``docs``
     (id, tag, text)."""
-    parts = _parts_of_texts(docs)
+    copies = materialize(_copies(docs))
+    flagged = _flag(docs, copies)
+    parts = _parts_of_texts(flagged.filter("not listed").drop("listed").unionByName(
+        flagged.filter("listed").drop("listed").join(copies, ["id", "tag"], "left_anti")))
     often = parts.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
     listed = materialize(parts.join(often, "part").groupBy("id").agg(
         F.collect_set("part").alias("parts"), F.collect_set(F.when(F.col("n") > COMMON, F.col("part"))).alias("common")))
     texts = _flag(docs, listed).filter("listed").select("id", "tag", "text").join(listed, "id")
-    lead, single = F.expr("substring(lead, 1, depth)"), F.col("depth") == WINDOW
+    lead, single = F.expr("if(depth > 0, substring(lead, 1, depth), lead)"), F.col("depth") == WINDOW
     places = [F.when(single, F.col(c)) for c in ("id", "tag", "start")]
     marks = materialize(_pieces(texts).repartitionByRange(lead, *places)
                         .sortWithinPartitions(lead, "id", "tag", "start").mapInArrow(_sorted_bucket, _MARKS))
     before = marks.filter("last").select(F.col("string").alias("other"), F.col("bucket").alias("earlier"))
     crossing = marks.filter("not last").join(
         before, (F.col("string") == F.col("other")) & (F.col("earlier") < F.col("bucket")), "left_semi")
-    return marks.filter("last is null").unionByName(crossing).select("id", "tag", "start", "count")
+    return marks.filter("last is null").unionByName(crossing).select("id", "tag", "start", "count").unionByName(copies)
 
 
 def _cut_out(docs: DataFrame) -> DataFrame:
