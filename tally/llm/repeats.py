@@ -7,8 +7,7 @@ share that much with another are sorted:
 1. Every string is filed under one of its own GRAM-byte parts, the one with the
    least hash.  Equal strings pick the same part, neighbouring strings mostly
    share theirs, so one text in about forty positions is kept.
-2. Parts that occur once in all texts are dropped, and so are whole texts that
-   an earlier document holds.
+2. Parts that occur once in all texts are dropped.
 3. What is left is cut into pieces: the suffix from the part on, and the bytes
    before it that its strings need.  Sampled splitters range-partition the
    suffixes by their leading bytes; each bucket sorts its strings and marks all
@@ -86,15 +85,25 @@ def filed_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _small_slices(table: pa.Table) -> Iterator[pa.Table]:
+    """Slices of at most _TEXT_BYTES of text, or of one row."""
+    ends = np.cumsum(pc.binary_length(table["text"]).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        end = max(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TEXT_BYTES, side="right"), at + 1)
+        yield table.slice(at, end - at)
+        at = end
+
+
 def _parts_of_texts(docs: DataFrame) -> DataFrame:
     """Rows (id, part): the hashes under which the strings of a text are filed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+        for texts in (part for batch in batches for part in _small_slices(pa.Table.from_batches([batch]))):
+            data, offsets = text_bytes(texts["text"].combine_chunks())
             first, _, _, part = filed_strings(data, offsets)
             rows = np.searchsorted(offsets, first, side="right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(part.view(np.int64))],
-                                             names=["id", "part"])
+            yield pa.RecordBatch.from_arrays(
+                [texts["id"].combine_chunks().take(pa.array(rows)), pa.array(part.view(np.int64))], names=["id", "part"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, part long")
 
@@ -118,16 +127,6 @@ def _equal_before(pieces: list[bytes], seen: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(seen.setdefault, pieces, numbers), np.int64, len(pieces))
 
 
-def _small_slices(table: pa.Table) -> Iterator[pa.Table]:
-    """Slices of at most _TEXT_BYTES of text, or of one row."""
-    ends = np.cumsum(pc.binary_length(table["text"]).to_numpy(), dtype=np.int64)
-    at = 0
-    while at < len(ends):
-        end = max(np.searchsorted(ends, (ends[at - 1] if at else 0) + _TEXT_BYTES, side="right"), at + 1)
-        yield table.slice(at, end - at)
-        at = end
-
-
 def _pieces(docs: DataFrame) -> DataFrame:
     """Cut the strings of the parts listed with each text out of it.
 
@@ -268,22 +267,10 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield edge(last, last=True)
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    """Rows (id, tag, start, count) with all strings of the texts that a document
-    with a smaller id holds as a whole."""
-    rows = docs.select("id", "tag", F.unhex(F.sha2("text", 256)).alias("digest"),
-                       (F.octet_length("text") - WINDOW + 1).cast("long").alias("count")).filter("count > 0")
-    firsts = rows.groupBy("digest").agg(F.min("id").alias("id"))
-    return rows.join(firsts, ["digest", "id"], "left_anti").select("id", "tag", F.lit(0).cast("long").alias("start"), "count")
-
-
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (id, tag, start, count) of starts of repeated strings in ``docs``
     (id, tag, text)."""
-    copies = materialize(_copies(docs))
-    flagged = _flag(docs, copies)
-    parts = _parts_of_texts(flagged.filter("not listed").drop("listed").unionByName(
-        flagged.filter("listed").drop("listed").join(copies, ["id", "tag"], "left_anti")))
+    parts = _parts_of_texts(docs)
     often = parts.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
     listed = materialize(parts.join(often, "part").groupBy("id").agg(
         F.collect_set("part").alias("parts"), F.collect_set(F.when(F.col("n") > COMMON, F.col("part"))).alias("common")))
@@ -295,7 +282,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     before = marks.filter("last").select(F.col("string").alias("other"), F.col("bucket").alias("earlier"))
     crossing = marks.filter("not last").join(
         before, (F.col("string") == F.col("other")) & (F.col("earlier") < F.col("bucket")), "left_semi")
-    return marks.filter("last is null").unionByName(crossing).select("id", "tag", "start", "count").unionByName(copies)
+    return marks.filter("last is null").unionByName(crossing).select("id", "tag", "start", "count")
 
 
 def _cut_out(docs: DataFrame) -> DataFrame:
