@@ -21,9 +21,9 @@ from tally.operators import text as tx
 from tally.session import job_dir, ship_library
 from tally.sources import kafka as kf
 from tally.functions.time import window_start
-from tally.sources.tables import arrival_position, read_table_stream
+from tally.sources.tables import arrival_position, read_table, read_table_stream
 from tally.streaming import runner
-from tally.streaming.panes import latest_panes
+from tally.streaming.panes import latest_panes, team_panes
 
 log = logging.getLogger("tally.streaming")
 
@@ -115,23 +115,46 @@ def run_user_totals(spark: SparkSession, base_dir: str, job_path: str | None = N
         F.max_by("total_score", "batch_id").alias("total_score"))
 
 
-def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                   interval: str | None = None, max_files_per_trigger: int | None = None,
-                   timeout_s: float | None = None):
-    """The live team leaderboard: cumulative panes appended with their
-    timing and processing time to table ``leaderboard_team``.  Returns the
-    latest pane per team and window (or, with ``interval``, the running
-    query).  Totals are a streaming aggregate that never expires, so messages
-    count in whatever order batches hold them, and a hot team is summed by many
-    tasks."""
+def run_team_pane_history(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                          interval: str | None = None, max_files_per_trigger: int | None = None,
+                          finish: bool = True, timeout_s: float | None = None):
+    """The live team leaderboard: every pane appended, with its processing time,
+    to table ``leaderboard_team``.
+
+    Returns the table's panes or, with ``interval``, the query, which then runs
+    until it is stopped.  ``finish`` says that the input ends here: the clock runs
+    on until all panes are out.  Without it a later run on the same ``job_path``
+    goes on as if there had been no stop.
+    """
     path = _path(spark, "leaderboard_team", job_path)
-    src = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger)
-    q = runner.start(_window_totals(src.dropDuplicates(["msg_id"])), f"{path}/checkpoint",
-                     sink=_pane_batches(path), output_mode="update", interval=interval)
+    if not runner.path_exists(spark, f"{path}/clock"):
+        spark.createDataFrame([], "publish_time timestamp").write.parquet(f"{path}/clock")
+
+    def start():
+        messages = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger).dropDuplicates(["msg_id"])
+        clock = spark.readStream.schema("publish_time timestamp").parquet(f"{path}/clock")
+        return runner.start(team_panes(valid_event_stream(messages), clock, ARRIVAL_DELAY), f"{path}/checkpoint",
+                            sink=runner.batch_writer(f"{path}/table"), interval=interval)
+
+    query = start()
     if interval:
-        return q
-    runner.drain(q, timeout_s)
-    return latest_panes(runner.read_batches(spark, f"{path}/table"))
+        return query
+    runner.drain(query, timeout_s)
+    if finish:
+        # The last pane of any window comes within its length and lateness.
+        over = F.max("publish_time") + F.expr("INTERVAL 1 DAY")
+        read_table(spark, base_dir, "score_messages").agg(over.alias("publish_time")).write.mode("append").parquet(
+            f"{path}/clock")
+        runner.drain(start(), timeout_s)
+    return runner.read_batches(spark, f"{path}/table").select(
+        "team", "window_start", "pane_seq", "timing", "pane_time", "total_score")
+
+
+def run_team_panes(spark: SparkSession, base_dir: str, job_path: str | None = None,
+                   max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
+    """The latest pane per team and window of the live team leaderboard."""
+    return latest_panes(run_team_pane_history(spark, base_dir, job_path, None, max_files_per_trigger,
+                                              timeout_s=timeout_s))
 
 
 def run_team_milestones(spark: SparkSession, base_dir: str, threshold: int = 5000,
@@ -408,125 +431,3 @@ def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str |
     run_clean_team_score(spark, base_dir, job_path=path, timeout_s=timeout_s)
     return runner.read_batches(spark, f"{path}/alerts").select(
         "window_start", "user_name", "total_score", "mean_total", "teams")
-
-
-def _window_totals(messages: DataFrame, window: str = "60 minutes",
-                   lateness: str = "120 minutes") -> DataFrame:
-    """``team, window_start, total, late, arrived``: the score of the counted
-    messages, whether one arrived after the window end, and the newest arrival.
-    Messages that don't count share a row without team and window."""
-    ev = msg.with_lateness_bound(msg.parse_messages(messages), window, lateness)
-    counted = F.col("reject_reason").isNull() & F.col("counted")
-    return ev.groupBy(F.when(counted, F.col("team")).alias("team"),
-                      F.when(counted, F.col("window_start")).alias("window_start")).agg(
-        F.sum(F.col("score").cast("long")).alias("total"),
-        F.max(F.col("publish_time") >= F.col("window_end")).alias("late"),
-        F.max("publish_time").alias("arrived"))
-
-
-def _pane_batches(path: str, window: str = "60 minutes", lateness: str = "120 minutes",
-                  early_every: str = "5 minutes", late_every: str = "10 minutes"):
-    """``foreachBatch`` sink turning changed window totals into leaderboard
-    panes.
-
-    Each micro-batch brings the totals that it changed.  They meet what the
-    panes so far have told, which the previous batch left in the job folder,
-    and one projection decides the panes of every key: an ON_TIME (or LATE)
-    pane when arrivals have passed the window end, EARLY and LATE panes at most
-    once per cadence, and no more waiting once arrivals have passed the window
-    end plus the lateness.
-    """
-    from tally.functions.time import duration_micros
-    win_us = duration_micros(window)
-    late_us = duration_micros(lateness)
-    early_us = duration_micros(early_every)
-    late_every_us = duration_micros(late_every)
-    keys = ["team", "window_start"]
-    state_schema = ("team string, window_start timestamp, total bigint, fired boolean, "
-                    "late boolean, seq int, last_emit bigint, pending boolean")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = runner.latest_batch_before(spark, f"{path}/state", batch_id)
-        if prev is not None:
-            state = spark.read.parquet(f"{path}/state/batch_id={prev}")
-            mark = spark.read.parquet(f"{path}/mark/batch_id={prev}").first()["arrived"]
-        else:
-            state, mark = spark.createDataFrame([], state_schema), None
-        batch.persist()
-        try:
-            sums = batch.where(F.col("window_start").isNotNull()).select(
-                *keys, F.col("total").alias("_sum"), F.col("late").alias("_late_sum"))
-            arrived = batch.agg(F.max("arrived")).first()[0]
-            if mark is not None and (arrived is None or arrived < mark):
-                arrived = mark
-            delay_us = duration_micros(ARRIVAL_DELAY)
-
-            def watermark(t):
-                return (F.lit(None).cast("long") if t is None
-                        else F.lit(int(t.timestamp() * 1_000_000)) - F.lit(delay_us))
-            # The batch acts on the arrivals earlier batches saw, then, as the
-            # query would right after it, on the arrivals including its own.
-            wm, wm2 = watermark(mark), watermark(arrived)
-            now = F.unix_micros(F.current_timestamp())
-            j = state.join(sums, keys, "full").withColumn("_had", F.col("total").isNotNull())
-            wend = F.unix_micros("window_start") + F.lit(win_us)
-            total0 = F.coalesce("total", F.lit(0).cast("long"))
-            late0 = F.coalesce("late", F.lit(False))
-            fire = (~F.coalesce("fired", F.lit(False))) & F.coalesce(wm >= wend, F.lit(False))
-            j = (j.withColumn("_fire_pane", fire & F.col("_had"))
-                 .withColumn("_fired", F.coalesce("fired", F.lit(False)) | fire)
-                 .withColumn("_total", F.coalesce("_sum", total0))
-                 .withColumn("_late", F.coalesce("_late_sum", late0))
-                 .withColumn("_pending", (F.coalesce("pending", F.lit(False)) & ~F.col("_fire_pane"))
-                             | F.col("_sum").isNotNull())
-                 .withColumn("_last", F.when(F.col("_fire_pane"), now)
-                             .otherwise(F.coalesce("last_emit", F.lit(-(1 << 62)).cast("long"))))
-                 .withColumn("_cadence", F.when(F.col("_fired"), F.lit(late_every_us))
-                             .otherwise(F.lit(early_us)))
-                 .withColumn("_emit", F.col("_pending") & (now - F.col("_last") >= F.col("_cadence")))
-                 .withColumn("_fire2", ~F.col("_fired") & F.coalesce(wm2 >= wend, F.lit(False)))
-                 .withColumn("_fired2", F.col("_fired") | F.col("_fire2"))
-                 .withColumn("_pending2", F.col("_pending") & ~F.col("_emit") & ~F.col("_fire2"))
-                 .withColumn("_expired", F.coalesce(wm2 >= wend + F.lit(late_us), F.lit(False)))
-                 .withColumn("_final", F.col("_expired") & F.col("_pending2"))
-                 .withColumn("_seq0", F.coalesce("seq", F.lit(0)))
-                 .withColumn("_seq1", F.col("_seq0") + F.col("_fire_pane").cast("int"))
-                 .withColumn("_seq2", F.col("_seq1") + F.col("_emit").cast("int"))
-                 .withColumn("_seq3", F.col("_seq2") + F.col("_fire2").cast("int"))
-                 .persist())
-            timing = F.when(F.col("_late"), "LATE").otherwise("ON_TIME")
-            fire_panes = j.where("_fire_pane").select(
-                *keys, total0.alias("total_score"),
-                F.when(late0, "LATE").otherwise("ON_TIME").alias("timing"),
-                F.col("_seq1").alias("pane_seq"))
-            data_panes = j.where("_emit").select(
-                *keys, F.col("_total").alias("total_score"),
-                F.when(F.col("_late"), "LATE").when(F.col("_fired"), "ON_TIME")
-                .otherwise("EARLY").alias("timing"), F.col("_seq2").alias("pane_seq"))
-            fire2_panes = j.where("_fire2").select(
-                *keys, F.col("_total").alias("total_score"), timing.alias("timing"),
-                F.col("_seq3").alias("pane_seq"))
-            last_panes = j.where("_final").select(
-                *keys, F.col("_total").alias("total_score"), timing.alias("timing"),
-                (F.col("_seq3") + 1).alias("pane_seq"))
-            panes = (fire_panes.unionByName(data_panes).unionByName(fire2_panes)
-                     .unionByName(last_panes))
-            (panes.withColumn("pane_seq", F.col("pane_seq").cast("int"))
-             .withColumn("processing_time", F.current_timestamp())
-             .write.mode("overwrite").parquet(f"{path}/table/batch_id={batch_id}"))
-            emitted = F.col("_emit") | F.col("_fire2") | F.col("_final")
-            new_state = j.select(
-                *keys, F.col("_total").alias("total"), F.col("_fired2").alias("fired"),
-                F.col("_late").alias("late"),
-                (F.col("_seq3") + F.col("_final").cast("int")).cast("int").alias("seq"),
-                F.when(emitted, now).otherwise(F.col("_last")).alias("last_emit"),
-                (F.col("_pending2") & ~F.col("_final")).alias("pending"))
-            new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
-            j.unpersist()
-            spark.createDataFrame([(arrived,)], "arrived timestamp").write.mode("overwrite").parquet(
-                f"{path}/mark/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return sink

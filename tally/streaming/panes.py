@@ -1,119 +1,133 @@
-"""Live team leaderboard panes: cumulative totals per team and event-time
-window, emitted early, on time and late.
-
-Spark's built-in windowed aggregates drop late rows by event time and have no
-notion of an on-time pane, so the panes are a small state machine per
-(team, window) run by ``applyInPandasWithState``.  The watermark follows the
-arrival time (``publish_time``): a window's ON_TIME pane fires once arrivals
-pass its end, messages keep counting until its end plus the allowed lateness,
-and then the state is dropped.  Every pane carries the cumulative total.
+"""Live team leaderboard: every update of the total per team and hourly window.
+
+Arrival time (``publish_time``) is the only clock.  Each update, a pane, holds the
+total of all messages that arrived before its ``pane_time``:
+
+* EARLY, a few minutes after the first message no pane has told yet, while the
+  window is open;
+* ON_TIME, once, at the window's end;
+* LATE, some minutes after the first untold message that arrived later, and at
+  the latest when the window stops accepting messages.
+
+Totals and untold messages are kept in Spark's keyed state, and an event-time
+timer wakes each team and window when its next pane is due.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tally.functions.time import duration_micros, window_start
+from tally.functions.time import duration_micros
+from tally.operators.messages import DEFAULT_ALLOWED_LATENESS, with_lateness_bound
+from tally.session import ship_library
 
-PANE_SCHEMA = ("team string, window_start timestamp, total_score bigint, timing string, "
-               "pane_seq int")
-STATE_SCHEMA = "total long, fired boolean, late boolean, seq int, last_emit long, pending boolean"
+_STATE = "total bigint, seq int, last bigint, late boolean, times array<bigint>, scores array<bigint>"
+_NEVER = -(1 << 62)
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+class WindowTotal:
+    """The panes of one team and window; all times are in microseconds.
 
+    A message that is read after a pane which should have held it counts in the
+    next one, as if it had arrived at the time of that pane."""
 
-def pane_function(window_ms: int, lateness_ms: int, early_every_ms: int, late_every_ms: int):
-    """The per-(team, window) state function.
+    def __init__(self, end: int, close: int, early: int, late: int, state: tuple | None = None):
+        self.end, self.close, self.early_after, self.late_after = end, close, early, late
+        total, seq, last, is_late, times, scores = state or (0, 0, _NEVER, False, [], [])
+        self.total, self.seq, self.last, self.late = total, seq, last, is_late
+        self.untold = list(zip(times, scores))
 
-    Panes are labelled by what they contain: ``EARLY`` before arrivals pass
-    the window end, ``ON_TIME`` when they do, and ``LATE`` once a message
-    that arrived after the window end has been counted.  Early and late
-    panes are emitted at most once per cadence; rows held back are reported
-    by the next pane, at the latest when the window expires.
-    """
+    def state(self) -> tuple:
+        return (self.total, self.seq, self.last, self.late, [t for t, _ in self.untold], [s for _, s in self.untold])
+
+    def add(self, messages: list[tuple[int, int]]) -> None:
+        self.untold = sorted(self.untold + messages)
+
+    def due(self) -> int | None:
+        """When the next pane is due, if one is."""
+        first = max(self.untold[0][0], self.last) if self.untold else None
+        if first is not None and first + self.early_after < self.end:
+            return first + self.early_after
+        if self.last < self.end and (self.seq or first is not None and first < self.end):
+            return self.end
+        return None if first is None else min(first + self.late_after, self.close)
+
+    def panes(self, now: int) -> Iterator[tuple[int, str, int, int]]:
+        """The panes (number, timing, time, total) due until ``now``."""
+        while (at := self.due()) is not None and at <= now:
+            told = [m for m in self.untold if m[0] < at]
+            self.untold = self.untold[len(told):]
+            self.total += sum(score for _, score in told)
+            self.late |= any(time >= self.end for time, _ in told)
+            self.seq, self.last = self.seq + 1, at
+            yield self.seq, "EARLY" if at < self.end else "LATE" if self.late else "ON_TIME", at, self.total
+
+
+class PaneProcessor(StatefulProcessor):
+    """Keeps a ``WindowTotal`` per team and window in the state store."""
+
+    def __init__(self, window: int, lateness: int, early: int, late: int):
+        self.window, self.lateness, self.cadence = window, lateness, (early, late)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.kept = handle.getValueState("window_total", _STATE)
 
-    def fn(key, batches, state):
-        team, wstart = key
-        wend = _ms(wstart) + window_ms
-        expiry = wend + lateness_ms
-        wm = state.getCurrentWatermarkMs()
-        now = int(time.time() * 1000)
-        if not state.exists and wm >= expiry:
+    def _advance(self, key, messages: list[tuple[int, int]], now_ms: int) -> Iterator[Row]:
+        team, start = key
+        if start is None:
             return
-        if state.exists:
-            total, fired, late, seq, last_emit, pending = state.get
-        else:
-            total, fired, late, seq, last_emit, pending = 0, False, False, 0, -(1 << 62), False
-        panes = []
-
-        def emit(timing):
-            nonlocal seq, last_emit, pending
-            seq += 1
-            last_emit = now
-            pending = False
-            panes.append((team, wstart, total, timing, seq))
-
-        if not fired and wm >= wend:
-            fired = True
-            if state.exists:
-                emit("LATE" if late else "ON_TIME")
-        if not state.hasTimedOut:
-            for pdf in batches:
-                ok = pdf["publish_ms"] < expiry
-                if ok.any():
-                    total += int(pdf.loc[ok, "score"].sum())
-                    late = late or bool((pdf.loc[ok, "publish_ms"] >= wend).any())
-                    pending = True
-            if pending and now - last_emit >= (late_every_ms if fired else early_every_ms):
-                emit("LATE" if late else ("ON_TIME" if fired else "EARLY"))
-        if wm >= expiry:
-            if pending:
-                emit("LATE" if late else "ON_TIME")
-            if state.exists:
-                state.remove()
-        else:
-            state.update((total, fired, late, seq, last_emit, pending))
-            state.setTimeoutTimestamp(expiry if fired else wend)
-        if panes:
-            yield pd.DataFrame(panes, columns=["team", "window_start", "total_score", "timing",
-                                               "pane_seq"])
-
-    return fn
-
-
-def team_panes(events: DataFrame, window: str = "60 minutes", lateness: str = "120 minutes",
-               early_every: str = "5 minutes", late_every: str = "10 minutes") -> DataFrame:
-    """Panes ``team, window_start, total_score, timing, pane_seq`` from a
-    stream of valid events with ``team, score, ts, publish_time``.
-
-    The stream must carry a watermark on ``publish_time`` (arrival time, as
-    ``message_stream`` sets it).  Readers take the highest ``pane_seq`` per
-    team and window.
+        end = start + self.window
+        window = WindowTotal(end, end + self.lateness, *self.cadence, self.kept.get())
+        window.add(messages)
+        for seq, timing, at, total in window.panes(now_ms * 1000):
+            yield Row(team=team, start=start, pane_seq=seq, timing=timing, at=at, total_score=total)
+        self.kept.update(window.state())
+        if (due := window.due()) is not None:
+            self.handle.registerTimer(-(-due // 1000))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        messages = [(row.arrived, row.score) for row in rows]
+        yield from self._advance(key, messages, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
+
+
+def team_panes(events: DataFrame, clock: DataFrame, delay: str, window: str = "60 minutes",
+               lateness: str = DEFAULT_ALLOWED_LATENESS, early_every: str = "5 minutes",
+               late_every: str = "10 minutes") -> DataFrame:
+    """All panes of a stream of valid events (``team, score, ts, publish_time``).
+
+    ``clock`` is a stream of arrival times without messages (``publish_time``),
+    which lets time go on when no messages come.  Arrivals may be out of order by
+    ``delay`` without any pane missing them.
     """
-    window_ms = duration_micros(window) // 1000
-    lateness_ms = duration_micros(lateness) // 1000
-    fn = pane_function(window_ms, lateness_ms, duration_micros(early_every) // 1000,
-                       duration_micros(late_every) // 1000)
-    keyed = (events
-             .select("team", window_start(F.col("ts"), window).alias("window_start"),
-                     F.col("score").cast("long").alias("score"),
-                     (F.unix_micros("publish_time") / 1000).cast("long").alias("publish_ms"),
-                     "publish_time"))
-    return keyed.groupBy("team", "window_start").applyInPandasWithState(
-        fn, PANE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    ship_library(events.sparkSession)
+    counted = with_lateness_bound(events, window, lateness).where("counted")
+    rows = counted.select("team", F.unix_micros("window_start").alias("start"), F.col("score").cast("long").alias("score"),
+                          "publish_time")
+    ticks = clock.select(F.lit(None).cast("string").alias("team"), F.lit(None).cast("long").alias("start"),
+                         F.lit(None).cast("long").alias("score"), "publish_time")
+    # Only the watermark needs the time column: without it in the grouped rows,
+    # Spark drops none of them for their age.
+    timed = rows.unionByName(ticks).withWatermark("publish_time", delay).select(
+        "team", "start", "score", F.unix_micros("publish_time").alias("arrived"))
+    processor = PaneProcessor(*map(duration_micros, (window, lateness, early_every, late_every)))
+    panes = timed.groupBy("team", "start").transformWithState(
+        processor, "team string, start long, pane_seq int, timing string, at long, total_score long", "Append", "EventTime")
+    return panes.select("team", F.timestamp_micros("start").alias("window_start"), "pane_seq", "timing",
+                        F.timestamp_micros("at").alias("pane_time"), "total_score")
 
 
 def latest_panes(panes: DataFrame) -> DataFrame:
-    """The last pane of each team and window (cumulative, so it holds the
-    total)."""
-    last = panes.groupBy("team", "window_start").agg(
-        F.max_by(F.struct("total_score", "timing"), "pane_seq").alias("p"))
-    return last.select("team", "window_start", F.col("p.total_score").alias("total_score"),
-                       F.col("p.timing").alias("timing"))
+    """The last pane of each team and window, which holds its full total."""
+    last = panes.groupBy("team", "window_start").agg(F.max_by(F.struct("total_score", "timing"), "pane_seq").alias("p"))
+    return last.select("team", "window_start", "p.total_score", "p.timing")

@@ -74,6 +74,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """The highest ``batch_id=N`` folder under ``path`` with N below
     ``batch_id``, or None.  A replayed batch thus reads the state its

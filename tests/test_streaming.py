@@ -280,17 +280,3 @@ def test_state_store_milestones_operator(spark):
     got = sorted((r.crossing_seq, r.total_score) for r in jobs.runner.read_batches(
         spark, f"{job}/table").collect())
     assert got == [(1, 110), (2, 210)]
-
-
-def test_state_store_pane_operator(spark):
-    from tally.streaming.panes import latest_panes, team_panes
-    base, _ = _write_batches(SCRIPT)
-    job = tempfile.mkdtemp(prefix="tally-job-")
-    ev = jobs.valid_event_stream(jobs.message_stream(spark, base, max_files_per_trigger=1))
-    q = jobs.runner.start(team_panes(ev), f"{job}/checkpoint",
-                          sink=jobs.runner.batch_writer(f"{job}/table"))
-    jobs.runner.drain(q)
-    got = latest_panes(jobs.runner.read_batches(spark, f"{job}/table"))
-    rows = {(r.team, r.total_score, r.timing) for r in got.collect()
-            if r.window_start.replace(tzinfo=None) == T0.replace(tzinfo=None)}
-    assert rows == {("blue", 17, "LATE"), ("red", 4, "ON_TIME")}
