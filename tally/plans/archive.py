@@ -3,7 +3,7 @@ physical line, ``log_file, line_no, line``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.parsing import EVENT_ZONE
@@ -12,8 +12,8 @@ from tally.functions.time import format_local, local_date
 from tally.operators import events as ev
 from tally.operators.outliers import iterative_outliers
 from tally.operators.sessions import DEFAULT_GAP_MINUTES, session_summary, sessions
-from tally.sinks.text import labelled_line, write_text
-from tally.sources.tables import read_table, spread
+from tally.sinks.text import labelled_line, read_window_lines, write_text, write_windowed_text
+from tally.sources.tables import read_table, read_text_lines, spread
 
 TABLE = "score_log"
 
@@ -92,9 +92,12 @@ def hourly_team_score(spark: SparkSession, base_dir: str,
 
 
 def render_hourly_team_score(totals: DataFrame) -> DataFrame:
-    return totals.select(labelled_line([
-        ("team", "team"), ("total_score", "total_score"),
-        ("window_start", format_local(F.col("window_start"), EVENT_ZONE))]).alias("value"))
+    return totals.select(hourly_team_line().alias("value"))
+
+
+def hourly_team_line() -> Column:
+    return labelled_line([("team", "team"), ("total_score", "total_score"),
+                          ("window_start", format_local(F.col("window_start"), EVENT_ZONE))])
 
 
 def hourly_user_totals(spark: SparkSession, base_dir: str, window: str = ev.HOUR) -> DataFrame:
@@ -230,6 +233,31 @@ def write_labelled_text(spark: SparkSession, base_dir: str, output: str | None =
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
+def hourly_score_files(spark: SparkSession, input: str | list[str], output: str | None = None,
+                       start_min: str = ev.DEFAULT_START_MIN, stop_min: str = ev.DEFAULT_STOP_MIN,
+                       window: str = ev.HOUR, num_shards: int = 3,
+                       observation: Observation | None = None) -> DataFrame:
+    """Turn game log files into text files of team totals, one file set of
+    ``num_shards`` files per window, and return the lines as read back.
+
+    ``input`` is a path or glob, or several, of UTF-8 event lines ended by a line
+    feed, a carriage return or both.  Each total becomes a line ``team: T,
+    total_score: N, window_start: S`` in Los Angeles time.  ``observation``
+    receives the number of ``rows`` and of those ``rejected``.  Running again with
+    the same ``output`` (by default a fresh job folder) replaces each window's files.
+    """
+    from tally.functions.time import duration_micros
+    from tally.session import job_dir
+    path = output or job_dir(spark, "hourly_score_files")
+    events, _ = ev.split_valid(ev.parse_events(read_text_lines(spark, input), "value"), observation)
+    totals = ev.sum_per_key(ev.with_window(ev.filter_time_range(events, start_min, stop_min), window),
+                            "team", "window_start")
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(duration_micros(window)))
+    lines = totals.select("window_start", end.alias("window_end"), hourly_team_line().alias("value"))
+    write_windowed_text(lines, path, num_shards)
+    return read_window_lines(spark, path).select("window_start", "window_end", "shard", "line")
+
+
 def load_score_archive(spark: SparkSession, base_dir: str, table: str | None = None,
                        batches: list[list[str]] | None = None) -> DataFrame:
     """Load log files into a typed event table partitioned by ``event_date``,

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tally.operators import text as tx
 from tally.operators.quality import expect_rows
 from tally.operators.ranking import top_k, top_k_per_group
-from tally.sinks.text import (WINDOW_DIR_FORMAT, read_windowed_text, write_text,
-                              write_windowed_text)
+from tally.sinks.text import read_window_lines, write_text, write_windowed_text
 from tally.session import job_dir
-from tally.sources.tables import read_table, spread
+from tally.sources.tables import read_table, read_text_lines, spread
 
 LINES = "corpus_lines"
 MESSAGES = "text_messages"
@@ -26,10 +25,13 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, LINES))
 
 
-def word_count(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def word_count(spark: SparkSession, base_dir: str, output: str | None = None,
+               input: str | list[str] | None = None) -> DataFrame:
     """Occurrences of every word over all lines; with ``output`` also
-    written as ``word: count`` lines."""
-    counts = tx.count_words(_lines(spark, base_dir))
+    written as ``word: count`` lines.  ``input`` names text files by path or
+    glob to count instead of the table."""
+    lines = read_text_lines(spark, input).withColumnRenamed("value", "line") if input else _lines(spark, base_dir)
+    counts = tx.count_words(lines)
     if output:
         write_text(tx.format_counts(counts), output)
     return counts
@@ -172,17 +174,5 @@ def windowed_text_files(spark: SparkSession, base_dir: str, output: str | None =
     counts = text_window_counts(_distinct_text_messages(spark, base_dir), window)
     lines = counts.withColumn("value", F.concat_ws(": ", "word", F.col("count").cast("string")))
     write_windowed_text(lines, output, num_shards)
-    return read_back_windowed(spark, output, num_shards)
-
-
-def read_back_windowed(spark: SparkSession, path: str, num_shards: int) -> DataFrame:
-    """Lines of a windowed file set with their window bounds and shard."""
-    back = read_windowed_text(spark, path)
-    bounds = F.split(F.col("window"), "--")
-    # Folder bounds are UTC wall-clock times; the appended zone makes the
-    # parse independent of the session time zone.
-    fmt = WINDOW_DIR_FORMAT + "X"
-    return back.select(
-        F.to_timestamp(F.concat(bounds[0], F.lit("Z")), fmt).alias("window_start"),
-        F.to_timestamp(F.concat(bounds[1], F.lit("Z")), fmt).alias("window_end"),
-        "shard", F.lit(num_shards).alias("num_shards"), "line")
+    return read_window_lines(spark, output).select(
+        "window_start", "window_end", "shard", F.lit(num_shards).alias("num_shards"), "line")

@@ -3,13 +3,15 @@
 ``write_text`` writes one line per row in any number of shards.
 ``write_windowed_text`` writes one file set per window, located by the full
 window start and end (so files of different days never collide), with exactly
-``num_shards`` files per window.  Spark's file commit protocol makes each
-write atomic, and windowed writes overwrite only the windows they carry, so a
-replayed batch rewrites its windows instead of adding lines twice.
+``num_shards`` files per window.  All file sets are written aside first, then each
+takes the place of its window's earlier one as a whole, so a rerun, also with
+another number of shards, never leaves lines twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,46 +63,46 @@ def write_windowed_text(df: DataFrame, path: str, num_shards: int = 1,
     """Write one file set per window under ``path/window=START--END/shard=i``.
 
     ``df`` has ``window_start``, ``window_end`` and ``value``.  Each
-    (window, shard) is written by one task as one file.  Shards that receive
-    no line get an empty file afterwards, so every window has exactly
-    ``num_shards`` files; only the folder names of the windows written are
-    brought to the driver for that.
+    (window, shard) is written by one task as one file, and shards that receive
+    no line get an empty file, so every window has exactly ``num_shards`` files.
+    Windows of earlier runs that ``df`` doesn't hold stay.  A file set that is
+    replaced moves to ``path/_replaced-RUN``, which no reader looks into.
     """
     if num_shards < 1:
         raise ValueError("num_shards must be at least 1")
-    spark = df.sparkSession
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    staged = f"{path}/_staged-{run}"
     rows = df.select(window_folder(F.col("window_start"), F.col("window_end")).alias("window"),
                      shard_of(F.col(value), num_shards).alias("shard"),
                      F.col(value).alias("value"))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.repartition("window", "shard")
-         .write.mode("overwrite").partitionBy("window", "shard")
-         .option("lineSep", "\n").text(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    _fill_empty_shards(spark, path, num_shards)
-
-
-def _fill_empty_shards(spark: SparkSession, path: str, num_shards: int) -> None:
-    # Lists the written window folders (file-system metadata, one entry per
-    # window) instead of recomputing the rows, and adds an empty file for
-    # each shard that received no line.
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path
-    root = hpath(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("window=")):
-            continue
-        present = {c.getPath().getName() for c in fs.listStatus(st.getPath())}
-        for s in range(num_shards):
-            if f"shard={s}" not in present:
-                d = hpath(st.getPath(), f"shard={s}")
-                fs.mkdirs(d)
-                fs.create(hpath(d, "part-empty.txt")).close()
+    (rows.repartition("window", "shard").write.partitionBy("window", "shard")
+     .option("lineSep", "\n").text(staged))
+    _publish_windows(spark, staged, path, f"{path}/_replaced-{run}", num_shards)
+
+
+def _publish_windows(spark: SparkSession, staged: str, path: str, replaced: str, num_shards: int) -> None:
+    """Complete the staged file sets with empty shards, then move each to its
+    place.  Only folder names, one per window, come to the driver."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source, target) -> None:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+    windows = [st.getPath() for st in fs.listStatus(hpath(staged)) if st.getPath().getName().startswith("window=")]
+    for window in windows:
+        for shard in range(num_shards):
+            folder = hpath(window, f"shard={shard}")
+            if not fs.exists(folder):
+                fs.create(hpath(folder, "part-empty.txt")).close()
+    for window in windows:
+        place = hpath(path, window.getName())
+        if fs.exists(place):
+            move(place, hpath(replaced, window.getName()))
+        move(window, place)
+    fs.delete(hpath(staged), True)
 
 
 def read_windowed_text(spark: SparkSession, path: str) -> DataFrame:
@@ -111,3 +113,13 @@ def read_windowed_text(spark: SparkSession, path: str) -> DataFrame:
                     F.col("shard").cast("int").alias("shard"),
                     F.col("value").alias("line"),
                     F.col("_metadata.file_path").alias("file")))
+
+
+def read_window_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_windowed_text``, with the window's bounds as times."""
+    bounds = F.split(F.col("window"), "--")
+    # Folder bounds are UTC wall-clock times; the appended zone makes the
+    # parse independent of the session time zone.
+    start, end = (F.to_timestamp(F.concat(bounds[i], F.lit("Z")), WINDOW_DIR_FORMAT + "X") for i in (0, 1))
+    return read_windowed_text(spark, path).select(
+        start.alias("window_start"), end.alias("window_end"), "shard", "line", "file")
