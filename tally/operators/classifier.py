@@ -45,6 +45,14 @@ def _pipeline() -> Pipeline:
                            regParam=0.01, maxIter=100)])
 
 
+def _fit(labelled: DataFrame) -> PipelineModel:
+    """A fitted pipeline without its training summary, which holds on to the
+    session and can't be sent to tasks once the session has observed a metric."""
+    model = _pipeline().fit(labelled)
+    model.stages[-1]._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def _weighted(labelled: DataFrame) -> DataFrame:
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
     total = labelled.count()
@@ -89,9 +97,9 @@ def fit_and_score(features: DataFrame, labels: DataFrame, folds: int = 5,
     lab = _weighted(_assign_folds(lab, k)).cache()
     scored = []
     for i in range(k):
-        m = _pipeline().fit(lab.where(F.col("fold") != i))
+        m = _fit(lab.where(F.col("fold") != i))
         scored.append(_score(m, lab.where(F.col("fold") == i)).select("user_name", "p_robot"))
-    full = _pipeline().fit(lab)
+    full = _fit(lab)
     if model_path:
         full.write().overwrite().save(model_path)
     unlabelled = features.join(lab.select("user_name"), "user_name", "left_anti")
