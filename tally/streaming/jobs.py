@@ -23,6 +23,7 @@ from tally.sources import kafka as kf
 from tally.functions.time import window_start
 from tally.sources.tables import arrival_position, read_table, read_table_stream
 from tally.streaming import runner
+from tally.streaming.closed_windows import closed_session_means, closed_window_sums
 from tally.streaming.panes import latest_panes, team_panes
 
 log = logging.getLogger("tally.streaming")
@@ -52,6 +53,18 @@ def message_stream(spark: SparkSession, base_dir: str, table: str = "score_messa
     return s.withWatermark("publish_time", ARRIVAL_DELAY)
 
 
+def _run(spark: SparkSession, base_dir: str, path: str, table: str, start, finish: bool, timeout_s: float | None) -> None:
+    """Run the query that ``start(clock)`` starts to the end of its input, and with
+    ``finish`` once more with a clock that has run on until every window closed."""
+    def query():
+        return runner.drain(start(runner.clock_stream(spark, f"{path}/clock")), timeout_s)
+
+    query()
+    if finish:
+        runner.tick(read_table(spark, base_dir, table).agg(F.max("publish_time")), f"{path}/clock")
+        query()
+
+
 def valid_event_stream(messages: DataFrame) -> DataFrame:
     """Valid events of a distinct-message stream, with ``reject_reason``
     dropped."""
@@ -127,25 +140,15 @@ def run_team_pane_history(spark: SparkSession, base_dir: str, job_path: str | No
     goes on as if there had been no stop.
     """
     path = _path(spark, "leaderboard_team", job_path)
-    if not runner.path_exists(spark, f"{path}/clock"):
-        spark.createDataFrame([], "publish_time timestamp").write.parquet(f"{path}/clock")
 
-    def start():
+    def start(clock: DataFrame):
         messages = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger).dropDuplicates(["msg_id"])
-        clock = spark.readStream.schema("publish_time timestamp").parquet(f"{path}/clock")
         return runner.start(team_panes(valid_event_stream(messages), clock, ARRIVAL_DELAY), f"{path}/checkpoint",
                             sink=runner.batch_writer(f"{path}/table"), interval=interval)
 
-    query = start()
     if interval:
-        return query
-    runner.drain(query, timeout_s)
-    if finish:
-        # The last pane of any window comes within its length and lateness.
-        over = F.max("publish_time") + F.expr("INTERVAL 1 DAY")
-        read_table(spark, base_dir, "score_messages").agg(over.alias("publish_time")).write.mode("append").parquet(
-            f"{path}/clock")
-        runner.drain(start(), timeout_s)
+        return start(runner.clock_stream(spark, f"{path}/clock"))
+    _run(spark, base_dir, path, "score_messages", start, finish, timeout_s)
     return runner.read_batches(spark, f"{path}/table").select(
         "team", "window_start", "pane_seq", "timing", "pane_time", "total_score")
 
@@ -232,20 +235,14 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
 
 def run_text_window_counts(spark: SparkSession, base_dir: str, job_path: str | None = None,
                            window: str = "5 minutes", tolerance: str = "30 minutes",
-                           num_shards: int = 1, timeout_s: float | None = None) -> DataFrame:
+                           num_shards: int = 1, finish: bool = True, timeout_s: float | None = None) -> DataFrame:
     """Streaming word counts per window of publish time.  Windows are
     emitted once, after arrivals pass their end plus ``tolerance``, and each
     is written as its own file set of ``word: count`` lines; returns the
-    counts of the windows emitted so far."""
+    counts.  ``finish`` closes the windows that are open at the end of the input;
+    without it a later run on the same ``job_path`` goes on with them."""
     from tally.sinks.text import write_windowed_text
     path = _path(spark, "streaming_word_count", job_path)
-    s = (read_table_stream(spark, base_dir, "text_messages")
-         .withWatermark("publish_time", tolerance)
-         .dropDuplicates(["msg_id", "publish_time"]))
-    toks = tx.tokenize(s.withColumn("_w", F.window("publish_time", window)), "data", ["_w"])
-    counts = (toks.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                      "word", "count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -257,8 +254,16 @@ def run_text_window_counts(spark: SparkSession, base_dir: str, job_path: str | N
         finally:
             batch.unpersist()
 
-    runner.drain(runner.start(counts, f"{path}/checkpoint", sink=sink), timeout_s)
-    return runner.read_batches(spark, f"{path}/counts").drop("batch_id")
+    def start(clock: DataFrame):
+        texts = runner.add_clock(read_table_stream(spark, base_dir, "text_messages"), clock, "publish_time")
+        messages = texts.withWatermark("publish_time", tolerance).dropDuplicates(["msg_id", "publish_time"])
+        toks = tx.tokenize(messages.withColumn("_w", F.window("publish_time", window)), "data", ["_w"])
+        counts = (toks.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
+                  .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "word", "count"))
+        return runner.start(counts, f"{path}/checkpoint", sink=sink)
+
+    _run(spark, base_dir, path, "text_messages", start, finish, timeout_s)
+    return runner.read_batches(spark, f"{path}/counts").select("window_start", "word", "count")
 
 
 def run_kafka_passthrough(spark: SparkSession, source: DataFrame, job_path: str | None = None,
@@ -295,19 +300,18 @@ def run_kafka_ingest(spark: SparkSession, source: DataFrame, job_path: str | Non
 
 
 def run_clean_team_score(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                         disorder: str = "0 minutes", weight: float = 2.5,
-                         timeout_s: float | None = None) -> DataFrame:
+                         disorder: str = "0 minutes", weight: float = 2.5, finish: bool = True,
+                         max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Hourly team totals without each hour's outliers, one emission per
-    window when it closes.  Each micro-batch holds every (user, team) sum of
+    window when it closes.  A message counts if it arrived before its window's
+    end plus ``disorder``.  Each micro-batch holds every (user, team) sum of
     the windows that closed in it; the sink flags outliers among them,
     appends clean team totals to ``game_stats_team`` and the flagged users
-    to ``alerts``, and logs the number of flagged user-windows."""
+    to ``alerts``, and logs the number of flagged user-windows.  ``finish``
+    closes the windows that are open at the end of the input; without it a later
+    run on the same ``job_path`` goes on with them."""
     from tally.operators import events as ev
-    from tally.streaming.closed_windows import closed_window_sums
-    ship_library(spark)
     path = _path(spark, "game_stats_team", job_path)
-    sums = closed_window_sums(valid_event_stream(message_stream(spark, base_dir)),
-                              disorder=disorder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -330,7 +334,12 @@ def run_clean_team_score(spark: SparkSession, base_dir: str, job_path: str | Non
         finally:
             batch.unpersist()
 
-    runner.drain(runner.start(sums, f"{path}/checkpoint", sink=sink), timeout_s)
+    def start(clock: DataFrame):
+        messages = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger).dropDuplicates(["msg_id"])
+        sums = closed_window_sums(valid_event_stream(messages), clock, lateness=disorder)
+        return runner.start(sums, f"{path}/checkpoint", sink=sink)
+
+    _run(spark, base_dir, path, "score_messages", start, finish, timeout_s)
     return runner.read_batches(spark, f"{path}/table").select("team", "window_start", "total_score")
 
 
@@ -390,36 +399,24 @@ def run_windowed_team_milestones(spark: SparkSession, base_dir: str, threshold:
     return run_team_milestones(spark, base_dir, threshold, job_path, windowed=True)
 
 
-def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None = None,
-                        timeout_s: float | None = None) -> DataFrame:
+def run_session_lengths(spark: SparkSession, base_dir: str, job_path: str | None = None, finish: bool = True,
+                        max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Mean session length per half-hour of session end, as a stream.
 
-    Final sessions are appended to ``sessions``; each batch also appends its
-    per-window session count and minute total with the processing time to
-    ``game_stats_sessions``.  Returns ``window_start, sessions,
-    mean_duration`` over the sessions decided so far.
+    Each half-hour is appended once, with the processing time, to table
+    ``game_stats_sessions`` when it closes.  ``finish`` closes those that are open
+    at the end of the input; without it a later run on the same ``job_path`` goes
+    on with them.
     """
-    from tally.streaming.sessions import closed_sessions
-    ship_library(spark)
     path = _path(spark, "game_stats_sessions", job_path)
-    sess = closed_sessions(valid_event_stream(message_stream(spark, base_dir)))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{path}/sessions/batch_id={batch_id}")
-            (batch.groupBy("window_start")
-             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("minutes").alias("minutes"))
-             .withColumn("processing_time", F.current_timestamp())
-             .write.mode("overwrite").parquet(f"{path}/game_stats_sessions/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+    def start(clock: DataFrame):
+        messages = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger).dropDuplicates(["msg_id"])
+        return runner.start(closed_session_means(valid_event_stream(messages), clock), f"{path}/checkpoint",
+                            sink=runner.batch_writer(f"{path}/game_stats_sessions"))
 
-    runner.drain(runner.start(sess, f"{path}/checkpoint", sink=sink), timeout_s)
-    parts = runner.read_batches(spark, f"{path}/game_stats_sessions")
-    return parts.groupBy("window_start").agg(
-        F.sum("sessions").alias("sessions"),
-        (F.sum("minutes") / F.sum("sessions")).alias("mean_duration"))
+    _run(spark, base_dir, path, "score_messages", start, finish, timeout_s)
+    return runner.read_batches(spark, f"{path}/game_stats_sessions").select("window_start", "sessions", "mean_duration")
 
 
 def run_live_outlier_alerts(spark: SparkSession, base_dir: str, job_path: str | None = None,

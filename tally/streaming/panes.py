@@ -24,6 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tally.functions.time import duration_micros
 from tally.operators.messages import DEFAULT_ALLOWED_LATENESS, with_lateness_bound
 from tally.session import ship_library
+from tally.streaming.runner import add_clock
 
 _STATE = "total bigint, seq int, last bigint, late boolean, times array<bigint>, scores array<bigint>"
 _NEVER = -(1 << 62)
@@ -106,19 +107,17 @@ def team_panes(events: DataFrame, clock: DataFrame, delay: str, window: str = "6
                late_every: str = "10 minutes") -> DataFrame:
     """All panes of a stream of valid events (``team, score, ts, publish_time``).
 
-    ``clock`` is a stream of arrival times without messages (``publish_time``),
-    which lets time go on when no messages come.  Arrivals may be out of order by
+    ``clock`` is a stream of arrival times without messages (``time``), which
+    lets time go on when no messages come.  Arrivals may be out of order by
     ``delay`` without any pane missing them.
     """
     ship_library(events.sparkSession)
     counted = with_lateness_bound(events, window, lateness).where("counted")
     rows = counted.select("team", F.unix_micros("window_start").alias("start"), F.col("score").cast("long").alias("score"),
                           "publish_time")
-    ticks = clock.select(F.lit(None).cast("string").alias("team"), F.lit(None).cast("long").alias("start"),
-                         F.lit(None).cast("long").alias("score"), "publish_time")
     # Only the watermark needs the time column: without it in the grouped rows,
     # Spark drops none of them for their age.
-    timed = rows.unionByName(ticks).withWatermark("publish_time", delay).select(
+    timed = add_clock(rows, clock, "publish_time").withWatermark("publish_time", delay).select(
         "team", "start", "score", F.unix_micros("publish_time").alias("arrived"))
     processor = PaneProcessor(*map(duration_micros, (window, lateness, early_every, late_every)))
     panes = timed.groupBy("team", "start").transformWithState(

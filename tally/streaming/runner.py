@@ -74,6 +74,27 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
+def clock_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of times (``time``) without any data, kept in folder ``path``.
+
+    Joined to a topic by a union, it lets the watermark go on when the topic has
+    come to its end, so that windows still open are closed."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], "time timestamp").write.parquet(path)
+    return spark.readStream.schema("time timestamp").parquet(path)
+
+
+def tick(last: DataFrame, path: str, after: str = "2 days") -> None:
+    """Let the clock in ``path`` go on until ``after`` the one time in ``last``."""
+    time = F.col(last.columns[0]) + F.expr(f"INTERVAL {after}")
+    last.select(time.alias("time")).filter("time is not null").write.mode("append").parquet(path)
+
+
+def add_clock(rows: DataFrame, clock: DataFrame, time: str) -> DataFrame:
+    """``rows`` and a row for each time of ``clock``, null but for column ``time``."""
+    return rows.unionByName(clock.select(F.col("time").alias(time)), allowMissingColumns=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

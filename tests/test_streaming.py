@@ -136,10 +136,7 @@ def test_clean_team_score_stream_equals_batch(spark):
     job = tempfile.mkdtemp(prefix="tally-job-")
     got = jobs.run_clean_team_score(spark, base, job_path=job)
     want = live.clean_team_score(spark, base)
-    # Windows still open at the end of the input are not decided yet.
-    last = spark.read.parquet(f"{base}/score_messages.parquet").agg({"publish_time": "max"}).first()[0]
-    closed = want.where(F.col("window_start") + F.expr("INTERVAL 62 MINUTES") <= F.lit(last))
-    assert multiset_difference(got, closed).count() == 0
+    assert multiset_difference(got, want.select(got.columns)).count() == 0
 
 
 def test_player_status_replay_leaves_table_unchanged(spark):
@@ -176,15 +173,15 @@ def test_stream_word_counts_emit_closed_windows_once(spark):
                [("m4", 50, "later words")]]
     base = _text_batches(batches)
     job = tempfile.mkdtemp(prefix="tally-job-")
-    got = jobs.run_text_window_counts(spark, base, job_path=job)
+    got = jobs.run_text_window_counts(spark, base, job_path=job, finish=False)
     rows = sorted((r.window_start.minute, r.word, r["count"]) for r in got.collect())
     # Windows 0-5 and 5-10 are closed once arrivals pass their end plus 30
     # minutes; the window of minute 50 is still open.
     assert rows == [(0, "cat", 1), (0, "dog", 1), (0, "the", 2), (5, "a", 1), (5, "cat", 1)]
-    again = jobs.run_text_window_counts(spark, base, job_path=job)
-    assert again.count() == got.count()
-    want = text.streaming_word_count(spark, base).where("window_start < timestamp'2024-01-01 00:10:00'")
-    assert multiset_difference(got.select(*want.columns), want).count() == 0
+    for _ in range(2):
+        got = jobs.run_text_window_counts(spark, base, job_path=job)
+        want = text.streaming_word_count(spark, base)
+        assert multiset_difference(got.select(*want.columns), want).count() == 0
     assert any(n.startswith("window=") for n in os.listdir(os.path.join(job, "files")))
 
 
@@ -209,10 +206,49 @@ def test_stream_session_means_equal_batch(spark):
     base, _ = _write_batches(rows)
     job = tempfile.mkdtemp(prefix="tally-job-")
     got = jobs.run_session_lengths(spark, base, job_path=job)
-    want = live.mean_session_length(spark, base).where("window_start < timestamp'2024-01-01 02:00:00'")
+    want = live.mean_session_length(spark, base)
     g = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in got.collect())
     w = sorted((r.window_start, r.sessions, round(r.mean_duration, 9)) for r in want.collect())
-    assert g == w and len(g) >= 1
+    assert g == w and len(g) == 2
+
+
+def _closed_once(spark, run, batches):
+    """Run a stream over one file at a time, stopping after each; the rows of the
+    table so far after every stop."""
+    base, folder = _write_batches(batches[:1])
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    seen = []
+    for i in range(1, len(batches) + 1):
+        got = run(spark, base, job_path=job, finish=i == len(batches))
+        seen.append(sorted(tuple(r) for r in got.collect()))
+        if i < len(batches):
+            add_batches(folder, batches[i:i + 1], i)
+    return base, seen
+
+
+# Hours and half-hours close between the files; the third file holds messages that
+# arrived before some in the second.
+DISORDERED = [
+    [_msg("navy", "blue", 3, 3, 5), _msg("sky", "blue", 5, 4, 5), _msg("scarlet", "red", 4, 28, 30)],
+    [_msg("navy", "blue", 90, 75, 76), _msg("scarlet", "red", 1, 70, 77)],
+    [_msg("sky", "blue", 7, 50, 55), _msg("navy", "blue", 2, 58, 59), _msg("navy", "blue", 8, 57, 62)],
+    [_msg("scarlet", "red", 2, 200, 201)], [_msg("scarlet", "red", 2, 203, 204)]]
+
+
+def test_clean_totals_survive_stops_and_disorder(spark):
+    base, seen = _closed_once(spark, jobs.run_clean_team_score, DISORDERED)
+    want = live.clean_team_score(spark, base)
+    assert seen[-1] == sorted((r.team, r.window_start, r.total_score) for r in want.collect())
+    assert all(set(a) <= set(b) for a, b in zip(seen, seen[1:]))
+    assert [len(rows) for rows in seen[:4]] == [0, 0, 0, 4]
+
+
+def test_session_means_survive_stops_and_disorder(spark):
+    base, seen = _closed_once(spark, jobs.run_session_lengths, DISORDERED)
+    want = live.mean_session_length(spark, base)
+    assert seen[-1] == sorted((r.window_start, r.sessions, r.mean_duration) for r in want.collect())
+    assert all(set(a) <= set(b) for a, b in zip(seen, seen[1:]))
+    assert len(seen[-2]) >= 3
 
 
 def test_redelivery_keeps_first_position(spark):
