@@ -2,8 +2,7 @@
 
 A word can be built from the pieces of an existing vocabulary in many ways.  Its
 probability is the sum over all of them, which a forward recursion in log space
-finds without listing them.  The vocabulary's own scores start the model;
-expectation-maximisation then fits them to the distinct training words.
+finds without listing them.  The pieces' probabilities are the vocabulary's own.
 
 Words seen in training are arcs of the lattice too: their counts, less a
 discount, carry most of the probability, and what the discount frees goes to
@@ -30,7 +29,6 @@ from tally.llm.texts import SPACES, map_texts
 from tally.session import materialize, ship_library
 
 DISCOUNT = 0.75
-EM_ROUNDS = 2
 # Words that every task looks up by itself.
 FREQUENT_WORDS = 200_000
 # Distinct words that a task counts before it hands them on.
@@ -55,42 +53,27 @@ class Spelling:
         # Every beginning of a piece, so that a search stops where none goes on.
         self.steps = {p[:n]: None for p in pieces for n in range(1, len(p))} | self.places
 
-    def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
-        """Log-sums over all ways to reach each position, and the pieces that end there."""
+    def score(self, word: str) -> float:
+        """The natural log of the probability of ``word``, a space before it."""
+        word = " " + word
         get, scores, n = self.steps.get, self.scores, len(word)
-        reached, arcs = [0.0] * (n + 1), [[] for _ in range(n + 1)]
+        reached, into = [0.0] * (n + 1), [[] for _ in range(n + 1)]
         for start in range(n + 1):
-            into = arcs[start]
-            if start and not into:
-                into.append((start - 1, -1, reached[start - 1] + scores[-1]))
-            if len(into) == 1:
-                reached[start] = into[0][2]
-            elif into:
-                top = max(a[2] for a in into)
-                reached[start] = top + log(sum([exp(a[2] - top) for a in into]))
+            ways = into[start]
+            if start and not ways:
+                reached[start] = reached[start - 1] + scores[-1]
+            elif len(ways) == 1:
+                reached[start] = ways[0]
+            elif ways:
+                top = max(ways)
+                reached[start] = top + log(sum([exp(way - top) for way in ways]))
             for end in range(start + 1, n + 1):
                 place = get(word[start:end], False)
                 if place is False:
                     break
                 if place is not None:
-                    arcs[end].append((start, place, reached[start] + scores[place]))
-        return reached, arcs
-
-    def score(self, word: str) -> float:
-        """The natural log of the probability of ``word``, a space before it."""
-        return self._forward(" " + word)[0][-1]
-
-    def add_expected(self, word: str, totals: np.ndarray) -> None:
-        """Add to ``totals`` how often the word is expected to use each piece."""
-        reached, arcs = self._forward(" " + word)
-        share = [0.0] * len(reached)
-        share[-1] = 1.0
-        for end in range(len(reached) - 1, 0, -1):
-            if share[end] > 0:
-                for start, place, value in arcs[end]:
-                    part = share[end] * exp(value - reached[end])
-                    totals[place] += part
-                    share[start] += part
+                    into[end].append(reached[start] + scores[place])
+        return reached[-1]
 
 
 def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
@@ -117,31 +100,6 @@ def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
             .mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def fit_spelling(words: DataFrame, model: str, rounds: int = EM_ROUNDS) -> Spelling:
-    """Fit piece probabilities to the distinct words of ``words`` with n > 0."""
-    vocabulary = load_pieces(model)
-    pieces = list(vocabulary.ids)
-    scores = np.array([s for _, s in vocabulary.ids.values()] + [vocabulary.unknown])
-    for _ in range(rounds):
-        spelling = Spelling(pieces, scores)
-
-        def run(batches: Iterator[pa.RecordBatch], spelling: Spelling = spelling) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(spelling.scores))
-            for batch in batches:
-                for word in batch.column(0).to_pylist():
-                    spelling.add_expected(word, totals)
-            used = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["place", "n"])
-
-        found = (words.filter("n > 0").select("word").mapInArrow(run, "place long, n double")
-                 .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-        # Pieces that no word uses keep a little of what the vocabulary gives them.
-        totals = np.exp(scores)
-        totals[found["place"].to_numpy(int)] += found["n"].to_numpy(float)
-        scores = np.log(totals / totals.sum())
-    return Spelling(pieces, scores)
-
-
 def score_texts(docs: DataFrame, model: str, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, training, n_tokens, n_known, train_tokens, base_score, score).
 
@@ -156,7 +114,8 @@ def score_texts(docs: DataFrame, model: str, training: str, key: str = "doc_id",
     ends = docs.filter(F.col(training)).count()
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     total, distinct = sums.n + ends, sums.v + (ends > 0)
-    spelling = fit_spelling(words, model)
+    vocabulary = load_pieces(model)
+    spelling = Spelling(list(vocabulary.ids), np.array([s for _, s in vocabulary.ids.values()] + [vocabulary.unknown]))
 
     def values(count: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         base = np.log10((count + 1) / (total + distinct + 1))
@@ -175,7 +134,7 @@ def score_texts(docs: DataFrame, model: str, training: str, key: str = "doc_id",
     frequent = valued.filter("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     places = {w: i for i, w in enumerate(frequent["word"])}
     base, score = frequent["base"].to_numpy(float), frequent["score"].to_numpy(float)
-    end_base, end_score = (float(v[0]) for v in values(np.array([float(ends)]), np.array([-700.0])))
+    end_base, end_score = (float(v[0]) for v in values(np.array([float(ends)]), np.array([vocabulary.unknown])))
 
     def look_up(texts: pa.Array) -> list:
         out = [[], [], [], [], []]

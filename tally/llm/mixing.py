@@ -25,11 +25,13 @@ logger = logging.getLogger("tally.mixing")
 # A term that every text has.
 ANY = "any text"
 MIN_DOCS = 15
+# So many labelled texts of a domain must hold a term for it to set the domain apart.
+MIN_OWN = 5
 # How far, in log-odds, a term must set a domain apart; less happens by chance.
 MIN_APART = 2.5
 MAX_TERMS = 4000
 # So many steps that bring the totals no closer show that the targets can't be met.
-STALLED = 20
+STALLED = 5
 # The largest miss, as a part of all tokens, that ends the search.
 TOLERANCE = 1e-4
 
@@ -56,7 +58,9 @@ def fit_domains(docs: DataFrame, domain: str = "domain", text: str = "text") ->
     log-odds of a text with none of the kept terms, and what each term adds.
 
     A term counts once per document.  Only the terms that set a domain apart the
-    most are kept, at most MAX_TERMS, each found in MIN_DOCS documents or more.
+    most are kept, at most MAX_TERMS, each found in MIN_DOCS documents or more and
+    in MIN_OWN of the domain.  A term's share in a domain leans towards its share in
+    all texts, so a domain with few labelled texts differs by what it holds alone.
     """
     rows = with_terms(docs.filter(F.col(domain).isNotNull()).select(
         F.col(domain).alias("domain"), F.coalesce(F.col(text), F.lit("")).alias("text")))
@@ -65,9 +69,11 @@ def fit_domains(docs: DataFrame, domain: str = "domain", text: str = "text") ->
     counts = rows.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("all"),
         *[F.count_if(F.col("domain") == d).alias(f"in{i}") for i, d in enumerate(sizes)])
-    inside = [(F.col(f"in{i}") + 1) / (n + 2) for i, n in enumerate(sizes.values())]
+    overall = (F.col("all") + 1) / (total + 2)
+    inside = [(F.col(f"in{i}") + 2 * overall) / (n + 2) for i, n in enumerate(sizes.values())]
     outside = [(F.col("all") - F.col(f"in{i}") + 1) / (total - n + 1) for i, n in enumerate(sizes.values())]
-    apart = F.array_max(F.array(*[F.log(a / b) for a, b in zip(inside, outside)]))
+    apart = F.array_max(F.array(*[F.when(F.col(f"in{i}") >= MIN_OWN, F.log(a / b))
+                                  for i, (a, b) in enumerate(zip(inside, outside))]))
     found = counts.filter((F.col("all") >= MIN_DOCS) & (F.col("term") != ANY)).select(
         "term", F.array(*inside).alias("shares"),
         apart.alias("apart"), (F.col("all") * apart).alias("use"))

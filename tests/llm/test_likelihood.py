@@ -21,19 +21,13 @@ def test_word_probability_sums_over_all_segmentations():
     scores = np.log([0.1, 0.2, 0.1, 0.2, 0.15, 0.15, 0.05, 0.05])
     spelling = Spelling(pieces, scores)
     word = " abab"
-    total, uses = 0.0, Counter()
+    total = 0.0
     for cuts in product([0, 1], repeat=len(word) - 1):
         at = [0] + [i + 1 for i, c in enumerate(cuts) if c] + [len(word)]
         parts = [word[a:b] for a, b in zip(at, at[1:])]
         if all(p in pieces for p in parts):
-            p = exp(sum(scores[pieces.index(x)] for x in parts))
-            total += p
-            for x in parts:
-                uses[x] += p
+            total += exp(sum(scores[pieces.index(x)] for x in parts))
     assert abs(exp(spelling.score("abab")) - total) < 1e-12
-    expected = np.zeros(len(scores))
-    spelling.add_expected("abab", expected)
-    assert np.allclose(expected[:-1], [uses[p] / total for p in pieces])
 
 
 @pytest.mark.parametrize("frequent", [3, 200_000])
@@ -63,5 +57,7 @@ def test_likelier_text_scores_higher(spark):
 
 def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(1, "some words", False, None), (2, None, False, None)], SCHEMA)
-    assert [r.n_known for r in score_texts(rows, PATH, "training").collect()] == [0, 0]
+    found = sorted(score_texts(rows, PATH, "training").collect(), key=lambda r: r.doc_id)
+    assert [r.n_known for r in found] == [0, 0]
+    assert -40 < found[0].score < found[1].score < 0
     assert score_texts(rows.limit(0), PATH, "training").count() == 0

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tally.llm.mixing import copies, mixing_rates
+from tally.llm.mixing import copies, fit_domains, mixing_rates
 
 SCHEMA = "doc_id long, text string, domain string, rate string"
 SHARES = {"law": 0.5, "news": 0.3, "code": 0.2}
@@ -65,3 +65,12 @@ def test_copies_meet_the_rate_on_average(spark):
     rows = spark.range(20_000).select(copies(F.lit(1.3), "id").alias("n"))
     assert {r.n for r in rows.distinct().collect()} == {1, 2}
     assert abs(rows.agg(F.avg("n")).first()[0] - 1.3) < 0.01
+
+
+def test_few_labelled_texts_set_no_terms_apart(spark):
+    docs = _docs(spark)
+    whole = set(fit_domains(docs)[1])
+    for few in (1, 3):
+        code = docs.filter("domain = 'code'").limit(few)
+        bare, weights = fit_domains(docs.filter("domain <> 'code'").unionByName(code))
+        assert len(bare) == 3 and set(weights) <= whole
