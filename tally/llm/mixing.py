@@ -30,7 +30,9 @@ MIN_OWN = 5
 # How far, in log-odds, a term must set a domain apart; less happens by chance.
 MIN_APART = 2.5
 MAX_TERMS = 4000
-# So many steps that bring the totals no closer show that the targets can't be met.
+# Gradient steps taken from one pass over the documents, at most.
+MOST_STEPS = 4096
+# So many passes that bring the totals no closer show that the targets can't be met.
 STALLED = 5
 # The largest miss, as a part of all tokens, that ends the search.
 TOLERANCE = 1e-4
@@ -113,8 +115,12 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[f
     domain that no document belongs to more likely than not can't supply its
     share and keeps what it has.  Each domain's squared miss is divided by the
     tokens it has; as posteriors add up to one, a gradient step of length one
-    then never overshoots, and a few steps suffice.  A document's step is per
-    token, so equal posteriors get equal rates.
+    then never overshoots.  A document's step is per token, so equal posteriors
+    get equal rates.
+
+    One pass over the documents adds up how steps move the totals as long as no
+    rate reaches zero, so many steps are taken from it at once; fewer, if rates that
+    did reach zero have led them astray.
     """
     n, size = F.col("n_tokens").cast("double"), len(shares)
     part = [F.get("domains", F.lit(i)) for i in range(size)]
@@ -127,16 +133,25 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[f
     asked = [s * held[main] / shares[main] for s in shares]
     target = [t if o or not t else h for t, o, h in zip(asked, own, held)]
     rows = rows.withColumn("rate", F.lit(1.0))
-    least, turn, improved = float("inf"), 0, 0
+    pairs = [F.sum(F.when(F.col("rate") > 0, n * p * q)) for p in part for q in part]
+    least, turn, improved, steps = float("inf"), 0, 0, MOST_STEPS
     while True:
-        now = rows.agg(*[F.sum(F.col("rate") * n * p) for p in part]).first()
+        sums = [x or 0.0 for x in rows.agg(*[F.sum(F.col("rate") * n * p) for p in part], *pairs).first()]
+        now, moves = sums[:size], [sums[size * (i + 1):size * (i + 2)] for i in range(size)]
         miss = max(abs(a - t) for a, t in zip(now, target))
         if miss < 0.99 * least:
             least, improved = miss, turn
+        else:
+            steps = max(1, steps // 16)
         if miss < TOLERANCE * sum(target) or turn - improved >= STALLED:
             break
-        change = reduce(Column.__add__, [p * F.lit((a - t) / h) for p, a, t, h in zip(part, now, target, held) if h])
-        rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - change))
+        change, reached = [0.0] * size, now
+        for _ in range(steps):
+            step = [(a - t) / h if h else 0.0 for a, t, h in zip(reached, target, held)]
+            change = [c + x for c, x in zip(change, step)]
+            reached = [a - sum(x * m[i] for x, m in zip(step, moves)) for i, a in enumerate(reached)]
+        less = reduce(Column.__add__, [p * F.lit(c) for p, c in zip(part, change)])
+        rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - less))
         turn += 1
         if turn % 20 == 0:
             rows = materialize(rows)
