@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -44,6 +44,18 @@ _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class _Store(dict):
+    """Keeps what ``make`` returns for each key asked for."""
+
+    def __init__(self, make: Callable[[str], bytes | None]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes | None:
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts like the tokenizer file at ``path``, word by word."""
 
@@ -51,52 +63,46 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes | None] = {}
-        self.marks: dict[str, bytes] = {}
+        # Texts may spell out special tokens, which cut a text before it is parted.
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # Words after a space, and lines, letters and marks without one.
+        self.words = _Store(self._encode_word)
+        self.parts = _Store(lambda part: self._encode_line(part, ""))
 
     def _encode(self, piece: str) -> bytes:
         return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _encode_word(self, word: str, lead: str = " ") -> bytes:
-        """The ids of ``lead``, a space or nothing, and ``word``."""
+    def _encode_word(self, word: str) -> bytes | None:
+        """The ids of a space and ``word``.  A word that is empty or starts with
+        white space continues the run before it and can't be encoded alone."""
+        if not word or word[0].isspace():
+            return None
         first, *rest = _LONE_BREAK.split(word)
-        return self._known("\n").join([self._encode_line(first, lead)] + [self._encode_line(r, "") for r in rest])
+        return self.parts["\n"].join([self._encode_line(first, " ")] + [self.parts[line] for line in rest])
 
     def _encode_line(self, word: str, lead: str) -> bytes:
+        """The ids of ``lead``, a space or nothing, and ``word``."""
         letters = word.rstrip(_MARKS)
         if not letters.isalpha():
             return self._encode(lead + word)
         if letters != word:
             # The tokenizer parts letters from the marks after them.
-            return self._encode_line(letters, lead) + self._known(word[len(letters):])
+            return (self.words if lead else self.parts)[letters] + self.parts[word[len(letters):]]
         # Letters, with a space before them or not, are one unit, which the BPE
         # model takes directly.
         unit = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return array("i", [t.id for t in self.tokenizer.model.tokenize("\u0120" + unit if lead else unit)]).tobytes()
 
-    def _known(self, marks: str) -> bytes:
-        if marks not in self.marks:
-            self.marks[marks] = self._encode(marks)
-        return self.marks[marks]
-
-    def _learn(self, word: str) -> None:
-        # A word that is empty or starts with white space continues the run
-        # before it and can't be encoded alone.
-        self.words[word] = None if not word or word[0].isspace() else self._encode_word(word)
-
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
+        if self.special.search(text):
+            return self._encode(text)
+        if len(self.words) + len(self.parts) > KEPT_WORDS:
+            self.words.clear()
+            self.parts.clear()
         first, *rest = text.split(" ")
-        try:
-            ids = [self.words[w] for w in rest]
-        except KeyError:
-            if len(self.words) > KEPT_WORDS:
-                self.words.clear()
-            for word in rest:
-                if word not in self.words:
-                    self._learn(word)
-            ids = [self.words[w] for w in rest]
+        ids = list(map(self.words.__getitem__, rest))
         if None in ids:
             first, *rest = _CUT.split(text)
             ids = [self._encode(" " + w) for w in rest]

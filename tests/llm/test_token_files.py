@@ -13,14 +13,13 @@ from tally.llm.token_files import WordEncoder, read_token_files, token_offsets,
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [None, "", " ", "  two  spaces ", "a\n b \nc\t d", "it's 12.5% of <|endoftext|> x", "été über 中文 字 🙂 é",
-         "  x   y", "one\x1c two \x85three", "word " * 50_000]
+         "  x   y", "a<|endoftext|><|endoftext|> b <|end", "end. end, end\nend.\nend end",
+         "one\x1c two \x85three", "word " * 50_000]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(PATH)
 
 
 def test_ids_equal_the_tokenizers(tokenizer):
