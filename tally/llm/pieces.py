@@ -5,9 +5,10 @@ A long text is cut into chunks that different tasks work on.  The best path may
 cross a cut inside a piece, so each chunk gives a transfer matrix: for every
 place shortly after its start where the path may enter, and every place shortly
 after its end where it may leave, the best score in between.  Multiplying such
-matrices, with maximum for sum and sum for product, is associative; it finds where
-the best path enters and leaves each chunk, and every chunk then traces its own
-part of the path independently.
+matrices, with maximum for sum and sum for product, is associative, so groups of
+neighbouring chunks are combined in parallel, and groups of groups, until one
+matrix stands for the text.  On the way back each group learns where the best path
+enters and leaves its members, and every chunk then traces its own part.
 
 A piece never holds a space after another character, so words are segmented one
 by one and their segmentations reused.
@@ -16,8 +17,9 @@ by one and their segmentations reused.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from tally.session import materialize
 
 CHUNK_CHARS = 32_768
 KEPT_WORDS = 150_000
+# So many neighbouring matrices are combined into one at a time.
+GROUP = 64
 # How much less than the rarest piece an unknown character scores.
 UNKNOWN = 10.0
 
@@ -46,6 +50,7 @@ class Pieces:
 
     def __init__(self, path: str):
         import sentencepiece
+        from tokenizers.models import Unigram
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -61,45 +66,50 @@ class Pieces:
         # Every beginning of a piece, so that a search stops where none goes on.
         self.steps = {p[:n]: None for p in self.ids for n in range(1, len(p))} | self.ids
         self.unknown = float(scores[-1]) - UNKNOWN
-        self.words: dict[str, tuple[float, bytes]] = {}
-
-    def _segment(self, word: str) -> tuple[float, bytes]:
-        """The best score of ``word`` and its ids, as 32-bit integers."""
-        n, get, longest = len(word), self.steps.get, self.longest
-        best, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
-        for i in range(n):
-            here = best[i]
-            for j in range(i + 1, min(i + longest, n) + 1):
-                piece = get(word[i:j], False)
-                if piece is False:
-                    break
-                if piece and here + piece[1] > best[j]:
-                    best[j], back[j] = here + piece[1], (i, piece[0])
-            if here + self.unknown > best[i + 1]:
-                best[i + 1], back[i + 1] = here + self.unknown, (i, -1)
-        ids, at = [], n
-        while at:
-            start, piece = back[at]
-            ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:at].encode())]
-            at = start
-        return best[n], np.array(ids[::-1], np.int32).tobytes()
-
-    def _known(self, words: list[str]) -> list[tuple[float, bytes]]:
-        try:
-            return [self.words[w] for w in words]
-        except KeyError:
-            if len(self.words) > KEPT_WORDS:
-                self.words.clear()
-            for word in words:
-                if word not in self.words:
-                    self.words[word] = self._segment(word)
-            return [self.words[w] for w in words]
+        # By id; a character without a piece counts at its first byte.
+        self.scores = np.zeros(len(self.texts))
+        self.scores[plain] = scores
+        self.scores[[i for b, i in enumerate(self.bytes) if not 0x80 <= b < 0xC0]] = self.unknown
+        self.numbers = [-1] + plain
+        self.model = Unigram([("", float(scores[-1]))] + [(p, s) for p, (_, s) in self.ids.items()], 0, False)
+        self.words: dict[str, bytes] = {}
+
+    def _segment(self, word: str) -> bytes:
+        """The ids of the best segmentation, as 32-bit integers."""
+        ids = array("i")
+        for token in self.model.tokenize(word):
+            if token.id:
+                ids.append(self.numbers[token.id])
+            else:
+                ids.extend([self.bytes[b] for b in token.value.encode()])
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join([ids for _, ids in self._known(_WORDS.findall(text))])
+        words, known = _WORDS.findall(text), self.words
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        for word in words:
+            if word not in known:
+                known[word] = self._segment(word)
+        return b"".join([known[w] for w in words])
 
     def score(self, text: str) -> float:
-        return sum(score for score, _ in self._known(_WORDS.findall(text)))
+        return float(self.scores[np.frombuffer(self.encode(text), np.int32)].sum())
+
+    def _reach(self, text: str, entries: int) -> np.ndarray:
+        """Best scores of reaching each place of ``text`` from each of its first
+        ``entries`` places."""
+        best = np.full((len(text) + 1, entries), -np.inf)
+        np.fill_diagonal(best, 0.0)
+        for i in range(len(text)):
+            np.maximum(best[i + 1], best[i] + self.unknown, out=best[i + 1])
+            for j in range(i + 1, min(i + self.longest, len(text)) + 1):
+                piece = self.steps.get(text[i:j], False)
+                if piece is False:
+                    break
+                if piece:
+                    np.maximum(best[j], best[i] + piece[1], out=best[j])
+        return best
 
     def transfer(self, chunk: str, ahead: str) -> np.ndarray:
         """Best scores from each entry, 0 to ``longest`` - 1 characters into the
@@ -114,9 +124,8 @@ class Pieces:
             tails = [self.score(chunk[cuts[-1]:] + ahead[:o]) for o in leave]
             out[:len(heads), :len(tails)] = np.add.outer(heads, tails) + middle
         else:
-            for i in enter:
-                for o in leave:
-                    out[i, o] = self.score(chunk[i:] + ahead[:o])
+            reached = self._reach(chunk + ahead[:len(leave) - 1], len(enter))
+            out[:len(enter), :len(leave)] = reached[len(chunk):].T
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -134,21 +143,57 @@ def _id_lists(coded: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
 
-def best_crossings(matrices: list[np.ndarray]) -> list[int]:
-    """Where the best path crosses from each chunk to the next, and 0 at the end.
+def combine(matrices: list[np.ndarray]) -> np.ndarray:
+    """The max-plus product: best scores through all the matrices' chunks."""
+    return reduce(lambda a, b: (a[:, :, None] + b).max(axis=1), matrices)
+
+
+def best_crossings(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """Where the best path from ``enter`` to ``leave`` goes from each chunk to the
+    next, and ``leave`` at the end.
 
     The running max-plus products give the best score of reaching every
     crossing; the path is read off backwards.
     """
-    reached = [matrices[0][:1]]
+    reached = [matrices[0][enter]]
     for matrix in matrices[1:]:
-        reached.append((reached[-1].T + matrix).max(axis=0, keepdims=True))
-    crossings = [0]
+        reached.append((reached[-1][:, None] + matrix).max(axis=0))
+    crossings = [leave]
     for before, matrix in zip(reached[-2::-1], matrices[:0:-1]):
-        crossings.append(int((before[0] + matrix[:, crossings[-1]]).argmax()))
+        crossings.append(int((before + matrix[:, crossings[-1]]).argmax()))
     return crossings[::-1]
 
 
+def _crossings(matrices: DataFrame, size: int) -> DataFrame:
+    """Rows (number, part, enter, leave) for the chunks (number, part, matrix) of
+    many texts: where each text's best path enters and leaves the chunk.  No task
+    holds more than GROUP matrices of a text."""
+    def square(column: pd.Series) -> list[np.ndarray]:
+        return [np.array(m).reshape(size, size) for m in column]
+
+    def up(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        whole = combine(square(group.sort_values("part")["matrix"]))
+        return pd.DataFrame({"number": [key[0]], "part": [key[1]], "matrix": [whole.ravel()]})
+
+    def down(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        leave = best_crossings(square(group["matrix"]), group["enter"].iloc[0], group["leave"].iloc[0])
+        return pd.DataFrame({"number": group["number"], "part": group["part"],
+                             "enter": [group["enter"].iloc[0]] + leave[:-1], "leave": leave})
+
+    above = F.floor(F.col("part") / GROUP).cast("int")
+    levels, last = [matrices], matrices.agg(F.max("part")).first()[0] or 0
+    while last >= GROUP:
+        levels.append(levels[-1].groupBy("number", above.alias("above")).applyInPandas(
+            up, "number long, part int, matrix array<double>"))
+        last //= GROUP
+    found = levels[-1].select("number", F.lit(0).alias("part"), F.lit(0).alias("enter"), F.lit(0).alias("leave")).distinct()
+    for level in reversed(levels):
+        found = (level.withColumn("above", above).join(found.withColumnRenamed("part", "above"), ["number", "above"])
+                 .groupBy("number", "above").applyInPandas(down, "number long, part int, enter int, leave int"))
+    return found
+
+
 def encode(docs: DataFrame, model: str, text: str = "text", chunk: int = CHUNK_CHARS) -> DataFrame:
     """Add ``ids``, the piece ids of each text after one leading space.
 
@@ -182,17 +227,10 @@ def encode(docs: DataFrame, model: str, text: str = "text", chunk: int = CHUNK_C
                          pa.array([pieces.transfer(own, ahead).ravel()])],
                         names=["number", "part", "own", "ahead", "matrix"])
 
-    def scan(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("part")
-        leave = best_crossings([np.array(m).reshape(longest, longest) for m in group["matrix"]])
-        return pd.DataFrame({"number": group["number"], "part": group["part"],
-                             "enter": [0] + leave[:-1], "leave": leave})
-
     numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     chunks = materialize(numbered.select("number", "text").mapInArrow(
         cut, "number long, part int, own string, ahead string, matrix array<double>"))
-    crossings = chunks.select("number", "part", "matrix").groupBy("number").applyInPandas(
-        scan, "number long, part int, enter int, leave int")
+    crossings = _crossings(chunks.select("number", "part", "matrix"), longest)
     path = chunks.drop("matrix").join(crossings, ["number", "part"]).select(
         "number", "part", F.expr("concat(substring(own, enter + 1), left(ahead, leave))").alias("stretch"))
     traced = map_texts(path, "stretch", "ids array<int>", lambda texts: [_id_lists(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tally.llm.pieces import Pieces, best_crossings, decode, encode
+from tally.llm.pieces import GROUP, Pieces, best_crossings, combine, decode, encode
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, ids string"
@@ -64,3 +64,21 @@ def test_crossings_of_random_matrices():
     score = lambda path: sum(m[a, b] for m, a, b in zip(matrices, (0,) + path, path))
     want = max((p + (0,) for p in product(range(3), repeat=4)), key=score)
     assert tuple(best_crossings(matrices)) == want
+    halves = [combine(matrices[:2]), combine(matrices[2:])]
+    assert best_crossings(halves)[0] == want[1]
+    assert np.isclose(combine(halves)[0, 0], score(want))
+
+
+def test_transfer_without_spaces(pieces):
+    chunk, ahead = "internationalisationé中" * 3, "alised" * 9
+    found = pieces.transfer(chunk, ahead)
+    for enter, leave in ((0, 0), (3, 2), (7, 5)):
+        assert np.isclose(found[enter, leave], pieces.score(chunk[enter:] + ahead[:leave]))
+
+
+def test_a_text_of_many_groups(spark, pieces):
+    text = "the cat sat on internationalisation " * 4 * GROUP
+    assert len(text) // pieces.longest > 2 * GROUP
+    found = encode(spark.createDataFrame([(1, text, None)], SCHEMA), PATH, chunk=1).first()
+    scores = lambda ids: pieces.scores[np.array(ids)].sum()
+    assert np.isclose(scores(found.ids), pieces.score(" " + text))
