@@ -270,20 +270,32 @@ def run_kafka_passthrough(spark: SparkSession, source: DataFrame, job_path: str
                           timeout_s: float | None = None) -> tuple[DataFrame, int]:
     """Decode and log every record of a record stream (from ``read_kafka``
     or a file stream with the record schema).  Returns the decoded records
-    written and the number of records read."""
+    written and the number of records that this run has read.
+
+    Each batch is read from the source once; the log and the number come from
+    what was written.  The tasks log to their worker's standard error."""
     path = _path(spark, "kafka_passthrough", job_path)
-    decoded = kf.decode_records(source)
+    ship_library(spark)
+    read = 0
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/records/batch_id={batch_id}")
-        batch.foreachPartition(_log_records)
+        nonlocal read
+        folder = f"{path}/records/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+        written.foreachPartition(_log_records)
+        read += written.count()
 
-    q = runner.drain(runner.start(decoded, f"{path}/checkpoint", sink=sink), timeout_s)
-    return runner.read_batches(spark, f"{path}/records").drop("batch_id"), runner.rows_read(q)
+    runner.drain(runner.start(kf.decode_records(source), f"{path}/checkpoint", sink=sink), timeout_s)
+    return runner.read_batches(spark, f"{path}/records").drop("batch_id"), read
 
 
 def _log_records(rows) -> None:
     logger = logging.getLogger("tally.records")
+    if not logger.hasHandlers():
+        # A worker starts without any logging set up.
+        logger.addHandler(logging.StreamHandler())
+        logger.setLevel(logging.INFO)
     for r in rows:
         logger.info("record %s/%s@%s key=%r value=%r", r.topic, r.partition, r.offset, r.key, r.value)
 

@@ -49,11 +49,6 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQue
     return query
 
 
-def rows_read(query: StreamingQuery) -> int:
-    """Records the query has read, summed over its progress reports."""
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
-
-
 def batch_writer(path: str, partition_by: list[str] | None = None,
                  add_processing_time: bool = True) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink appending each batch to a Parquet table under

@@ -1,6 +1,7 @@
 """Streaming jobs on topic folders written one file per micro-batch."""
 
 import datetime as dt
+import logging
 import os
 import tempfile
 
@@ -316,3 +317,30 @@ def test_state_store_milestones_operator(spark):
     got = sorted((r.crossing_seq, r.total_score) for r in jobs.runner.read_batches(
         spark, f"{job}/table").collect())
     assert got == [(1, 110), (2, 210)]
+
+
+def test_passthrough_reads_and_counts_each_record_once(spark, tmp_path):
+    from tally.sources.tables import read_table_stream
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    records = spark.read.parquet(f"{base}/kafka_records.parquet").limit(90)
+    records.repartition(3).write.parquet(str(tmp_path / "kafka_records"))
+    source = lambda: read_table_stream(spark, str(tmp_path), "kafka_records", 1)
+    job = str(tmp_path / "job")
+    found, read = jobs.run_kafka_passthrough(spark, source(), job)
+    assert (found.count(), read) == (90, 90)
+    records.limit(7).coalesce(1).write.mode("append").parquet(str(tmp_path / "kafka_records"))
+    found, read = jobs.run_kafka_passthrough(spark, source(), job)
+    assert (found.count(), read) == (97, 7)
+
+
+def test_records_are_logged_by_workers_without_logging(capfd):
+    from pyspark.sql import Row
+    logger = logging.getLogger("tally.records")
+    logger.propagate = False
+    try:
+        jobs._log_records([Row(topic="t", partition=0, offset=5, key=None, value="v")])
+    finally:
+        logger.propagate = True
+        logger.handlers.clear()
+        logger.setLevel(logging.NOTSET)
+    assert capfd.readouterr().err == "record t/0@5 key=None value='v'\n"
