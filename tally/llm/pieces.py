@@ -130,7 +130,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that aren't UTF-8 become replacement marks."""
-        return b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
