@@ -36,19 +36,25 @@ def table_schema(spark: SparkSession, base_dir: str, name: str) -> StructType:
     return read_table(spark, base_dir, name).schema
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream: each new Parquet file is new input.
 
-    A single ``name.parquet`` file is read through its folder with a file
-    name filter, because a streaming file source needs a folder.
+    A table that is one ``name.parquet`` file is read through the folder around
+    it with a file name filter, because a streaming file source needs a folder.
     """
     schema = table_schema(spark, base_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = _table_path(base_dir, name)
-    if path.endswith(".parquet"):
+    if not _is_folder(spark, path):
         return (reader.option("pathGlobFilter", f"{name}.parquet")
                 .parquet(base_dir.rstrip("/")))
     return reader.parquet(path)
