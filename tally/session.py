@@ -27,6 +27,10 @@ SCALE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The library's streams use this state store whatever store the session names:
+# the default one keeps every id on the heap and has no timers.
+STATE_STORE_CONF = {k: v for k, v in SCALE_CONF.items() if k.startswith("spark.sql.streaming.stateStore.")}
+
 
 def build_session(master: str | None = None, app_name: str = "tally",
                   shuffle_partitions: int | None = None,

@@ -15,20 +15,25 @@ timer wakes each team and window when its next pane is due.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tally.functions.time import duration_micros
 from tally.operators.messages import DEFAULT_ALLOWED_LATENESS, with_lateness_bound
-from tally.session import ship_library
 from tally.streaming.runner import add_clock
 
 _STATE = "total bigint, seq int, last bigint, late boolean, times array<bigint>, scores array<bigint>"
 _NEVER = -(1 << 62)
 
+# Spark also loads the processor in a Python process beside its driver, which gets
+# no shipped packages, so the classes travel with the query.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class WindowTotal:
     """The panes of one team and window; all times are in microseconds.
@@ -111,7 +116,6 @@ def team_panes(events: DataFrame, clock: DataFrame, delay: str, window: str = "6
     lets time go on when no messages come.  Arrivals may be out of order by
     ``delay`` without any pane missing them.
     """
-    ship_library(events.sparkSession)
     counted = with_lateness_bound(events, window, lateness).where("counted")
     rows = counted.select("team", F.unix_micros("window_start").alias("start"), F.col("score").cast("long").alias("score"),
                           "publish_time")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.session import STATE_STORE_CONF
+
 log = logging.getLogger("tally.streaming")
 
 
@@ -34,7 +38,25 @@ def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], No
         if partition_by:
             w = w.partitionBy(*partition_by)
         w = w.option("path", path)
-    return w.start()
+    with settings(df.sparkSession, STATE_STORE_CONF):
+        return w.start()
+
+
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside; a query keeps those it
+    was started with."""
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:

@@ -1,14 +1,19 @@
 """Panes of the live team leaderboard against the rules applied message by message."""
 
+import os
+import subprocess
+import sys
 import tempfile
 from collections import defaultdict
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tally.operators.quality import multiset_difference
 from tally.operators.messages import message_events
 from tally.plans import live
-from tally.streaming import jobs
+from tally.streaming import jobs, runner
+from tally.streaming.panes import PaneProcessor
 from tests.test_streaming import SCRIPT, _msg, _write_batches, add_batches
 
 MINUTE = 60_000_000
@@ -78,3 +83,11 @@ def test_keeps_running_until_stopped(spark):
     query.stop()
     panes = jobs.run_team_pane_history(spark, base, job_path=job)
     assert [(r[3], r[5]) for r in _rows(panes)] == [("EARLY", 3), ("EARLY", 7), ("ON_TIME", 7)]
+
+
+def test_the_processor_loads_where_the_library_is_missing(tmp_path):
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).window)"
+    out = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(PaneProcessor(HOUR, 0, 1, 1)),
+                         cwd=tmp_path, env=env, capture_output=True, check=True)
+    assert int(out.stdout) == HOUR
