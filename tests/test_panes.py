@@ -91,3 +91,12 @@ def test_the_processor_loads_where_the_library_is_missing(tmp_path):
     out = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(PaneProcessor(HOUR, 0, 1, 1)),
                          cwd=tmp_path, env=env, capture_output=True, check=True)
     assert int(out.stdout) == HOUR
+
+
+def test_history_needs_no_state_store_setting(spark):
+    base, _ = _write_batches(SCRIPT[:2])
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    name = "spark.sql.streaming.stateStore.providerClass"
+    with runner.settings(spark, {name: default}):
+        assert jobs.run_team_pane_history(spark, base).count() > 0
+        assert spark.conf.get(name) == default
