@@ -36,6 +36,7 @@ def _write_tables(spark, base, ending):
     jobs.run_dedupe_messages,
     records.kafka_ingest_stream,
     records.kafka_passthrough_stream,
+    jobs.run_user_totals,
 ])
 def test_every_file_of_the_folder_is_read(spark, tmp_path, job):
     _write_tables(spark, tmp_path / "plain", "")
