@@ -37,6 +37,7 @@ def _write_tables(spark, base, ending):
     records.kafka_ingest_stream,
     records.kafka_passthrough_stream,
     jobs.run_user_totals,
+    jobs.run_parse_messages,
 ])
 def test_every_file_of_the_folder_is_read(spark, tmp_path, job):
     _write_tables(spark, tmp_path / "plain", "")
