@@ -38,6 +38,7 @@ def _write_tables(spark, base, ending):
     records.kafka_passthrough_stream,
     jobs.run_user_totals,
     jobs.run_parse_messages,
+    jobs.run_player_status,
 ])
 def test_every_file_of_the_folder_is_read(spark, tmp_path, job):
     _write_tables(spark, tmp_path / "plain", "")
