@@ -40,6 +40,7 @@ def _write_tables(spark, base, ending):
     jobs.run_parse_messages,
     jobs.run_player_status,
     lambda *a: jobs.run_team_milestones(*a, threshold=5),
+    jobs.run_team_pane_history,
 ])
 def test_every_file_of_the_folder_is_read(spark, tmp_path, job):
     _write_tables(spark, tmp_path / "plain", "")
