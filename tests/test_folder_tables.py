@@ -42,6 +42,7 @@ def _write_tables(spark, base, ending):
     lambda *a: jobs.run_team_milestones(*a, threshold=5),
     jobs.run_team_pane_history,
     jobs.run_team_panes,
+    lambda *a: jobs.run_team_milestones(*a, threshold=5, windowed=True),
 ])
 def test_every_file_of_the_folder_is_read(spark, tmp_path, job):
     _write_tables(spark, tmp_path / "plain", "")
