@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tally.functions.parsing import decimal_int
 from tally.functions.time import millis_between, timestamp_from_millis, window_end, window_start
 from tally.operators.events import HOUR, parse_events
+from tally.sources.tables import deal
 
 MESSAGE_COLUMNS = ["msg_id", "publish_time", "ts_attr", "payload"]
 EVENT_COLUMNS = ["msg_id", "publish_time", "user_name", "team", "score", "ts"]
@@ -28,7 +29,7 @@ def distinct_messages(messages: DataFrame, order: str | None = None) -> DataFram
     if order is None:
         return messages.select(*MESSAGE_COLUMNS).distinct()
     others = [c for c in messages.columns if c not in ("msg_id", order)]
-    return (messages.groupBy("msg_id")
+    return (deal(messages, messages.count(), "msg_id").groupBy("msg_id")
             .agg(F.min(order).alias(order), *[F.any_value(c).alias(c) for c in others]))
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources.tables import deal
+
 DEFAULT_THRESHOLD = 5000
 DEFAULT_BUCKET_ROWS = 1 << 20
 
@@ -37,12 +39,15 @@ def _prefix_before(df: DataFrame, keys: list[str], value: str, bucket: str) -> D
 
 
 def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int = DEFAULT_BUCKET_ROWS, rows: int | None = None) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per key in ``order``,
     current row included.  ``order`` is an arrival-position struct
-    ``(file, row)``."""
+    ``(file, row)``.  ``rows``, about how many there are, sets the number of
+    tasks."""
     b = df.withColumn("_bucket", _bucket_of(order, bucket_rows))
     offsets = _prefix_before(b, keys, value, "_bucket")
+    if rows is not None:
+        b = deal(b, rows, *keys, "_bucket")
     w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (b.join(offsets, keys + ["_bucket"])
@@ -63,6 +68,7 @@ def threshold_crossings(events: DataFrame, keys: list[str], order: str = "pos",
     """
     if threshold <= 0:
         raise ValueError("threshold must be positive")
+    rows = events.count()
     ev = events.select(*keys, order, F.col(score).cast("long").alias("_v"))
     if start is not None:
         ev = ev.join(start.select(*keys, "start_total", "start_crossings"), keys, "left")
@@ -71,11 +77,11 @@ def threshold_crossings(events: DataFrame, keys: list[str], order: str = "pos",
     ev = (ev.withColumn("_t0", F.coalesce(F.col("start_total").cast("long"), F.lit(0).cast("long")))
           .withColumn("_c0", F.coalesce(F.col("start_crossings").cast("long"), F.lit(0).cast("long")))
           .drop("start_total", "start_crossings"))
-    run = running_sum(ev, keys, order, "_v", "_run", bucket_rows).withColumn(
+    run = running_sum(ev, keys, order, "_v", "_run", bucket_rows, rows).withColumn(
         "total_score", F.col("_t0") + F.col("_run"))
     crossed = (run.where(F.expr(f"(total_score - _v) div {threshold}")
                          < F.expr(f"total_score div {threshold}"))
                .withColumn("_one", F.lit(1).cast("long")))
-    numbered = running_sum(crossed, keys, order, "_one", "_seq", bucket_rows)
+    numbered = running_sum(crossed, keys, order, "_one", "_seq", bucket_rows, rows)
     return numbered.select(*keys, (F.col("_c0") + F.col("_seq")).cast("int").alias("crossing_seq"),
                            "total_score")

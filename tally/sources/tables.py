@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Rows that a task sorts at a time.
+TASK_ROWS = 250_000
+
 
 def _table_path(base_dir: str, name: str) -> str:
     base = base_dir.rstrip("/")
@@ -90,6 +93,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df``, which has about ``rows`` rows, to tasks by ``keys``.
+
+    The number of tasks grows with the rows, so what a task sorts stays the same
+    size.  Left to itself, Spark packs tasks by compressed size, and rows that
+    repeat a file's path take many times that in memory.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // TASK_ROWS)), *keys)
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the given text files or globs: ``value`` and
     ``file``.  Lines keep everything but the line terminator."""
