@@ -55,6 +55,13 @@ def with_terms(docs: DataFrame) -> DataFrame:
         F.concat("distinct", shaped, F.array(F.concat(F.lit("variety "), variety), F.lit(ANY))).alias("terms"))
 
 
+def unfolded_terms() -> Column:
+    """One row per term.  No text is without terms, and the outer form keeps Spark
+    from testing that first, which would split every text once more, even those
+    that a join leaves out."""
+    return F.explode_outer("terms").alias("term")
+
+
 def fit_domains(docs: DataFrame, domain: str = "domain", text: str = "text") -> tuple[dict[str, float], dict]:
     """Learn from labelled rows what domain_posteriors needs: per domain the
     log-odds of a text with none of the kept terms, and what each term adds.
@@ -68,7 +75,7 @@ def fit_domains(docs: DataFrame, domain: str = "domain", text: str = "text") ->
         F.col(domain).alias("domain"), F.coalesce(F.col(text), F.lit("")).alias("text")))
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy("domain").collect()}
     total = sum(sizes.values())
-    counts = rows.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
+    counts = rows.select("domain", unfolded_terms()).groupBy("term").agg(
         F.count("*").alias("all"),
         *[F.count_if(F.col("domain") == d).alias(f"in{i}") for i, d in enumerate(sizes)])
     overall = (F.col("all") + 1) / (total + 2)
@@ -96,7 +103,7 @@ def domain_posteriors(docs: DataFrame, bare: dict[str, float], weights: dict[str
     table = docs.sparkSession.createDataFrame(
         [(ANY, list(bare.values()))] + list(weights.items()), "term string, weights array<double>")
     found = (with_terms(docs.withColumn("row", F.monotonically_increasing_id()))
-             .select("row", "key", "n_tokens", F.explode("terms").alias("term"))
+             .select("row", "key", "n_tokens", unfolded_terms())
              .join(F.broadcast(table), "term").groupBy("row", "key", "n_tokens")
              .agg(F.count("*"), *[F.sum(F.get("weights", F.lit(i))).alias(f"odds{i}") for i in range(size)]))
     odds = [F.col(f"odds{i}") for i in range(size)]

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tally.llm.mixing import copies, fit_domains, mixing_rates
+from tally.llm.mixing import copies, domain_posteriors, fit_domains, mixing_rates
 
 SCHEMA = "doc_id long, text string, domain string, rate string"
 SHARES = {"law": 0.5, "news": 0.3, "code": 0.2}
@@ -74,3 +74,9 @@ def test_few_labelled_texts_set_no_terms_apart(spark):
         code = docs.filter("domain = 'code'").limit(few)
         bare, weights = fit_domains(docs.filter("domain <> 'code'").unionByName(code))
         assert len(bare) == 3 and set(weights) <= whole
+
+
+def test_each_text_is_split_once_into_words_and_once_into_shapes(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "")], "key long, text string")
+    rows = domain_posteriors(docs, {"a": -1.0, "b": -1.0}, {"one": [1.0, 0.0]})
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
