@@ -205,12 +205,15 @@ def _milestone_batches(path: str, threshold: int, windowed: bool = False,
         if prev is not None:
             state = spark.read.parquet(f"{path}/state/batch_id={prev}")
             msgs = _unseen(msgs, path, batch_id)
-        firsts = msg.distinct_messages(msgs, order="pos").persist()
+        parsed = msg.parse_messages(msg.distinct_messages(msgs, order="pos"))
+        counted = F.col("reject_reason").isNull()
+        if windowed:
+            parsed = msg.with_lateness_bound(parsed, "1 hour", lateness)
+            counted &= F.col("counted")
+        # Kept as parsed, for the totals read the events several times.
+        firsts = parsed.select("msg_id", *keys, "pos", "score", counted.alias("counts")).persist()
         try:
-            events = valid_event_stream(firsts)
-            if windowed:
-                events = msg.with_lateness_bound(events, "1 hour", lateness).where("counted")
-            events = events.select(*keys, "pos", "score")
+            events = firsts.where("counts").select(*keys, "pos", "score")
             crossings = threshold_crossings(events, keys, "pos", threshold=threshold,
                                             start=state).persist()
             crossings.withColumn("processing_time", F.current_timestamp()).write.mode(

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -344,3 +345,18 @@ def test_records_are_logged_by_workers_without_logging(capfd):
         logger.handlers.clear()
         logger.setLevel(logging.NOTSET)
     assert capfd.readouterr().err == "record t/0@5 key=None value='v'\n"
+
+
+@pytest.mark.parametrize("windowed", [False])
+def test_milestones_parse_each_message_once(spark, monkeypatch, windowed):
+    base, _ = _write_batches(SCRIPT)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(payload):
+        parsed.add(1)
+        return payload
+
+    parse, count = jobs.msg.parse_messages, F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(jobs.msg, "parse_messages", lambda m: parse(m.withColumn("payload", count("payload"))))
+    assert jobs.run_team_milestones(spark, base, threshold=5, windowed=windowed).count() > 0
+    assert parsed.value == spark.read.parquet(f"{base}/score_messages").select("msg_id").distinct().count()
