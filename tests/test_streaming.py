@@ -347,7 +347,7 @@ def test_records_are_logged_by_workers_without_logging(capfd):
     assert capfd.readouterr().err == "record t/0@5 key=None value='v'\n"
 
 
-@pytest.mark.parametrize("windowed", [False])
+@pytest.mark.parametrize("windowed", [False, True])
 def test_milestones_parse_each_message_once(spark, monkeypatch, windowed):
     base, _ = _write_batches(SCRIPT)
     parsed = spark.sparkContext.accumulator(0)
