@@ -45,6 +45,12 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
+def table_bytes(spark: SparkSession, base_dir: str, name: str) -> int:
+    """The size of a table's files, on any file system Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(_table_path(base_dir, name))
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(where).getLength()
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream: each new Parquet file is new input.

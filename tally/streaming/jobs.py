@@ -21,7 +21,7 @@ from tally.operators import text as tx
 from tally.session import job_dir, ship_library
 from tally.sources import kafka as kf
 from tally.functions.time import window_start
-from tally.sources.tables import arrival_position, read_table, read_table_stream
+from tally.sources.tables import arrival_position, read_table, read_table_stream, table_bytes
 from tally.streaming import runner
 from tally.streaming.closed_windows import closed_session_means, closed_window_sums
 from tally.streaming.panes import latest_panes, team_panes
@@ -140,11 +140,14 @@ def run_team_pane_history(spark: SparkSession, base_dir: str, job_path: str | No
     goes on as if there had been no stop.
     """
     path = _path(spark, "leaderboard_team", job_path)
+    # Input that goes on later may outgrow what is there now.
+    ends = finish and not interval
+    partitions = runner.state_partitions(spark, table_bytes(spark, base_dir, "score_messages")) if ends else None
 
     def start(clock: DataFrame):
         messages = read_table_stream(spark, base_dir, "score_messages", max_files_per_trigger).dropDuplicates(["msg_id"])
         return runner.start(team_panes(valid_event_stream(messages), clock, ARRIVAL_DELAY), f"{path}/checkpoint",
-                            sink=runner.batch_writer(f"{path}/table"), interval=interval)
+                            sink=runner.batch_writer(f"{path}/table"), interval=interval, partitions=partitions)
 
     if interval:
         return start(runner.clock_stream(spark, f"{path}/clock"))

@@ -15,15 +15,19 @@ from tally.session import STATE_STORE_CONF
 
 log = logging.getLogger("tally.streaming")
 
+# Input files that one partition of a stream's state takes, in bytes.
+STATE_BYTES = 16 << 20
 
 
 def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], None] | None = None,
           fmt: str | None = None, path: str | None = None, output_mode: str = "append",
           once: bool = True, interval: str | None = None, name: str | None = None,
-          partition_by: list[str] | None = None) -> StreamingQuery:
+          partition_by: list[str] | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start a query.  ``sink`` is a ``foreachBatch`` function; otherwise
     ``fmt``/``path`` name a file sink.  ``once`` processes what is available
-    and stops; ``interval`` sets a processing-time trigger instead."""
+    and stops; ``interval`` sets a processing-time trigger instead.
+    ``partitions`` is the number of state partitions of a new query, by default
+    the session's number of shuffle partitions; a resumed one keeps its own."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -38,10 +42,19 @@ def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], No
         if partition_by:
             w = w.partitionBy(*partition_by)
         w = w.option("path", path)
-    with settings(df.sparkSession, STATE_STORE_CONF):
+    conf = STATE_STORE_CONF | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+    with settings(df.sparkSession, conf):
         return w.start()
 
 
+def state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """How many state partitions suit a stream that ends after ``input_bytes``.
+
+    Each of them costs every batch a task with a state store and files of its own,
+    so a small input gets no more than there are cores."""
+    return max(spark.sparkContext.defaultParallelism, -(-input_bytes // STATE_BYTES))
+
+
 @contextmanager
 def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Session settings for the queries started inside; a query keeps those it

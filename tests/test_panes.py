@@ -100,3 +100,14 @@ def test_history_needs_no_state_store_setting(spark):
     with runner.settings(spark, {name: default}):
         assert jobs.run_team_pane_history(spark, base).count() > 0
         assert spark.conf.get(name) == default
+
+
+def test_state_is_parted_by_the_input_and_not_by_the_session(spark):
+    base, _ = _write_batches(SCRIPT[:1])
+    job = tempfile.mkdtemp(prefix="tally-job-")
+    cores = spark.sparkContext.defaultParallelism
+    with runner.settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        assert jobs.run_team_pane_history(spark, base, job_path=job).count() > 0
+    parts = [name for name in os.listdir(f"{job}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == cores
+    assert runner.state_partitions(spark, 100 * cores * runner.STATE_BYTES) == 100 * cores
