@@ -63,6 +63,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.bpe = self.tokenizer.model.tokenize
         # Texts may spell out special tokens, which cut a text before it is parted.
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
@@ -78,21 +79,24 @@ class WordEncoder:
         white space continues the run before it and can't be encoded alone."""
         if not word or word[0].isspace():
             return None
-        first, *rest = _LONE_BREAK.split(word)
-        return self.parts["\n"].join([self._encode_line(first, " ")] + [self.parts[line] for line in rest])
+        if "\n" in word:
+            first, *rest = _LONE_BREAK.split(word)
+            if rest:
+                return self.parts["\n"].join([self.words[first]] + [self.parts[line] for line in rest])
+        return self._encode_line(word, " ")
 
     def _encode_line(self, word: str, lead: str) -> bytes:
         """The ids of ``lead``, a space or nothing, and ``word``."""
-        letters = word.rstrip(_MARKS)
-        if not letters.isalpha():
-            return self._encode(lead + word)
-        if letters != word:
+        if not word.isalpha():
+            letters = word.rstrip(_MARKS)
+            if letters == word or not letters.isalpha():
+                return self._encode(lead + word)
             # The tokenizer parts letters from the marks after them.
             return (self.words if lead else self.parts)[letters] + self.parts[word[len(letters):]]
         # Letters, with a space before them or not, are one unit, which the BPE
         # model takes directly.
         unit = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("i", [t.id for t in self.tokenizer.model.tokenize("\u0120" + unit if lead else unit)]).tobytes()
+        return array("i", [t.id for t in self.bpe("\u0120" + unit if lead else unit)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
