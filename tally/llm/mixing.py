@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import materialize
+from tally.sources.tables import TASK_ROWS
 
 logger = logging.getLogger("tally.mixing")
 
@@ -132,14 +133,17 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[f
     n, size = F.col("n_tokens").cast("double"), len(shares)
     part = [F.get("domains", F.lit(i)) for i in range(size)]
     found = rows.agg(*[F.coalesce(F.sum(n * p), F.lit(0.0)) for p in part],
-                     *[F.coalesce(F.sum(F.when(p > 0.5, n)), F.lit(0.0)) for p in part]).first() if size else []
-    held, own = found[:size], found[size:]
+                     *[F.coalesce(F.sum(F.when(p > 0.5, n)), F.lit(0.0)) for p in part],
+                     F.count("*")).first() if size else []
+    held, own = found[:size], found[size:-1]
     main = max(range(size), key=lambda i: shares[i], default=0)
     if not size or not held[main] or not shares[main]:
         return rows.withColumn("rate", F.lit(1.0)), [float(s > 0) for s in shares]
     asked = [s * held[main] / shares[main] for s in shares]
     target = [t if o or not t else h for t, o, h in zip(asked, own, held)]
-    rows = rows.withColumn("rate", F.lit(1.0))
+    # The rows are short and read in every pass, which many small tasks would slow down.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.coalesce(max(cores, -(-found[-1] // TASK_ROWS))).withColumn("rate", F.lit(1.0))
     pairs = [F.sum(F.when(F.col("rate") > 0, n * p * q)) for p in part for q in part]
     least, turn, improved, steps = float("inf"), 0, 0, MOST_STEPS
     while True:

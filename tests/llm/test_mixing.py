@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tally.llm.mixing import copies, domain_posteriors, fit_domains, mixing_rates
+from tally.llm.mixing import copies, domain_posteriors, fit_domains, mixing_rates, solve_rates
 
 SCHEMA = "doc_id long, text string, domain string, rate string"
 SHARES = {"law": 0.5, "news": 0.3, "code": 0.2}
@@ -80,3 +80,13 @@ def test_each_text_is_split_once_into_words_and_once_into_shapes(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "")], "key long, text string")
     rows = domain_posteriors(docs, {"a": -1.0, "b": -1.0}, {"one": [1.0, 0.0]})
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
+def test_few_rows_in_many_parts_are_read_in_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 100, 1, 5 * cores).select(
+        F.lit(10).alias("n_tokens"), F.when(F.col("id") < 50, F.array(F.lit(0.9), F.lit(0.1))).otherwise(
+            F.array(F.lit(0.2), F.lit(0.8))).alias("domains"))
+    rated, missed = solve_rates(rows, [0.6, 0.4])
+    assert rated.rdd.getNumPartitions() == cores
+    assert rated.count() == 100 and missed == [0.0, 0.0]
