@@ -41,6 +41,14 @@ def test_long_stretches_of_short_lines(tokenizer):
             text, add_special_tokens=False).ids
 
 
+def test_the_model_is_fetched_once_and_not_for_every_word():
+    coder = WordEncoder(PATH)
+    text = " plain words \u00e9t\u00e9 words"
+    want = coder._encode(text)
+    coder.tokenizer = None
+    assert coder.encode(text) == want
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path):
     rows = [(i * 7 % 31, TEXTS[i % len(TEXTS)], "x") for i in range(31)]
     path = str(tmp_path / "tokens")
