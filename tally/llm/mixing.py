@@ -31,8 +31,8 @@ MIN_OWN = 5
 # How far, in log-odds, a term must set a domain apart; less happens by chance.
 MIN_APART = 2.5
 MAX_TERMS = 4000
-# Gradient steps taken from one pass over the documents, at most.
-MOST_STEPS = 4096
+# Gradient steps taken from one pass over the documents.
+STEPS = 4096
 # So many passes that bring the totals no closer show that the targets can't be met.
 STALLED = 5
 # The largest miss, as a part of all tokens, that ends the search.
@@ -126,9 +126,11 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[f
     then never overshoots.  A document's step is per token, so equal posteriors
     get equal rates.
 
-    One pass over the documents adds up how steps move the totals as long as no
-    rate reaches zero, so many steps are taken from it at once; fewer, if rates that
-    did reach zero have led them astray.
+    Steps add up before rates below zero are cut off, so the rates found are the
+    closest to one copy each.  One pass over the documents adds up how steps move
+    the totals as long as the same rates stay above zero, so many steps are taken
+    from it at once.  If they lead too far, shorter ones are tried; as the problem
+    is convex, few passes are enough whatever the texts.
     """
     n, size = F.col("n_tokens").cast("double"), len(shares)
     part = [F.get("domains", F.lit(i)) for i in range(size)]
@@ -143,31 +145,39 @@ def solve_rates(rows: DataFrame, shares: list[float]) -> tuple[DataFrame, list[f
     target = [t if o or not t else h for t, o, h in zip(asked, own, held)]
     # The rows are short and read in every pass, which many small tasks would slow down.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.coalesce(max(cores, -(-found[-1] // TASK_ROWS))).withColumn("rate", F.lit(1.0))
-    pairs = [F.sum(F.when(F.col("rate") > 0, n * p * q)) for p in part for q in part]
-    least, turn, improved, steps = float("inf"), 0, 0, MOST_STEPS
+    rows = rows.coalesce(max(cores, -(-found[-1] // TASK_ROWS)))
+    taken, change, before = [0.0] * size, [0.0] * size, None
+    least, turn, improved = float("inf"), 0, 0
     while True:
-        sums = [x or 0.0 for x in rows.agg(*[F.sum(F.col("rate") * n * p) for p in part], *pairs).first()]
+        tried = [a + b for a, b in zip(taken, change)]
+        rate = F.greatest(F.lit(0.0), F.lit(1.0) - reduce(Column.__add__, [p * F.lit(c) for p, c in zip(part, tried)]))
+        kept = F.col("rate")
+        sums = [x or 0.0 for x in rows.withColumn("rate", rate).agg(
+            *[F.sum(kept * n * p) for p in part],
+            *[F.sum(F.when(kept > 0, n * p * q)) for p in part for q in part], F.sum(kept * kept * n)).first()]
         now, moves = sums[:size], [sums[size * (i + 1):size * (i + 2)] for i in range(size)]
-        miss = max(abs(a - t) for a, t in zip(now, target))
+        over = [a - t for a, t in zip(now, target)]
+        miss = max(map(abs, over))
         if miss < 0.99 * least:
-            least, improved = miss, turn
-        else:
-            steps = max(1, steps // 16)
+            improved = turn
+        if miss < least:
+            least, best, reached = miss, rate, now
         if miss < TOLERANCE * sum(target) or turn - improved >= STALLED:
             break
-        change, reached = [0.0] * size, now
-        for _ in range(steps):
-            step = [(a - t) / h if h else 0.0 for a, t, h in zip(reached, target, held)]
-            change = [c + x for c, x in zip(change, step)]
-            reached = [a - sum(x * m[i] for x, m in zip(step, moves)) for i, a in enumerate(reached)]
-        less = reduce(Column.__add__, [p * F.lit(c) for p, c in zip(part, change)])
-        rows = rows.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - less))
+        # What the steps bring down; its slope is ``over``.
+        height = sums[-1] / 2 + sum(c * t for c, t in zip(tried, target))
+        if before is None or height <= before[0] - 1e-4 * sum(c * o for c, o in zip(change, before[1])):
+            taken, before, change = tried, (height, over), [0.0] * size
+            for _ in range(STEPS):
+                step = [o / h if h else 0.0 for o, h in zip(over, held)]
+                change = [c + x for c, x in zip(change, step)]
+                over = [o - sum(x * m[i] for x, m in zip(step, moves)) for i, o in enumerate(over)]
+        else:
+            change = [c / 4 for c in change]
         turn += 1
-        if turn % 20 == 0:
-            rows = materialize(rows)
     near = TOLERANCE * sum(asked)
-    return rows, [(t - a) / t if t and abs(t - a) > near else 0.0 for a, t in zip(now, asked)]
+    return rows.withColumn("rate", best), [(t - a) / t if t and abs(t - a) > near else 0.0
+                                           for a, t in zip(reached, asked)]
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",

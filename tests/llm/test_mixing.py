@@ -90,3 +90,18 @@ def test_few_rows_in_many_parts_are_read_in_few_tasks(spark):
     rated, missed = solve_rates(rows, [0.6, 0.4])
     assert rated.rdd.getNumPartitions() == cores
     assert rated.count() == 100 and missed == [0.0, 0.0]
+
+
+def test_rare_domains_meet_their_targets_in_few_passes(spark, monkeypatch):
+    # Most texts belong to the rare domains only a little, so many rates reach zero.
+    rng = np.random.default_rng(9)
+    odds = np.exp(rng.normal([4, 0, 0], 3, (300, 3)))
+    parts, sizes = odds / odds.sum(axis=1, keepdims=True), rng.integers(5, 500, 300)
+    rows = spark.createDataFrame(list(zip(sizes.tolist(), parts.tolist())), "n_tokens long, domains array<double>")
+    passes, agg = [], type(rows).agg
+    monkeypatch.setattr(type(rows), "agg", lambda *args: passes.append(1) or agg(*args))
+    rated, missed = solve_rates(rows.coalesce(1), [0.97, 0.02, 0.01])
+    assert missed == [0.0] * 3 and len(passes) <= 12
+    found = rated.toPandas()
+    mass = (found.rate * found.n_tokens) @ np.array(found.domains.tolist())
+    assert (found.rate >= 0).all() and np.allclose(mass / mass.sum(), [0.97, 0.02, 0.01], atol=3e-4)
