@@ -28,7 +28,7 @@ from tally.session import materialize
 
 END_ID = 0
 STRIPE_BYTES = 64 << 20
-# Words a task's worker keeps encoded; beyond it the store starts afresh.
+# Words a task's worker keeps encoded, at most about: those of late and of the time before.
 KEPT_WORDS = 1_000_000
 
 # A space that a word follows.  Python's white space includes all of the
@@ -45,16 +45,22 @@ _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not
 
 
 class _Store(dict):
-    """Keeps what ``make`` returns for each key asked for."""
+    """Keeps what ``make`` returns for each key asked for, until ``age`` was called
+    twice since the key was last new."""
 
     def __init__(self, make: Callable[[str], bytes | None]):
         super().__init__()
         self.make = make
+        self.earlier: dict[str, bytes | None] = {}
 
     def __missing__(self, key: str) -> bytes | None:
-        value = self[key] = self.make(key)
+        value = self[key] = self.earlier[key] if key in self.earlier else self.make(key)
         return value
 
+    def age(self) -> None:
+        self.earlier = self.copy()
+        self.clear()
+
 
 class WordEncoder:
     """Encodes texts like the tokenizer file at ``path``, word by word."""
@@ -102,9 +108,9 @@ class WordEncoder:
         """The ids of ``text`` as 32-bit integers."""
         if self.special.search(text):
             return self._encode(text)
-        if len(self.words) + len(self.parts) > KEPT_WORDS:
-            self.words.clear()
-            self.parts.clear()
+        if len(self.words) + len(self.parts) > KEPT_WORDS // 2:
+            self.words.age()
+            self.parts.age()
         first, *rest = text.split(" ")
         ids = list(map(self.words.__getitem__, rest))
         if None in ids:

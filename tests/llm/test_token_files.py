@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tally.llm import token_files
 from tally.llm.token_files import WordEncoder, read_token_files, token_offsets, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -49,6 +50,18 @@ def test_the_model_is_fetched_once_and_not_for_every_word():
     assert coder.encode(text) == want
 
 
+def test_words_in_use_stay_encoded_when_the_store_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 20)
+    coder, seen = WordEncoder(PATH), []
+    bpe = coder.bpe
+    coder.bpe = lambda unit: seen.append(unit) or bpe(unit)
+    for i in range(26):
+        text = f" common {chr(97 + i) * 3} {chr(97 + i) * 4}"
+        assert coder.encode(text) == coder._encode(text)
+        assert len(coder.words) + len(coder.words.earlier) <= 30
+    assert seen.count("\u0120common") == 1 and len(seen) == 53
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path):
     rows = [(i * 7 % 31, TEXTS[i % len(TEXTS)], "x") for i in range(31)]
     path = str(tmp_path / "tokens")
